@@ -1,0 +1,23 @@
+"""DuckDB statements that state what some jobs return, over the landed
+tables registered as views under their own names.
+
+Each statement lives in a ``.sql`` file beside the code of its job and is
+named after it; the test suite runs them in DuckDB and compares the results
+with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+SQL_PACKAGES = ("storepulse.operators", "storepulse.sources")
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> DuckDB SQL text."""
+    found: dict[str, str] = {}
+    for package in SQL_PACKAGES:
+        for item in resources.files(package).iterdir():
+            if item.name.endswith(".sql"):
+                found[item.name[: -len(".sql")]] = item.read_text(encoding="utf-8")
+    return dict(sorted(found.items()))
