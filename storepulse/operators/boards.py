@@ -24,7 +24,10 @@ BOARD_MEASURES = [
     ("velocity", "review_velocity"),
 ]
 
-NAME_ORDER = [F.asc_nulls_last("app_name"), F.asc_nulls_last("app_id")]
+
+def name_order() -> list[Column]:
+    """The stored order of the app table: name, then ID, nulls last."""
+    return [F.asc_nulls_last("app_name"), F.asc_nulls_last("app_id")]
 
 
 def board_order(panel: str) -> list[Column]:
@@ -33,7 +36,7 @@ def board_order(panel: str) -> list[Column]:
     names = [p for p, _ in BOARD_MEASURES]
     upto = names.index(panel)
     measures = [m for _, m in BOARD_MEASURES[: upto + 1]][::-1]
-    return [F.desc_nulls_last(m) for m in measures] + NAME_ORDER
+    return [F.desc_nulls_last(m) for m in measures] + name_order()
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
@@ -90,7 +93,7 @@ def best_worst_apps(kpis: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
     """The k best and k worst apps by average rating, ties by name then ID."""
     boards = []
     for board, direction in (("best", F.desc_nulls_last), ("worst", F.asc_nulls_last)):
-        ranked = top_k(kpis, [direction("avg_rating"), *NAME_ORDER], k)
+        ranked = top_k(kpis, [direction("avg_rating"), *name_order()], k)
         boards.append(
             ranked.select(
                 F.lit(board).alias("board"),
