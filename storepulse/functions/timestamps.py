@@ -9,49 +9,28 @@ from pyspark.sql import functions as F
 from storepulse.functions.values import variant_kind
 
 # ISO 8601 date, optionally followed by 'T' or ' ', HH:mm:ss, a fraction and
-# a 'Z' or +hh:mm offset. Groups: 1 year, 2 month, 3 day, 4 hour, 5 minute,
-# 6 second, 7 offset hours, 8 offset minutes.
+# a 'Z' or +hh:mm offset (hours 00-23, minutes 00-59). Group 1 is the date,
+# group 2 the clock time.
 ISO_DATE_TIME = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.[0-9]+)?(?:Z|[+-]([0-9]{2}):([0-9]{2}))?)?$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.[0-9]+)?(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?)?$"
 )
 # Exactly 'yyyy-MM-dd HH:mm:ss'.
-WALL_CLOCK_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+WALL_CLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group)
-
-
-def _valid_clock(text: Column, pattern: str) -> Column:
-    """A timestamp built from the matched parts, null when the parts do not
-    form a real calendar time (e.g. 2026-02-30 or 25:00:00)."""
-    year, month, day = (_part(text, pattern, g).cast("int") for g in (1, 2, 3))
-    hour, minute, second = (
-        F.coalesce(F.nullif(_part(text, pattern, g), F.lit("")), F.lit("0")).cast("int")
-        for g in (4, 5, 6)
-    )
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.when(text.rlike(pattern) & (year >= 1) & (second < 60), ts)
-
-
-def _valid_offset(text: Column) -> Column:
-    off_h = _part(text, ISO_DATE_TIME, 7)
-    off_m = _part(text, ISO_DATE_TIME, 8)
-    return (off_h == "") | ((off_h.cast("int") < 24) & (off_m.cast("int") < 60))
+def _real_time(text: Column) -> Column:
+    """True when wall-clock text names a real calendar time from year 1 on
+    (so not 2026-02-30 or 25:00:00); the cast ignores the session zone."""
+    return ~text.startswith("0000") & text.try_cast("timestamp_ntz").isNotNull()
 
 
 def normalize_time_text(text: Column) -> Column:
     """ISO date or date-time text as ``yyyy-MM-dd HH:mm:ss`` on its own wall
-    clock (fraction and offset dropped, not converted); null when the text
-    is not a valid ISO time."""
-    ts = _valid_clock(text, ISO_DATE_TIME)
-    hour = _part(text, ISO_DATE_TIME, 4)
-    clock = F.when(
-        hour != "",
-        F.concat_ws(":", hour, _part(text, ISO_DATE_TIME, 5), _part(text, ISO_DATE_TIME, 6)),
-    ).otherwise(F.lit("00:00:00"))
-    return F.when(ts.isNotNull() & _valid_offset(text), F.concat(F.substring(text, 1, 10), F.lit(" "), clock))
+    clock (fraction and offset dropped, not converted; a date alone gives
+    00:00:00); null when the text is not a valid ISO time."""
+    clock = F.rpad(F.regexp_replace(text, ISO_DATE_TIME, "$1 $2"), 19, "00:00:00")
+    return F.when(text.rlike(ISO_DATE_TIME) & _real_time(clock), clock)
 
 
 def normalize_timestamp_value(v: Column) -> Column:
@@ -77,7 +56,7 @@ def normalize_timestamp_value(v: Column) -> Column:
 def wall_clock_timestamp(text: Column) -> Column:
     """``TIMESTAMP_NTZ`` from text in exactly ``yyyy-MM-dd HH:mm:ss`` form,
     null for any other text or an impossible calendar time."""
-    return _valid_clock(text, WALL_CLOCK_TEXT)
+    return F.when(text.rlike(WALL_CLOCK_TEXT) & ~text.startswith("0000"), text.try_cast("timestamp_ntz"))
 
 
 def whole_days_between(first: Column, last: Column) -> Column:

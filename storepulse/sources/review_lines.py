@@ -40,23 +40,6 @@ JSON_OPTIONS = {
 # the line holds one value only (that check's parser rejects them).
 _NON_NUMERIC_NUMBER = r"(?<![\w.+-])(NaN|-?Infinity)(?!\w)"
 
-PARSED_COLUMNS = [
-    "src_seq",
-    "crawl_id",
-    "page",
-    "fetched_at",
-    "appId",
-    "reviewId",
-    "userName",
-    "content",
-    "score",
-    "thumbsUpCount",
-    "at",
-    "replyContent",
-    "repliedAt",
-    "appVersion",
-]
-
 
 def _single_value(text: Column) -> Column:
     """True when ``text`` is one JSON value with nothing after it."""
@@ -86,20 +69,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:
     """One row per line holding one JSON object, stamped with the line's own
-    ``appId`` (an ``appId`` key inside the object is ignored)."""
+    ``appId`` (an ``appId`` key inside the object is ignored).
+
+    Each line yields zero or one review through a generator, so the JSON is
+    parsed once per line and later filters on review fields are not pushed
+    into (and repeated by) the parsing projection.
+    """
     doc = F.col("_doc")
-    parsed = classify_lines(lines).where(F.col("_is_object"))
     has_nan = F.col("_text").contains("NaN")
 
     def variant_field(name: str) -> Column:
         return F.when(has_nan, nan_to_null(doc[name])).otherwise(doc[name]).alias(name)
 
-    return parsed.select(
-        "src_seq",
-        "crawl_id",
-        "page",
-        "fetched_at",
-        "appId",
+    review = F.struct(
         doc["reviewId"].alias("reviewId"),
         doc["userName"].alias("userName"),
         doc["content"].alias("content"),
@@ -110,6 +92,10 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
         doc["repliedAt"].alias("repliedAt"),
         doc["appVersion"].alias("appVersion"),
     )
+    zero_or_one = F.filter(F.array(review), lambda _: F.col("_is_object"))
+    return classify_lines(lines).select(
+        "src_seq", "crawl_id", "page", "fetched_at", "appId", F.inline(zero_or_one)
+    )
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
