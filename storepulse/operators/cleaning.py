@@ -67,13 +67,16 @@ def clean_apps(listings: DataFrame) -> DataFrame:
 
 def latest_app_titles(listings: DataFrame) -> DataFrame:
     """One title per app ID: that of the ID's last landed record, even when
-    it is null. Null and empty IDs are left out; IDs are exact text."""
-    latest = F.max(F.struct("src_seq", "title"))
-    return (
+    it is null. Null and empty IDs are left out; IDs are exact text.
+
+    Records are first reduced per (ID, title) by hash aggregation; only the
+    distinct pairs reach the order-based step that picks the latest."""
+    per_title = (
         listings.where(F.col("appId").isNotNull() & (F.col("appId") != ""))
-        .groupBy("appId")
-        .agg(latest["title"].alias("title"))
+        .groupBy("appId", "title")
+        .agg(F.max("src_seq").alias("_seq"))
     )
+    return per_title.groupBy("appId").agg(F.max(F.struct("_seq", "title"))["title"].alias("title"))
 
 
 def attach_app_name(reviews: DataFrame, titles: DataFrame) -> DataFrame:

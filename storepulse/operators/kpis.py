@@ -10,7 +10,8 @@ are first counted per (app, thumbs-up value), which is combined map-side as
 well; a running count over each app's *distinct* values then finds the
 smallest value whose running count exceeds ``n div 2``. The app KPI table
 folds all other measures into that same first aggregation, so the whole
-table takes two shuffles and no join.
+table takes two shuffles and no join. Every buffer of the first, large
+aggregation is fixed-width, so Spark hash-aggregates the reviews.
 """
 
 from __future__ import annotations
@@ -79,22 +80,24 @@ def velocity(n: Column, days: Column) -> Column:
     )
 
 
-def _first_name_struct() -> Column:
-    """(src_seq, app_name) of rows with a name; its minimum is the first
-    non-null name in arrival order."""
-    return F.when(F.col("app_name").isNotNull(), F.struct("src_seq", "app_name"))
-
-
 def _value_counts(prepared: DataFrame, value: str, extra: list[Column] | None = None) -> DataFrame:
-    """Rows per (app_id, value), plus any extra partial aggregates."""
-    return prepared.groupBy("app_id", value).agg(F.count(F.lit(1)).alias("_n"), *(extra or []))
+    """Rows per (app_id, app_name, value), plus any extra partial aggregates.
+
+    The name is part of the key, with the arrival of its first row as a
+    long, so that every aggregation buffer is fixed-width and Spark can
+    hash-aggregate the reviews instead of sorting them.
+    """
+    return prepared.groupBy("app_id", "app_name", value).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("src_seq").alias("_name_seq"), *(extra or [])
+    )
 
 
 def _with_running_counts(counts: DataFrame, value: str) -> DataFrame:
-    """Running and total row counts over each app's distinct values."""
+    """Rows with a value up to this one, and all rows, of each app (the
+    range frame counts equal values under other names too)."""
     ordered = Window.partitionBy("app_id").orderBy(value)
-    running = F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    running = F.sum("_n").over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum("_n").over(ordered.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return counts.withColumn("_running", running).withColumn("_total", total)
 
 
@@ -103,6 +106,12 @@ def _upper_median(value: str) -> Column:
     return F.min(F.when(F.col("_running") > F.floor(F.col("_total") / 2), F.col(value)))
 
 
+def _first_name() -> Column:
+    """The name of the earliest-arriving row that has one."""
+    named = F.when(F.col("app_name").isNotNull(), F.struct(F.col("_name_seq"), F.col("app_name")))
+    return F.min(named)["app_name"]
+
+
 def app_kpis(prepared: DataFrame, low_max: int = LOW_RATING_MAX) -> DataFrame:
     """One row per app_id with the fourteen KPI columns, rounded half to
     even: 4 digits for the rating, 3 for its deviation, 1 for length and 2
@@ -121,7 +130,6 @@ def app_kpis(prepared: DataFrame, low_max: int = LOW_RATING_MAX) -> DataFrame:
             F.count_if(length == 0).alias("_empty_n"),
             F.min("at_dt").alias("_first_at"),
             F.max("at_dt").alias("_last_at"),
-            F.min(_first_name_struct()).alias("_first_name"),
         ],
     )
     per_app = (
@@ -139,14 +147,14 @@ def app_kpis(prepared: DataFrame, low_max: int = LOW_RATING_MAX) -> DataFrame:
             _upper_median("thumbsUpCount").alias("median_thumbs_up"),
             F.min("_first_at").alias("first_at"),
             F.max("_last_at").alias("last_at"),
-            F.min("_first_name").alias("first_name"),
+            _first_name().alias("app_name"),
         )
     )
     n = F.col("n")
     days = whole_days_between(F.col("first_at"), F.col("last_at"))
     return per_app.select(
         "app_id",
-        F.col("first_name")["app_name"].alias("app_name"),
+        "app_name",
         n.alias("reviews_count"),
         round_half_even(_ratio(F.coalesce(F.col("score_sum"), F.lit(0.0)), n), RATING_DIGITS).alias("avg_rating"),
         round_half_even(_pct(F.col("low_n"), n), DEFAULT_DIGITS).alias("low_rating_pct"),
@@ -236,8 +244,11 @@ def review_velocity(prepared: DataFrame) -> DataFrame:
 
 
 def first_app_name(prepared: DataFrame) -> DataFrame:
-    """Each app's display name: the first non-null name in arrival order."""
-    return prepared.groupBy("app_id").agg(F.min(_first_name_struct())["app_name"].alias("app_name"))
+    """Each app's display name: the first non-null name in arrival order.
+    Names are first reduced per (app, name) with hash aggregation, so only
+    the distinct pairs reach the final, order-based step."""
+    pairs = prepared.groupBy("app_id", "app_name").agg(F.min("src_seq").alias("_name_seq"))
+    return pairs.groupBy("app_id").agg(_first_name().alias("app_name"))
 
 
 def review_date_range(prepared: DataFrame) -> DataFrame:

@@ -25,6 +25,17 @@ def read_landed(spark: SparkSession, landing_dir: str, name: str, columns: list[
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the session's default parallelism.
+
+    A large landing already scans as many splits; a small file with one
+    Parquet row group scans as one task, which would then do all the
+    per-line parsing alone. Only in that case the rows are redistributed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def search_hits(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_landed(spark, landing_dir, SEARCH_HITS)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.text import strip_ws
 from storepulse.functions.values import nan_to_null
+from storepulse.sources.landing import spread
 
 CORRUPT_FIELD = "_corrupt_line"
 
@@ -53,7 +54,7 @@ def _single_value(text: Column) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``_blank``, ``_is_object`` and the parsed ``_doc`` struct."""
     text = strip_ws(F.coalesce(F.col("line"), F.lit("")))
-    checked = lines.withColumn("_text", text).withColumn(
+    checked = spread(lines).withColumn("_text", text).withColumn(
         "_doc", F.from_json(F.col("_text"), REVIEW_OBJECT_SCHEMA, JSON_OPTIONS)
     )
     t = F.col("_text")
