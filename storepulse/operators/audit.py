@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.sources.review_lines import classify_lines
+from storepulse.sources.review_lines import LINE_CHECKS_CTE, classify_lines
 
 
 def orphan_review_apps(lines: DataFrame, listings: DataFrame) -> DataFrame:
@@ -42,3 +42,19 @@ def duplicate_app_records(listings: DataFrame) -> DataFrame:
         )
         .where(F.col("records") >= 2)
     )
+
+
+# DuckDB statements over the landed tables, for checking the jobs above.
+ORPHAN_REVIEW_APPS_SQL = (
+    "WITH "
+    + LINE_CHECKS_CTE
+    + """
+SELECT appId AS app_id, count(*) AS lines, count(*) FILTER (WHERE is_object) AS reviews
+FROM classified_lines
+WHERE appId NOT IN (SELECT appId FROM app_listings WHERE appId IS NOT NULL)
+GROUP BY appId"""
+)
+DUPLICATE_APP_RECORDS_SQL = """
+SELECT appId, count(*) AS records, count(DISTINCT title) AS titles,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM app_listings WHERE appId IS NOT NULL GROUP BY appId HAVING count(*) >= 2"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storepulse.constants import BOARD_SIZE
 from storepulse.functions.text import count_caption, display_label
+from storepulse.operators.kpis import APP_KPIS_CTE
 from storepulse.operators.ranking import number_rows
 
 # Panels in dashboard order, each with the KPI it ranks apps by.
@@ -146,3 +147,66 @@ def dashboard_panels(kpis: DataFrame, daily: DataFrame, k: int = BOARD_SIZE) ->
     for p in panels[1:] + [trend]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements over the landed tables, for checking the jobs above.
+def _sql_order(panel: str) -> str:
+    names = [p for p, _ in BOARD_MEASURES]
+    measures = [m for _, m in BOARD_MEASURES[: names.index(panel) + 1]][::-1]
+    return ", ".join(f"{m} DESC NULLS LAST" for m in measures) + ", app_name ASC NULLS LAST, app_id ASC NULLS LAST"
+
+
+def _sql_board(panel: str, columns: str) -> str:
+    return f"""SELECT {columns} FROM (
+    SELECT row_number() OVER (ORDER BY {_sql_order(panel)}) AS rank, app_id,
+           coalesce(nullif(app_name, ''), app_id) AS label, coalesce(avg_rating, 0.0) AS shown_rating,
+           avg_rating, reviews_count, avg_thumbs_up, avg_review_length, rating_std_dev, review_velocity,
+           CAST(reviews_count AS VARCHAR) || ' reviews' AS caption
+    FROM app_kpis
+) WHERE rank <= {BOARD_SIZE}"""
+
+
+TOP_BY_VOLUME_SQL = "WITH " + APP_KPIS_CTE + "\n" + _sql_board(
+    "volume", "rank, app_id, label, shown_rating AS avg_rating, reviews_count, caption"
+)
+TOP_BY_ENGAGEMENT_SQL = "WITH " + APP_KPIS_CTE + "\n" + _sql_board("engagement", "rank, app_id, label, avg_thumbs_up")
+TOP_BY_REVIEW_LENGTH_SQL = "WITH " + APP_KPIS_CTE + "\n" + _sql_board("length", "rank, app_id, label, avg_review_length")
+TOP_BY_POLARIZATION_SQL = "WITH " + APP_KPIS_CTE + "\n" + _sql_board("polarization", "rank, app_id, label, rating_std_dev")
+TOP_BY_VELOCITY_SQL = "WITH " + APP_KPIS_CTE + "\n" + _sql_board("velocity", "rank, app_id, label, review_velocity")
+
+_TREND_SQL = """SELECT row_number() OVER (ORDER BY date) AS position, date, coalesce(daily_avg_rating, 0.0) AS rating
+    FROM daily_kpis WHERE date IS NOT NULL"""
+RATING_TREND_SQL = "WITH " + APP_KPIS_CTE + "\n" + _TREND_SQL
+
+BEST_WORST_APPS_SQL = (
+    "WITH "
+    + APP_KPIS_CTE
+    + f"""
+SELECT board, rank, app_id, label, avg_rating, reviews_count FROM (
+    SELECT 'best' AS board, row_number() OVER (ORDER BY avg_rating DESC NULLS LAST, app_name ASC NULLS LAST, app_id ASC NULLS LAST) AS rank,
+           app_id, coalesce(nullif(app_name, ''), app_id) AS label, avg_rating, reviews_count FROM app_kpis
+    UNION ALL
+    SELECT 'worst', row_number() OVER (ORDER BY avg_rating ASC NULLS LAST, app_name ASC NULLS LAST, app_id ASC NULLS LAST),
+           app_id, coalesce(nullif(app_name, ''), app_id), avg_rating, reviews_count FROM app_kpis
+) WHERE rank <= {BOARD_SIZE}"""
+)
+
+_PANEL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{panel}' AS panel, rank, app_id, label, "
+    + ("shown_rating" if panel == "volume" else measure)
+    + " AS value, "
+    + ("caption" if panel == "volume" else "CAST(NULL AS VARCHAR)")
+    + " AS caption FROM ("
+    + _sql_board(panel, "*")
+    + ")"
+    for panel, measure in BOARD_MEASURES
+)
+DASHBOARD_TABLES_SQL = (
+    "WITH "
+    + APP_KPIS_CTE
+    + "\n"
+    + _PANEL_SQL
+    + "\nUNION ALL\nSELECT 'trend', position, CAST(NULL AS VARCHAR), date, rating, CAST(NULL AS VARCHAR) FROM ("
+    + _TREND_SQL
+    + ")"
+)

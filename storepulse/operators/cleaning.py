@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.timestamps import normalize_timestamp_value
 from storepulse.functions.values import float_from_json_text, int_from_json_text, int_from_variant
+from storepulse.sources.review_lines import LINE_CHECKS_CTE, SQL_WHITESPACE
 
 CLEAN_APP_COLUMNS = ["src_seq", "appId", "title", "developer", "score", "ratings", "installs", "genre", "price"]
 CLEAN_REVIEW_COLUMNS = [
@@ -103,3 +104,106 @@ def clean_reviews(parsed_reviews: DataFrame, titles: DataFrame, passthrough: tup
         *passthrough,
     )
     return attach_app_name(typed, titles).select(*CLEAN_REVIEW_COLUMNS, *passthrough)
+
+
+# DuckDB statements over the landed tables, for checking the jobs above.
+def _sql_int(value: str) -> str:
+    """The integer rule over a JSON value expression."""
+    text = f"trim(replace(replace({value} ->> '$', ',', ''), '+', ''), {SQL_WHITESPACE})"
+    return f"""CASE json_type({value})
+        WHEN 'BOOLEAN' THEN CASE WHEN ({value} ->> '$') = 'true' THEN 1 ELSE 0 END
+        WHEN 'UBIGINT' THEN TRY_CAST({value} ->> '$' AS BIGINT)
+        WHEN 'BIGINT' THEN TRY_CAST({value} ->> '$' AS BIGINT)
+        WHEN 'DOUBLE' THEN CASE WHEN isfinite(TRY_CAST({value} ->> '$' AS DOUBLE))
+            THEN TRY_CAST(trunc(TRY_CAST({value} ->> '$' AS DOUBLE)) AS BIGINT) END
+        WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END
+    END"""
+
+
+def _sql_float(value: str) -> str:
+    """The float rule over a JSON value expression."""
+    text = f"trim(replace(replace({value} ->> '$', ',', ''), '+', ''), {SQL_WHITESPACE})"
+    number = f"TRY_CAST({value} ->> '$' AS DOUBLE)"
+    parsed = f"TRY_CAST({text} AS DOUBLE)"
+    return f"""CASE json_type({value})
+        WHEN 'BOOLEAN' THEN CASE WHEN ({value} ->> '$') = 'true' THEN 1.0 ELSE 0.0 END
+        WHEN 'UBIGINT' THEN {number} WHEN 'BIGINT' THEN {number}
+        WHEN 'DOUBLE' THEN CASE WHEN isfinite({number}) THEN {number} END
+        WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match({text}, '-?([0-9]+([.][0-9]+)?|[.][0-9]+)([eE]-?[0-9]+)?')
+            AND isfinite({parsed}) THEN {parsed} END
+    END"""
+
+
+ISO_SQL = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:[.][0-9]+)?(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?)?$"
+
+
+def _sql_time(value: str) -> str:
+    """The review time rule over a JSON value expression."""
+    text = f"({value} ->> '$')"
+    clock = f"rpad(regexp_replace({text}, '{ISO_SQL}', '\\1 \\2'), 19, '00:00:00')"
+    return f"""CASE json_type({value})
+        WHEN 'VARCHAR' THEN CASE WHEN {text} = '' THEN NULL
+            WHEN regexp_matches({text}, '{ISO_SQL}') AND TRY_CAST({clock} AS TIMESTAMP) IS NOT NULL THEN {clock}
+            ELSE {text} END
+        WHEN 'BOOLEAN' THEN CASE WHEN {text} = 'true' THEN 'true' END
+        WHEN 'UBIGINT' THEN CASE WHEN TRY_CAST({text} AS DOUBLE) <> 0 THEN {text} END
+        WHEN 'BIGINT' THEN CASE WHEN TRY_CAST({text} AS DOUBLE) <> 0 THEN {text} END
+        WHEN 'DOUBLE' THEN CASE WHEN TRY_CAST({text} AS DOUBLE) <> 0 AND NOT isnan(TRY_CAST({text} AS DOUBLE)) THEN {text} END
+        WHEN 'ARRAY' THEN CASE WHEN {text} <> '[]' THEN {text} END
+        WHEN 'OBJECT' THEN CASE WHEN {text} <> '{{}}' THEN {text} END
+    END"""
+
+
+LATEST_APP_TITLES_CTE = """
+latest_app_titles AS (
+    SELECT appId, title FROM (
+        SELECT appId, title, row_number() OVER (PARTITION BY appId ORDER BY src_seq DESC) AS k
+        FROM app_listings WHERE appId IS NOT NULL AND appId <> ''
+    ) WHERE k = 1
+)"""
+
+CLEAN_REVIEWS_CTE = (
+    LINE_CHECKS_CTE
+    + ","
+    + LATEST_APP_TITLES_CTE
+    + f"""
+,
+clean_reviews AS (
+    SELECT o.src_seq, o.appId AS app_id, n.title AS app_name,
+           o.j ->> 'reviewId' AS reviewId, o.j ->> 'userName' AS userName,
+           {_sql_int("o.j -> 'score'")} AS score,
+           o.j ->> 'content' AS content,
+           {_sql_int("o.j -> 'thumbsUpCount'")} AS thumbsUpCount,
+           {_sql_time("o.j -> 'at'")} AS "at",
+           o.fetched_at
+    FROM review_objects o LEFT JOIN latest_app_titles n ON o.appId = n.appId
+)"""
+)
+
+CLEAN_REVIEWS_SQL = (
+    "WITH "
+    + CLEAN_REVIEWS_CTE
+    + """
+SELECT src_seq, app_id, app_name, reviewId, userName, score, content, thumbsUpCount, "at" FROM clean_reviews"""
+)
+LATEST_APP_TITLES_SQL = "WITH " + LATEST_APP_TITLES_CTE + "\nSELECT appId, title FROM latest_app_titles"
+CLEAN_APPS_SQL = f"""
+SELECT src_seq, appId, title, developer,
+       {_sql_float("TRY_CAST(score AS JSON)")} AS score,
+       {_sql_int("TRY_CAST(ratings AS JSON)")} AS ratings,
+       {_sql_int("TRY_CAST(installs AS JSON)")} AS installs,
+       genre,
+       {_sql_float("TRY_CAST(price AS JSON)")} AS price
+FROM app_listings"""
+PARSE_FLOAT_VALUES_SQL = f"""
+SELECT src_seq, {_sql_float("TRY_CAST(score AS JSON)")} AS score, {_sql_float("TRY_CAST(price AS JSON)")} AS price
+FROM app_listings"""
+PARSE_INT_VALUES_SQL = (
+    "WITH "
+    + LINE_CHECKS_CTE
+    + f"""
+SELECT src_seq, {_sql_int("j -> 'score'")} AS score, {_sql_int("j -> 'thumbsUpCount'")} AS thumbsUpCount
+FROM review_objects"""
+)
+_AT_RULE = _sql_time("j -> 'at'")
+NORMALIZE_TIMESTAMPS_SQL = "WITH " + LINE_CHECKS_CTE + f'\nSELECT src_seq, {_AT_RULE} AS "at" FROM review_objects'

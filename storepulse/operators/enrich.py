@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.operators.cleaning import CLEAN_APPS_SQL
+from storepulse.operators.kpis import APP_KPIS_CTE
+
 
 def latest_listing(apps: DataFrame) -> DataFrame:
     """Per exact app ID, the clean listing record with the largest src_seq."""
@@ -27,3 +30,20 @@ def app_kpis_with_listing(kpis: DataFrame, apps: DataFrame) -> DataFrame:
         F.col("_l.installs").alias("installs"),
         F.col("_l.price").alias("price"),
     )
+
+
+# DuckDB statement over the landed tables, for checking the job above.
+APP_KPIS_WITH_LISTING_SQL = (
+    "WITH "
+    + APP_KPIS_CTE
+    + f""",
+clean_apps AS ({CLEAN_APPS_SQL}),
+latest_listing AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY appId ORDER BY src_seq DESC) AS k
+        FROM clean_apps WHERE appId IS NOT NULL
+    ) WHERE k = 1
+)
+SELECT k.app_id, k.app_name, k.reviews_count, k.avg_rating, l.score AS store_score, l.ratings, l.installs, l.price
+FROM app_kpis k LEFT JOIN latest_listing l ON k.app_id = l.appId"""
+)

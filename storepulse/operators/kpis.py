@@ -29,6 +29,7 @@ from storepulse.constants import (
 )
 from storepulse.functions.rounding import round_half_even
 from storepulse.functions.timestamps import whole_days_between
+from storepulse.operators.prepare import PREPARED_REVIEWS_CTE
 
 APP_KPI_COLUMNS = [
     "app_id",
@@ -257,3 +258,60 @@ def review_date_range(prepared: DataFrame) -> DataFrame:
         _date_text(F.min("at_dt")).alias("first_review_date"),
         _date_text(F.max("at_dt")).alias("last_review_date"),
     )
+
+
+# DuckDB statements over the landed tables, for checking the jobs above.
+def _sql_round(expr: str, digits: int) -> str:
+    scale = 10**digits
+    return f"round_even(({expr}) * {scale}, 0) / {scale}"
+
+
+APP_KPIS_CTE = (
+    PREPARED_REVIEWS_CTE
+    + f""",
+app_kpis AS (
+    SELECT app_id,
+           arg_min(app_name, src_seq) FILTER (WHERE app_name IS NOT NULL) AS app_name,
+           count(*)::BIGINT AS reviews_count,
+           {_sql_round("coalesce(sum(score), 0) / count(*)", RATING_DIGITS)} AS avg_rating,
+           {_sql_round("count(*) FILTER (WHERE score <= 2) / count(*) * 100", DEFAULT_DIGITS)} AS low_rating_pct,
+           strftime(min(at_dt), '%Y-%m-%d') AS first_review_date,
+           strftime(max(at_dt), '%Y-%m-%d') AS last_review_date,
+           sum(thumbsUpCount)::BIGINT AS total_thumbs_up,
+           {_sql_round("sum(thumbsUpCount) / count(*)", DEFAULT_DIGITS)} AS avg_thumbs_up,
+           list_sort(list(thumbsUpCount))[count(*) // 2 + 1]::BIGINT AS median_thumbs_up,
+           {_sql_round("sum(content_length) / count(*)", LENGTH_DIGITS)} AS avg_review_length,
+           {_sql_round("count(*) FILTER (WHERE content_length = 0) / count(*) * 100", DEFAULT_DIGITS)} AS empty_review_pct,
+           {_sql_round("CASE WHEN count(score) < 2 THEN 0.0 ELSE stddev_pop(score) END", STD_DEV_DIGITS)} AS rating_std_dev,
+           count(score)::BIGINT AS rated_reviews,
+           (epoch_us(max(at_dt)) - epoch_us(min(at_dt))) // 86400000000 AS days_active,
+           {_sql_round('''CASE WHEN max(at_dt) IS NULL THEN 0.0
+                WHEN (epoch_us(max(at_dt)) - epoch_us(min(at_dt))) // 86400000000 = 0 THEN count(*)
+                ELSE count(*) / ((epoch_us(max(at_dt)) - epoch_us(min(at_dt))) // 86400000000) END''', DEFAULT_DIGITS)}
+               AS review_velocity
+    FROM prepared GROUP BY app_id
+),
+daily_kpis AS (
+    SELECT strftime(at_dt, '%Y-%m-%d') AS date, count(*)::BIGINT AS daily_reviews,
+           {_sql_round("coalesce(sum(score), 0) / count(*)", RATING_DIGITS)} AS daily_avg_rating
+    FROM prepared WHERE at_dt IS NOT NULL GROUP BY 1
+)"""
+)
+
+APP_KPIS_SQL = (
+    "WITH "
+    + APP_KPIS_CTE
+    + """
+SELECT app_id, app_name, reviews_count, avg_rating, low_rating_pct, first_review_date, last_review_date,
+       total_thumbs_up, avg_thumbs_up, median_thumbs_up, avg_review_length, empty_review_pct,
+       rating_std_dev, review_velocity
+FROM app_kpis"""
+)
+DAILY_KPIS_SQL = "WITH " + APP_KPIS_CTE + "\nSELECT date, daily_reviews, daily_avg_rating FROM daily_kpis"
+MEDIAN_THUMBS_UP_SQL = "WITH " + APP_KPIS_CTE + "\nSELECT app_id, reviews_count, median_thumbs_up FROM app_kpis"
+RATING_STD_DEV_SQL = "WITH " + APP_KPIS_CTE + "\nSELECT app_id, rated_reviews, rating_std_dev FROM app_kpis"
+REVIEW_VELOCITY_SQL = "WITH " + APP_KPIS_CTE + "\nSELECT app_id, days_active, review_velocity FROM app_kpis"
+FIRST_APP_NAME_SQL = "WITH " + APP_KPIS_CTE + "\nSELECT app_id, app_name FROM app_kpis"
+REVIEW_DATE_RANGE_SQL = (
+    "WITH " + APP_KPIS_CTE + "\nSELECT app_id, first_review_date, last_review_date FROM app_kpis"
+)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from storepulse.constants import LOW_RATING_MAX
+from storepulse.constants import LOW_RATING_MAX, NULL_TOKENS
 from storepulse.functions.text import fold_null_token, strip_ws
 from storepulse.functions.timestamps import wall_clock_timestamp
 from storepulse.functions.values import number_from_text
+from storepulse.operators.cleaning import CLEAN_REVIEWS_CTE
+from storepulse.sources.review_lines import SQL_WHITESPACE
 
 # The review columns the KPI stage needs, in their table order.
 REVIEW_COLUMNS = ["app_id", "app_name", "reviewId", "userName", "score", "content", "thumbsUpCount", "at"]
@@ -81,3 +83,44 @@ def empty_reviews(clean: DataFrame) -> DataFrame:
     null token, with the text as it was before null tokens were folded."""
     prepared = prepare_reviews(clean.withColumn("raw_content", F.col("content")), passthrough=("raw_content",))
     return prepared.where(F.col("content_length") == 0).select("src_seq", "app_id", "reviewId", "raw_content")
+
+
+# DuckDB statements over the landed tables, for checking the jobs above.
+def _sql_fold(col: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    return f'CASE WHEN "{col}" IN ({tokens}) THEN NULL ELSE "{col}" END'
+
+
+PREPARED_REVIEWS_CTE = (
+    CLEAN_REVIEWS_CTE
+    + f""",
+prepared AS (
+    SELECT src_seq, {_sql_fold("app_id")} AS app_id, {_sql_fold("app_name")} AS app_name,
+           {_sql_fold("reviewId")} AS reviewId, {_sql_fold("userName")} AS userName,
+           CAST(score AS DOUBLE) AS score,
+           coalesce({_sql_fold("content")}, '') AS content,
+           coalesce(thumbsUpCount, 0) AS thumbsUpCount,
+           {_sql_fold("at")} AS "at",
+           length(trim(coalesce({_sql_fold("content")}, ''), {SQL_WHITESPACE})) AS content_length,
+           CASE WHEN regexp_full_match({_sql_fold("at")}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                THEN TRY_CAST({_sql_fold("at")} AS TIMESTAMP) END AS at_dt,
+           content AS raw_content
+    FROM clean_reviews
+)"""
+)
+
+PREPARE_REVIEWS_SQL = (
+    "WITH "
+    + PREPARED_REVIEWS_CTE
+    + """
+SELECT src_seq, app_id, app_name, reviewId, userName, score, content, thumbsUpCount, "at", content_length, at_dt
+FROM prepared"""
+)
+LOW_RATED_REVIEWS_SQL = (
+    "WITH " + PREPARED_REVIEWS_CTE + "\nSELECT src_seq, app_id, reviewId, score, content, at_dt FROM prepared WHERE score <= 2"
+)
+EMPTY_REVIEWS_SQL = (
+    "WITH "
+    + PREPARED_REVIEWS_CTE
+    + "\nSELECT src_seq, app_id, reviewId, raw_content FROM prepared WHERE content_length = 0"
+)

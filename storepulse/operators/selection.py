@@ -132,3 +132,72 @@ def ingest_counts(raw_apps: DataFrame, raw_reviews: DataFrame) -> DataFrame:
     return apps.join(reviews, "appId", "left").select(
         "appId", "listing_records", F.coalesce(F.col("reviews"), F.lit(0)).cast("long").alias("reviews")
     )
+
+
+# DuckDB statements over the landed tables, for checking the jobs above.
+TOP_SEARCH_HITS_CTE = f"""
+top_search_hits AS (
+    SELECT DISTINCT query_id, hit_rank, appId, searched_at FROM search_hits
+    WHERE hit_rank <= {HITS_PER_SEARCH} AND appId IS NOT NULL
+),
+distinct_app_ids AS (
+    SELECT appId, query_id AS first_query_id, hit_rank AS first_hit_rank,
+           row_number() OVER (ORDER BY searched_at, query_id, hit_rank) AS seen_order
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY appId ORDER BY searched_at, query_id, hit_rank) AS k
+        FROM top_search_hits
+    ) WHERE k = 1
+)"""
+TOP_SEARCH_HITS_SQL = "WITH " + TOP_SEARCH_HITS_CTE + "\nSELECT query_id, hit_rank, appId, searched_at FROM top_search_hits"
+DISTINCT_APP_IDS_SQL = (
+    "WITH " + TOP_SEARCH_HITS_CTE + "\nSELECT appId, first_query_id, first_hit_rank, seen_order FROM distinct_app_ids"
+)
+PIN_APP_IDS_SQL = (
+    "WITH "
+    + TOP_SEARCH_HITS_CTE
+    + """,
+pinned AS (
+    SELECT appId FROM review_lines
+    WHERE appId IN (SELECT appId FROM app_listings WHERE appId IS NOT NULL)
+    GROUP BY appId ORDER BY count(*) DESC, appId LIMIT 1
+),
+candidates AS (
+    SELECT appId, seen_order AS o FROM distinct_app_ids
+    UNION ALL
+    SELECT appId, 0 FROM pinned WHERE appId NOT IN (SELECT appId FROM distinct_app_ids)
+)
+SELECT appId, row_number() OVER (ORDER BY o) AS position FROM candidates"""
+)
+REVIEWS_OF_LANDED_APPS_SQL = """
+SELECT src_seq, appId, line FROM review_lines
+WHERE appId IN (SELECT appId FROM app_listings WHERE appId IS NOT NULL)"""
+CAP_REVIEWS_PER_APP_SQL = f"""
+SELECT src_seq, appId, position FROM (
+    SELECT src_seq, appId, row_number() OVER (PARTITION BY appId ORDER BY src_seq) AS position FROM review_lines
+) WHERE position <= {REVIEWS_PER_APP_CAP}"""
+PAGE_PROGRESS_SQL = """
+SELECT crawl_id, page, appId, page_lines,
+       sum(page_lines) OVER (PARTITION BY crawl_id ORDER BY page ROWS UNBOUNDED PRECEDING) AS running_lines
+FROM (SELECT crawl_id, page, min(appId) AS appId, count(*) AS page_lines FROM review_lines GROUP BY crawl_id, page)"""
+RAW_LAYER_CTE = (
+    TOP_SEARCH_HITS_CTE
+    + f""",
+raw_apps AS (
+    SELECT * FROM app_listings WHERE appId IN (SELECT appId FROM top_search_hits)
+),
+raw_reviews AS (
+    SELECT * EXCLUDE (position) FROM (
+        SELECT *, row_number() OVER (PARTITION BY appId ORDER BY src_seq) AS position FROM review_lines
+        WHERE appId IN (SELECT appId FROM raw_apps)
+    ) WHERE position <= {REVIEWS_PER_APP_CAP}
+)"""
+)
+INGEST_RAW_LAYER_SQL = "WITH " + RAW_LAYER_CTE + "\nSELECT src_seq, appId, line FROM raw_reviews"
+INGEST_COUNTS_SQL = (
+    "WITH "
+    + RAW_LAYER_CTE
+    + """
+SELECT a.appId, a.listing_records, coalesce(r.reviews, 0) AS reviews
+FROM (SELECT appId, count(*) AS listing_records FROM raw_apps GROUP BY appId) a
+LEFT JOIN (SELECT appId, count(*) AS reviews FROM raw_reviews GROUP BY appId) r ON a.appId = r.appId"""
+)

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators.cleaning import CLEAN_REVIEW_COLUMNS
+from storepulse.operators.cleaning import CLEAN_REVIEW_COLUMNS, CLEAN_REVIEWS_CTE
 from storepulse.session import checkpoint_root
 
 VERSION_COLUMNS = ["fetched_at", *CLEAN_REVIEW_COLUMNS]
@@ -60,3 +60,15 @@ def upsert_review_versions(spark: SparkSession, table_path: str, increment: Data
     merged = latest_review_versions(rows).checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
+
+
+# DuckDB statement over the landed tables, for checking the jobs above.
+LATEST_REVIEW_VERSIONS_SQL = (
+    "WITH "
+    + CLEAN_REVIEWS_CTE
+    + """
+SELECT src_seq, app_id, app_name, reviewId, userName, score, content, thumbsUpCount, "at" FROM (
+    SELECT *, row_number() OVER (PARTITION BY reviewId ORDER BY fetched_at DESC, src_seq DESC) AS k
+    FROM clean_reviews WHERE reviewId IS NOT NULL
+) WHERE k = 1"""
+)

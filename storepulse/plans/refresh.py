@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from storepulse.constants import HITS_PER_SEARCH, REVIEWS_PER_APP_CAP
+from storepulse.operators.kpis import APP_KPIS_CTE
 from storepulse.operators.prepare import prepare_reviews
+from storepulse.operators.selection import RAW_LAYER_CTE
 from storepulse.plans.ingest import RAW_APPS, RAW_REVIEWS, ingest_raw_layer
 from storepulse.plans.serve import serve_kpi_tables
 from storepulse.plans.transform import transform_clean_tables
@@ -30,3 +32,18 @@ def full_refresh(
     raw_lines = spark.read.parquet(f"{base}/raw/{RAW_REVIEWS}")
     clean = transform_clean_tables(raw_apps, raw_lines, f"{base}/clean")
     return serve_kpi_tables(prepare_reviews(clean), f"{base}/kpis")
+
+
+# DuckDB statement over the landed tables: the app KPIs of the raw layer that
+# one run lands, with names taken from the raw apps only.
+FULL_REFRESH_SQL = (
+    "WITH "
+    + RAW_LAYER_CTE
+    + ","
+    + APP_KPIS_CTE.replace("FROM review_lines", "FROM raw_reviews").replace("FROM app_listings", "FROM raw_apps")
+    + """
+SELECT app_id, app_name, reviews_count, avg_rating, low_rating_pct, first_review_date, last_review_date,
+       total_thumbs_up, avg_thumbs_up, median_thumbs_up, avg_review_length, empty_review_pct,
+       rating_std_dev, review_velocity
+FROM app_kpis"""
+)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storepulse.operators.cleaning import CLEAN_REVIEWS_CTE
 from storepulse.operators.kpis import app_kpis, daily_kpis, sort_app_kpis
 from storepulse.operators.prepare import REVIEW_COLUMNS, prepare_reviews
 from storepulse.sources.csv_export import read_csv_text, write_csv
@@ -44,3 +45,16 @@ def serve_from_csv_export(clean: DataFrame, out_dir: str) -> DataFrame:
     path = f"{out_dir.rstrip('/')}/{REVIEWS_CSV}"
     export_reviews_csv(clean, path)
     return app_kpis(prepare_reviews(read_reviews_csv(spark, path)))
+
+
+# DuckDB statement over the landed tables: the exported values as text, where
+# null and the empty string both read back as null.
+EXPORT_CLEAN_CSV_SQL = (
+    "WITH "
+    + CLEAN_REVIEWS_CTE
+    + """
+SELECT nullif(app_id, '') AS app_id, nullif(app_name, '') AS app_name, nullif(reviewId, '') AS reviewId,
+       nullif(userName, '') AS userName, CAST(score AS VARCHAR) AS score, nullif(content, '') AS content,
+       CAST(thumbsUpCount AS VARCHAR) AS thumbsUpCount, nullif("at", '') AS "at"
+FROM clean_reviews"""
+)

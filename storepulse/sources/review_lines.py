@@ -107,3 +107,37 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
         .where(~F.col("_blank") & ~F.col("_is_object"))
         .select("src_seq", "crawl_id", "appId", "page", "line")
     )
+
+
+# DuckDB statements over the landed ``review_lines`` table, for checking the
+# jobs above. ``REVIEW_OBJECTS_CTE`` keeps each non-blank line that is one
+# JSON object, with the object as ``j``.
+SQL_WHITESPACE = (
+    "chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)"
+    "||chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)"
+    "||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)"
+    "||chr(8239)||chr(8287)||chr(12288)"
+)
+LINE_CHECKS_CTE = f"""
+line_checks AS (
+    SELECT src_seq, crawl_id, appId, page, fetched_at, line,
+           trim(coalesce(line, ''), {SQL_WHITESPACE}) AS t
+    FROM review_lines
+),
+classified_lines AS (
+    SELECT *, t = '' AS is_blank,
+           coalesce(t <> '' AND json_valid(t) AND json_type(TRY_CAST(t AS JSON)) = 'OBJECT', false) AS is_object
+    FROM line_checks
+),
+review_objects AS (
+    SELECT src_seq, crawl_id, appId, page, fetched_at, TRY_CAST(t AS JSON) AS j
+    FROM classified_lines WHERE is_object
+)"""
+
+QUARANTINE_BAD_LINES_SQL = (
+    "WITH "
+    + LINE_CHECKS_CTE
+    + """
+SELECT src_seq, crawl_id, appId, page, line
+FROM classified_lines WHERE NOT is_blank AND NOT is_object"""
+)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from storepulse.functions.text import is_blank
+from storepulse.sources.review_lines import LINE_CHECKS_CTE
 
 
 def start_landing(
@@ -65,3 +66,12 @@ def land_available(
 def read_raw_log(spark: SparkSession, raw_log: str) -> DataFrame:
     """The committed contents of the raw log."""
     return spark.read.parquet(raw_log)
+
+
+# DuckDB statement over the landed table: what the raw log holds once the
+# whole stream has been landed.
+LAND_REVIEWS_INCREMENTALLY_SQL = (
+    "WITH "
+    + LINE_CHECKS_CTE
+    + "\nSELECT src_seq, crawl_id, appId, page, fetched_at, line FROM classified_lines WHERE NOT is_blank"
+)
