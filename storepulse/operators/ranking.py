@@ -56,3 +56,41 @@ def number_rows(
         name, F.col("_before") + (F.col("_mono") - F.col("_start")) + F.lit(1)
     )
     return numbered.drop("_part", "_mono", "_start", "_before", "_cnt", *[f"_key_{i}" for i in range(len(keys))])
+
+
+def number_by_sequence(
+    df: DataFrame,
+    group: str,
+    sequence: str,
+    name: str = "row_number",
+    bucket_width: int = 1 << 20,
+) -> DataFrame:
+    """Adds ``name``: 1, 2, ... in ascending ``sequence`` (a unique long)
+    within each ``group``, for groups of any size.
+
+    Sequence values are cut into fixed-width buckets. Rows are counted per
+    (group, bucket) with hash aggregation; a window over that small count
+    table gives each bucket the number of earlier rows of its group; rows are
+    then numbered within their (group, bucket), a window partition that holds
+    at most ``bucket_width`` rows however large the group is. The numbering
+    window and the offset join share one hash partitioning, so the rows are
+    shuffled once, and the result is deterministic.
+    """
+    bucket = F.floor(F.col(sequence) / F.lit(bucket_width)).cast("long")
+    staged = df.withColumn("_bucket", bucket)
+    counts = staged.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    earlier = F.sum("_cnt").over(
+        Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = counts.select(
+        F.col(group).alias("_group"), F.col("_bucket").alias("_offset_bucket"), F.coalesce(earlier, F.lit(0)).alias("_before")
+    )
+    within = staged.withColumn(
+        "_within", F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(sequence))
+    )
+    condition = within[group].eqNullSafe(offsets["_group"]) & (within["_bucket"] == offsets["_offset_bucket"])
+    return (
+        within.join(offsets, condition, "inner")
+        .withColumn(name, (F.col("_before") + F.col("_within")).cast("long"))
+        .drop("_bucket", "_within", "_group", "_offset_bucket", "_before")
+    )

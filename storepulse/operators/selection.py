@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.constants import HITS_PER_SEARCH, REVIEWS_PER_APP_CAP
-from storepulse.operators.ranking import number_rows
+from storepulse.operators.ranking import number_by_sequence, number_rows
 
 DEFAULT_GROUP_LIMIT_THRESHOLD = 1000
 
@@ -97,14 +97,14 @@ def number_per_app(lines: DataFrame, cap: int | None = REVIEWS_PER_APP_CAP, posi
     For caps within Spark's window group-limit threshold, each map task
     keeps only its first ``cap`` rows per app before the shuffle, so a hot
     app sends at most ``cap`` rows per task. Larger or no caps number rows
-    with range-partitioned sorting instead, which splits a hot app across
-    many tasks.
+    within bounded ranges of ``src_seq`` plus per-range offsets, which
+    splits a hot app across many tasks.
     """
     if cap is not None and cap <= _group_limit_threshold(lines.sparkSession):
         ordered = Window.partitionBy("appId").orderBy("src_seq")
         numbered = lines.withColumn(position, F.row_number().over(ordered))
         return numbered.where(F.col(position) <= cap).withColumn(position, F.col(position).cast("long"))
-    numbered = number_rows(lines, [F.col("src_seq")], partition_by=["appId"], name=position)
+    numbered = number_by_sequence(lines, "appId", "src_seq", name=position)
     if cap is not None:
         numbered = numbered.where(F.col(position) <= cap)
     return numbered.withColumn(position, F.col(position).cast("long"))

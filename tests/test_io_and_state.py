@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from storepulse.operators import boards, kpis, prepare, selection, versions
-from storepulse.operators.ranking import number_rows
+from storepulse.operators.ranking import number_by_sequence, number_rows
 from storepulse.plans import serve
 from storepulse.sources.csv_export import read_csv_text, write_csv
 from storepulse.streaming.landing import land_available, read_raw_log
@@ -120,6 +120,19 @@ def test_cap_keeps_earliest_arrivals_both_ways(spark):
     assert len(hot) == 40 and max(r[0] for r in hot) == sorted(i for i, a in rows if a == "hot")[39]
     uncapped = as_rows(selection.cap_reviews_per_app(df, None))
     assert len(uncapped) == 200
+    for app in ("hot", "cold0", "cold1"):
+        got = sorted((s, p) for s, a, p in uncapped if a == app)
+        assert [p for _, p in got] == list(range(1, len(got) + 1))
+
+
+def test_numbering_by_sequence_across_buckets(spark):
+    rows = [(i * 7, None if i % 4 == 0 else f"g{i % 3}") for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, g string").repartition(6)
+    got = number_by_sequence(df, "g", "seq", name="n", bucket_width=50).collect()
+    assert len(got) == 300
+    for g in {g for _, g in rows}:
+        mine = sorted((r["seq"], r["n"]) for r in got if r["g"] == g)
+        assert [n for _, n in mine] == list(range(1, len(mine) + 1))
 
 
 def test_pin_puts_a_missing_app_first(spark):
