@@ -14,15 +14,23 @@ DAILY_KPIS = "daily_kpis"
 REVIEWS_CSV = "reviews_csv"
 
 
-def serve_kpi_tables(prepared: DataFrame, out_dir: str) -> DataFrame:
+def serve_kpi_tables(prepared: DataFrame, out_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Writes ``app_kpis`` (ordered by name, then ID, nulls last) and
-    ``daily_kpis`` (ordered by date) under ``out_dir``, replacing earlier
-    versions, and returns the app table as written. With no dated review
-    the daily table is written empty with its three columns."""
+    ``daily_kpis`` (ordered by date) as Parquet under ``out_dir``, replacing
+    earlier versions, and returns the app table as written. With no dated
+    review the daily table is written empty with its three columns. With
+    ``csv_dir`` both tables are also exported there as headed CSV files in
+    the same order."""
     spark = prepared.sparkSession
     base = out_dir.rstrip("/")
     sort_app_kpis(app_kpis(prepared)).write.mode("overwrite").parquet(f"{base}/{APP_KPIS}")
     daily_kpis(prepared).orderBy("date").write.mode("overwrite").parquet(f"{base}/{DAILY_KPIS}")
+    if csv_dir:
+        csv_base = csv_dir.rstrip("/")
+        apps = spark.read.parquet(f"{base}/{APP_KPIS}")
+        daily = spark.read.parquet(f"{base}/{DAILY_KPIS}")
+        write_csv(sort_app_kpis(apps), f"{csv_base}/{APP_KPIS}", apps.columns)
+        write_csv(daily.orderBy("date"), f"{csv_base}/{DAILY_KPIS}", daily.columns)
     return spark.read.parquet(f"{base}/{APP_KPIS}")
 
 

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from storepulse.operators import boards, kpis, prepare, selection, versions
 from storepulse.operators.ranking import number_by_sequence, number_rows
 from storepulse.plans import serve
+from storepulse.plans.dashboard import dashboard_tables
 from storepulse.sources.csv_export import read_csv_text, write_csv
+from storepulse.sources.jsonl import append_jsonl, read_jsonl_lines
+from storepulse.sources.review_lines import parse_review_lines
 from storepulse.streaming.landing import land_available, read_raw_log
 
 LINE_SCHEMA = "src_seq long, crawl_id long, appId string, page int, fetched_at timestamp, line string"
@@ -169,3 +172,41 @@ def test_plans_hash_aggregate_and_avoid_python(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
     board = boards.top_by_volume(kpis.app_kpis(prepared))._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in board
+
+
+def test_jsonl_files_round_trip_in_line_order(spark, tmp_out):
+    # Made-up raw review records, landed as JSON Lines in two appends.
+    first = spark.createDataFrame([(f"r{i}", i % 5, None, dt.datetime(2026, 1, 1, 0, i)) for i in range(30)],
+                                  "reviewId string, score long, content string, at timestamp")
+    append_jsonl(first.coalesce(1), f"{tmp_out}/raw")
+    append_jsonl(first.coalesce(1), f"{tmp_out}/raw")
+    lines = read_jsonl_lines(spark, f"{tmp_out}/raw", app_id="app")
+    rows = sorted(lines.collect(), key=lambda r: r["src_seq"])
+    assert [r["src_seq"] for r in rows] == list(range(1, 61))
+    assert '"content":null' in rows[0]["line"] and '"at":"2026-01-01 00:00:00"' in rows[0]["line"]
+    parsed = parse_review_lines(lines.withColumn("crawl_id", F.lit(1)).withColumn("page", F.lit(1)).withColumn("fetched_at", F.current_timestamp()))
+    assert parsed.count() == 60
+
+
+def test_kpi_tables_exported_as_csv_for_the_dashboard(spark, tmp_out):
+    rows = [(i, f"a{i % 4}", f"App {i % 4}", 1 + i % 5, "text", i % 7, f"2026-01-0{1 + i % 3} 10:00:00") for i in range(40)]
+    prepared = prepare.prepare_reviews(spark.createDataFrame(rows, "src_seq long, app_id string, app_name string, score long, content string, thumbsUpCount long, at string"))
+    serve.serve_kpi_tables(prepared, f"{tmp_out}/kpis", csv_dir=f"{tmp_out}/kpis_csv")
+    from_parquet = sorted(as_rows(dashboard_tables(spark, f"{tmp_out}/kpis")))
+    from_csv = sorted(as_rows(dashboard_tables(spark, f"{tmp_out}/kpis_csv", fmt="csv")))
+    assert from_parquet == from_csv and len(from_csv) == 4 * 5 + 3
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(-1, 6) | st.none(), st.integers(0, 50),
+                          st.sampled_from(["2026-01-01 10:00:00", "2026-01-03 09:00:00", "junk", None])), min_size=1, max_size=40),
+       st.integers(1, 6))
+def test_kpis_do_not_depend_on_partitioning(spark, rows, parts):
+    df = spark.createDataFrame([(i, a, None, s, "x" * t, t, at) for i, (a, s, t, at) in enumerate(rows)],
+                               "src_seq long, app_id string, app_name string, score long, content string, thumbsUpCount long, at string")
+    one = sorted(as_rows(kpis.app_kpis(prepare.prepare_reviews(df.coalesce(1)))), key=str)
+    many = sorted(as_rows(kpis.app_kpis(prepare.prepare_reviews(df.repartition(parts)))), key=str)
+    assert one == many
+    assert sum(r[2] for r in one) == len(rows)
+    daily = as_rows(kpis.daily_kpis(prepare.prepare_reviews(df)))
+    assert sum(r[1] for r in daily) == sum(1 for r in rows if r[3] and r[3] != "junk")
