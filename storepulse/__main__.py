@@ -18,8 +18,13 @@ def job_names() -> list[str]:
     """Jobs callable as ``(spark, landing_dir)``."""
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        params = list(inspect.signature(fn).parameters)
-        if fn.__module__ == jobs.__name__ and params[:2] == ["spark", "landing_dir"] and fn.__doc__:
+        signature = inspect.signature(fn)
+        if (
+            fn.__module__ == jobs.__name__
+            and list(signature.parameters)[:2] == ["spark", "landing_dir"]
+            and signature.return_annotation == "DataFrame"
+            and not name.startswith("_")
+        ):
             names.append(name)
     return sorted(names)
 

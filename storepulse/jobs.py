@@ -23,25 +23,30 @@ from storepulse.streaming import landing as stream_landing
 # Shared inputs -------------------------------------------------------------
 
 
-def parsed_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
+def _parsed_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Parsed review objects of the landing."""
     return review_lines.parse_review_lines(landing.review_lines(spark, landing_dir))
 
 
-def clean_review_rows(spark: SparkSession, landing_dir: str, passthrough: tuple[str, ...] = ()) -> DataFrame:
+def _clean_review_rows(spark: SparkSession, landing_dir: str, passthrough: tuple[str, ...] = ()) -> DataFrame:
+    """Clean review rows of the landing (not written)."""
     titles = cleaning.latest_app_titles(landing.app_listings(spark, landing_dir))
-    return cleaning.clean_reviews(parsed_reviews(spark, landing_dir), titles, passthrough)
+    return cleaning.clean_reviews(_parsed_reviews(spark, landing_dir), titles, passthrough)
 
 
-def prepared_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return prepare.prepare_reviews(clean_review_rows(spark, landing_dir))
+def _prepared_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The prepared analysis rows of the landing."""
+    return prepare.prepare_reviews(_clean_review_rows(spark, landing_dir))
 
 
-def app_kpi_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.app_kpis(prepared_reviews(spark, landing_dir))
+def _app_kpi_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per-app KPI rows of the landing (not written)."""
+    return kpis.app_kpis(_prepared_reviews(spark, landing_dir))
 
 
-def daily_kpi_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.daily_kpis(prepared_reviews(spark, landing_dir))
+def _daily_kpi_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per-day KPI rows of the landing (not written)."""
+    return kpis.daily_kpis(_prepared_reviews(spark, landing_dir))
 
 
 # Reading and cleaning --------------------------------------------------------
@@ -49,7 +54,7 @@ def daily_kpi_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def parse_review_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Review objects of the landed lines, with their page's app ID."""
-    return parsed_reviews(spark, landing_dir)
+    return _parsed_reviews(spark, landing_dir)
 
 
 def quarantine_bad_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -62,7 +67,7 @@ def quarantine_bad_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def parse_int_values(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Star score and thumbs-up count of each review as integers."""
-    return cleaning.parse_int_values(parsed_reviews(spark, landing_dir))
+    return cleaning.parse_int_values(_parsed_reviews(spark, landing_dir))
 
 
 def parse_float_values(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -72,7 +77,7 @@ def parse_float_values(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def normalize_timestamps(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each review's time as wall-clock text."""
-    return cleaning.normalize_timestamps(parsed_reviews(spark, landing_dir))
+    return cleaning.normalize_timestamps(_parsed_reviews(spark, landing_dir))
 
 
 def clean_apps(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -90,7 +95,7 @@ def latest_app_titles(spark: SparkSession, landing_dir: str) -> DataFrame:
 def clean_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every parsed review as a typed clean row, written and read back."""
     path = f"{work_dir(spark, 'clean_reviews')}/clean_reviews"
-    clean_review_rows(spark, landing_dir).write.mode("overwrite").parquet(path)
+    _clean_review_rows(spark, landing_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -116,7 +121,7 @@ def duplicate_app_records(spark: SparkSession, landing_dir: str) -> DataFrame:
 def latest_review_versions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The current version of each review, upserted into a keyed table."""
     table = f"{work_dir(spark, 'latest_review_versions')}/review_versions"
-    rows = clean_review_rows(spark, landing_dir, passthrough=("fetched_at",))
+    rows = _clean_review_rows(spark, landing_dir, passthrough=("fetched_at",))
     merged = versions.upsert_review_versions(spark, table, rows)
     return merged.select(*cleaning.CLEAN_REVIEW_COLUMNS)
 
@@ -126,117 +131,124 @@ def latest_review_versions(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def prepare_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The analysis table: tokens folded, types coerced, length and time."""
-    return prepared_reviews(spark, landing_dir)
+    return _prepared_reviews(spark, landing_dir)
 
 
 def low_rated_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Reviews of two stars or fewer."""
-    return prepare.low_rated_reviews(prepared_reviews(spark, landing_dir))
+    return prepare.low_rated_reviews(_prepared_reviews(spark, landing_dir))
 
 
 def empty_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Reviews without usable text, with the text as it came."""
-    return prepare.empty_reviews(clean_review_rows(spark, landing_dir))
+    return prepare.empty_reviews(_clean_review_rows(spark, landing_dir))
 
 
 def app_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per-app review KPIs."""
-    return app_kpi_rows(spark, landing_dir)
+    return _app_kpi_rows(spark, landing_dir)
 
 
 def daily_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per-day review count and mean rating."""
-    return daily_kpi_rows(spark, landing_dir)
+    return _daily_kpi_rows(spark, landing_dir)
 
 
 def median_thumbs_up(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Exact upper median of thumbs-up counts per app."""
-    return kpis.median_thumbs_up(prepared_reviews(spark, landing_dir))
+    return kpis.median_thumbs_up(_prepared_reviews(spark, landing_dir))
 
 
 def approx_median_thumbs_up(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Approximate median of thumbs-up counts per app."""
-    return kpis.approx_median_thumbs_up(prepared_reviews(spark, landing_dir))
+    return kpis.approx_median_thumbs_up(_prepared_reviews(spark, landing_dir))
 
 
 def review_velocity(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Reviews per day per app."""
-    return kpis.review_velocity(prepared_reviews(spark, landing_dir))
+    return kpis.review_velocity(_prepared_reviews(spark, landing_dir))
 
 
 def rating_std_dev(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Spread of star ratings per app."""
-    return kpis.rating_std_dev(prepared_reviews(spark, landing_dir))
+    return kpis.rating_std_dev(_prepared_reviews(spark, landing_dir))
 
 
 def first_app_name(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Display name of each reviewed app."""
-    return kpis.first_app_name(prepared_reviews(spark, landing_dir))
+    return kpis.first_app_name(_prepared_reviews(spark, landing_dir))
 
 
 def review_date_range(spark: SparkSession, landing_dir: str) -> DataFrame:
     """First and last review date of each app."""
-    return kpis.review_date_range(prepared_reviews(spark, landing_dir))
+    return kpis.review_date_range(_prepared_reviews(spark, landing_dir))
 
 
 def app_kpis_with_listing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """App KPIs beside each app's latest clean listing."""
     apps = cleaning.clean_apps(landing.app_listings(spark, landing_dir))
-    return enrich.app_kpis_with_listing(app_kpi_rows(spark, landing_dir), apps)
+    return enrich.app_kpis_with_listing(_app_kpi_rows(spark, landing_dir), apps)
 
 
 def serve_kpi_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The serve job: writes both KPI tables, returns the app table."""
-    return serve.serve_kpi_tables(prepared_reviews(spark, landing_dir), work_dir(spark, "serve_kpi_tables"))
+    return serve.serve_kpi_tables(_prepared_reviews(spark, landing_dir), work_dir(spark, "serve_kpi_tables"))
 
 
 def export_clean_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The clean reviews exported as CSV and read back as text."""
     path = f"{work_dir(spark, 'export_clean_csv')}/reviews_csv"
-    serve.export_reviews_csv(clean_review_rows(spark, landing_dir), path)
+    serve.export_reviews_csv(_clean_review_rows(spark, landing_dir), path)
     return serve.read_reviews_csv(spark, path)
 
 
 def serve_from_csv_export(spark: SparkSession, landing_dir: str) -> DataFrame:
     """App KPIs computed from the CSV hand-off of the clean reviews."""
-    return serve.serve_from_csv_export(clean_review_rows(spark, landing_dir), work_dir(spark, "serve_from_csv_export"))
+    return serve.serve_from_csv_export(_clean_review_rows(spark, landing_dir), work_dir(spark, "serve_from_csv_export"))
 
 
 # Boards and dashboard --------------------------------------------------------
 
 
 def top_by_volume(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return boards.top_by_volume(app_kpi_rows(spark, landing_dir))
+    """The ten apps with the most reviews, with their average rating."""
+    return boards.top_by_volume(_app_kpi_rows(spark, landing_dir))
 
 
 def top_by_engagement(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return boards.top_by_engagement(app_kpi_rows(spark, landing_dir))
+    """The ten apps with the most thumbs-up per review."""
+    return boards.top_by_engagement(_app_kpi_rows(spark, landing_dir))
 
 
 def top_by_review_length(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return boards.top_by_review_length(app_kpi_rows(spark, landing_dir))
+    """The ten apps with the longest reviews on average."""
+    return boards.top_by_review_length(_app_kpi_rows(spark, landing_dir))
 
 
 def top_by_polarization(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return boards.top_by_polarization(app_kpi_rows(spark, landing_dir))
+    """The ten apps whose star ratings are most spread out."""
+    return boards.top_by_polarization(_app_kpi_rows(spark, landing_dir))
 
 
 def top_by_velocity(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return boards.top_by_velocity(app_kpi_rows(spark, landing_dir))
+    """The ten apps that gather reviews fastest."""
+    return boards.top_by_velocity(_app_kpi_rows(spark, landing_dir))
 
 
 def best_worst_apps(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return boards.best_worst_apps(app_kpi_rows(spark, landing_dir))
+    """The ten best and ten worst apps by average rating."""
+    return boards.best_worst_apps(_app_kpi_rows(spark, landing_dir))
 
 
 def rating_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return boards.rating_trend(daily_kpi_rows(spark, landing_dir))
+    """The daily rating series in date order."""
+    return boards.rating_trend(_daily_kpi_rows(spark, landing_dir))
 
 
 def dashboard_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Serves the KPI tables, then reads them back into the panel rows."""
     out = work_dir(spark, "dashboard_tables")
-    serve.serve_kpi_tables(prepared_reviews(spark, landing_dir), out)
+    serve.serve_kpi_tables(_prepared_reviews(spark, landing_dir), out)
     return dashboard.dashboard_tables(spark, out)
 
 
@@ -244,10 +256,12 @@ def dashboard_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def top_search_hits(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The first hits of each logged search that carry an app ID."""
     return selection.top_search_hits(landing.search_hits(spark, landing_dir), HITS_PER_SEARCH)
 
 
 def distinct_app_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The searched app IDs once each, in first-seen order."""
     return selection.distinct_app_ids(top_search_hits(spark, landing_dir))
 
 
@@ -271,15 +285,18 @@ def most_reviewed_listed_app(spark: SparkSession, landing_dir: str) -> str:
 
 
 def reviews_of_landed_apps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Review lines of apps whose listing landed."""
     lines = landing.read_landed(spark, landing_dir, landing.REVIEW_LINES, ["src_seq", "appId", "line"])
     return selection.reviews_of_landed_apps(lines, landing.app_listings(spark, landing_dir))
 
 
 def cap_reviews_per_app(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The first review lines of each app, up to the cap."""
     return selection.cap_reviews_per_app(landing.review_lines(spark, landing_dir), REVIEWS_PER_APP_CAP)
 
 
 def page_progress(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Lines per fetched page and the running total per crawl."""
     return selection.page_progress(landing.review_lines(spark, landing_dir).select("crawl_id", "page", "appId"))
 
 

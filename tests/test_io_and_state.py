@@ -210,3 +210,12 @@ def test_kpis_do_not_depend_on_partitioning(spark, rows, parts):
     assert sum(r[2] for r in one) == len(rows)
     daily = as_rows(kpis.daily_kpis(prepare.prepare_reviews(df)))
     assert sum(r[1] for r in daily) == sum(1 for r in rows if r[3] and r[3] != "junk")
+
+
+def test_serve_writes_an_empty_daily_table_with_its_columns(spark, tmp_out):
+    rows = [(1, "a", "A", 5, "x", 0, "junk"), (2, "b", None, 4, "y", 1, None)]
+    prepared = prepare.prepare_reviews(spark.createDataFrame(rows, "src_seq long, app_id string, app_name string, score long, content string, thumbsUpCount long, at string"))
+    apps = serve.serve_kpi_tables(prepared, f"{tmp_out}/kpis")
+    assert [r["app_id"] for r in apps.collect()] == ["a", "b"]
+    daily = spark.read.parquet(f"{tmp_out}/kpis/daily_kpis")
+    assert daily.columns == ["date", "daily_reviews", "daily_avg_rating"] and daily.count() == 0
