@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from storepulse.constants import BOARD_SIZE
 from storepulse.functions.text import count_caption, display_label
 from storepulse.operators.kpis import APP_KPIS_CTE
-from storepulse.operators.ranking import number_rows
 
 # Panels in dashboard order, each with the KPI it ranks apps by.
 BOARD_MEASURES = [
@@ -109,12 +108,18 @@ def best_worst_apps(kpis: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
 
 
 def rating_trend(daily: DataFrame) -> DataFrame:
-    """The daily rating series in date order (null rating as 0)."""
+    """The daily rating series in date order (null rating as 0).
+
+    The daily table has one row per calendar day that has reviews, so its
+    size is bounded by the span of review dates (under 3,700 rows per decade
+    of history), not by the number of reviews; numbering it in one ordered
+    window is therefore safe at any review volume.
+    """
     dated = daily.where(F.col("date").isNotNull()).select(
         "date", F.coalesce(F.col("daily_avg_rating"), F.lit(0.0)).alias("rating")
     )
-    numbered = number_rows(dated, [F.col("date").asc()], name="position")
-    return numbered.select(F.col("position").cast("int").alias("position"), "date", "rating")
+    position = F.row_number().over(Window.orderBy("date")).cast("int")
+    return dated.select(position.alias("position"), "date", "rating")
 
 
 def dashboard_panels(kpis: DataFrame, daily: DataFrame, k: int = BOARD_SIZE) -> DataFrame:

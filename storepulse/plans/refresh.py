@@ -31,7 +31,7 @@ def full_refresh(
     raw_apps = spark.read.parquet(f"{base}/raw/{RAW_APPS}")
     raw_lines = spark.read.parquet(f"{base}/raw/{RAW_REVIEWS}")
     clean = transform_clean_tables(raw_apps, raw_lines, f"{base}/clean")
-    return serve_kpi_tables(prepare_reviews(clean), f"{base}/kpis")
+    return serve_kpi_tables(prepare_reviews(clean), f"{base}/kpis", stage=False)
 
 
 # DuckDB statement over the landed tables: the app KPIs of the raw layer that

@@ -11,18 +11,30 @@ from storepulse.sources.csv_export import read_csv_text, write_csv
 
 APP_KPIS = "app_kpis"
 DAILY_KPIS = "daily_kpis"
+PREPARED = "prepared_reviews"
 REVIEWS_CSV = "reviews_csv"
 
 
-def serve_kpi_tables(prepared: DataFrame, out_dir: str, csv_dir: str | None = None) -> DataFrame:
+def serve_kpi_tables(
+    prepared: DataFrame, out_dir: str, csv_dir: str | None = None, stage: bool = True
+) -> DataFrame:
     """Writes ``app_kpis`` (ordered by name, then ID, nulls last) and
     ``daily_kpis`` (ordered by date) as Parquet under ``out_dir``, replacing
     earlier versions, and returns the app table as written. With no dated
     review the daily table is written empty with its three columns. With
     ``csv_dir`` both tables are also exported there as headed CSV files in
-    the same order."""
+    the same order.
+
+    With ``stage`` the prepared reviews are first written once under
+    ``out_dir``, so that the two aggregations read that table instead of
+    each deriving it again from the raw lines; pass ``stage=False`` when
+    ``prepared`` already comes from a written table.
+    """
     spark = prepared.sparkSession
     base = out_dir.rstrip("/")
+    if stage:
+        prepared.write.mode("overwrite").parquet(f"{base}/{PREPARED}")
+        prepared = spark.read.parquet(f"{base}/{PREPARED}")
     sort_app_kpis(app_kpis(prepared)).write.mode("overwrite").parquet(f"{base}/{APP_KPIS}")
     daily_kpis(prepared).orderBy("date").write.mode("overwrite").parquet(f"{base}/{DAILY_KPIS}")
     if csv_dir:
