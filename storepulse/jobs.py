@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.constants import HITS_PER_SEARCH, REVIEWS_PER_APP_CAP
-from storepulse.operators import audit, boards, cleaning, enrich, kpis, prepare, selection, versions
+from storepulse.operators import audit, boards, cleaning, enrich, kpis, prepare, selection, trends, versions
 from storepulse.plans import dashboard, ingest, refresh, serve, transform
 from storepulse.session import work_dir
 from storepulse.sources import landing, review_lines
@@ -207,6 +207,17 @@ def serve_from_csv_export(spark: SparkSession, landing_dir: str) -> DataFrame:
     return serve.serve_from_csv_export(_clean_review_rows(spark, landing_dir), work_dir(spark, "serve_from_csv_export"))
 
 
+def monthly_app_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Review count, mean rating and low-rating share per app and month."""
+    return trends.monthly_app_kpis(_prepared_reviews(spark, landing_dir))
+
+
+def reply_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Share of reviews with a developer reply and the median reply delay."""
+    clean = _clean_review_rows(spark, landing_dir, passthrough=("replyContent", "repliedAt"))
+    return trends.reply_activity(trends.reply_rows(clean))
+
+
 # Boards and dashboard --------------------------------------------------------
 
 

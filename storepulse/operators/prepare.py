@@ -86,7 +86,8 @@ def empty_reviews(clean: DataFrame) -> DataFrame:
 
 
 # DuckDB statements over the landed tables, for checking the jobs above.
-def _sql_fold(col: str) -> str:
+def sql_fold(col: str) -> str:
+    """A column with null tokens folded to NULL."""
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
     return f'CASE WHEN "{col}" IN ({tokens}) THEN NULL ELSE "{col}" END'
 
@@ -95,16 +96,16 @@ PREPARED_REVIEWS_CTE = (
     CLEAN_REVIEWS_CTE
     + f""",
 prepared AS (
-    SELECT src_seq, {_sql_fold("app_id")} AS app_id, {_sql_fold("app_name")} AS app_name,
-           {_sql_fold("reviewId")} AS reviewId, {_sql_fold("userName")} AS userName,
+    SELECT src_seq, {sql_fold("app_id")} AS app_id, {sql_fold("app_name")} AS app_name,
+           {sql_fold("reviewId")} AS reviewId, {sql_fold("userName")} AS userName,
            CAST(score AS DOUBLE) AS score,
-           coalesce({_sql_fold("content")}, '') AS content,
+           coalesce({sql_fold("content")}, '') AS content,
            coalesce(thumbsUpCount, 0) AS thumbsUpCount,
-           {_sql_fold("at")} AS "at",
-           length(trim(coalesce({_sql_fold("content")}, ''), {SQL_WHITESPACE})) AS content_length,
-           CASE WHEN regexp_full_match({_sql_fold("at")}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-                THEN TRY_CAST({_sql_fold("at")} AS TIMESTAMP) END AS at_dt,
-           content AS raw_content
+           {sql_fold("at")} AS "at",
+           length(trim(coalesce({sql_fold("content")}, ''), {SQL_WHITESPACE})) AS content_length,
+           CASE WHEN regexp_full_match({sql_fold("at")}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                THEN TRY_CAST({sql_fold("at")} AS TIMESTAMP) END AS at_dt,
+           content AS raw_content, replyContent, repliedAt
     FROM clean_reviews
 )"""
 )

@@ -8,7 +8,7 @@ them in DuckDB and compares the results with the Spark jobs.
 
 from __future__ import annotations
 
-from storepulse.operators import audit, boards, cleaning, enrich, kpis, prepare, selection, versions
+from storepulse.operators import audit, boards, cleaning, enrich, kpis, prepare, selection, trends, versions
 from storepulse.plans import refresh, serve
 from storepulse.sources import review_lines
 from storepulse.streaming import landing
@@ -60,4 +60,6 @@ def reference_sql() -> dict[str, str]:
         "app_kpis_with_listing": enrich.APP_KPIS_WITH_LISTING_SQL,
         "export_clean_csv": serve.EXPORT_CLEAN_CSV_SQL,
         "land_reviews_incrementally": landing.LAND_REVIEWS_INCREMENTALLY_SQL,
+        "monthly_app_kpis": trends.MONTHLY_APP_KPIS_SQL,
+        "reply_activity": trends.REPLY_ACTIVITY_SQL,
     }

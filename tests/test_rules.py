@@ -13,7 +13,7 @@ from storepulse.functions.rounding import round_half_even
 from storepulse.functions.text import display_label, strip_ws
 from storepulse.functions.timestamps import normalize_timestamp_value, wall_clock_timestamp
 from storepulse.functions.values import float_from_json_text, int_from_json_text
-from storepulse.operators import cleaning, kpis, prepare
+from storepulse.operators import cleaning, kpis, prepare, trends
 from storepulse.sources import review_lines
 
 # JSON text of a value -> (integer rule, float rule).
@@ -242,3 +242,22 @@ def test_prepare_folds_tokens_and_conforms_columns(spark):
     assert p["app_id"] is None and p["app_name"] is None and p["reviewId"] is None
     assert p["content"] == " N/A" and p["content_length"] == 3 and p["userName"] == "-"
     assert p["score"] is None and p["thumbsUpCount"] == 0 and p["at_dt"] is not None
+
+
+def test_reply_activity_edges(spark):
+    # Made-up reviews and developer replies.
+    rows = [
+        (1, "a", "A", 5, "x", 0, "2026-01-01 10:00:00", "Thanks!", "2026-01-03 09:00:00"),
+        (2, "a", "A", 4, "x", 0, "2026-01-01 10:00:00", "   ", "2026-01-02 10:00:00"),
+        (3, "a", "A", 3, "x", 0, "2026-01-05 10:00:00", "Sorry", "2026-01-05 09:00:00"),
+        (4, "a", "A", 2, "x", 0, "2026-01-01 10:00:00", "N/A", None),
+        (5, "a", "A", 1, "x", 0, "2026-01-01 10:00:00", "Fixed", "2026-01-11T10:00:00Z"),
+        (6, "b", "B", 1, "x", 0, None, "Hi", "2026-01-01 10:00:00"),
+    ]
+    clean = spark.createDataFrame(
+        rows,
+        "src_seq long, app_id string, app_name string, score long, content string, thumbsUpCount long, at string, replyContent string, repliedAt string",
+    )
+    got = {r["app_id"]: tuple(r) for r in trends.reply_activity(trends.reply_rows(clean)).collect()}
+    assert got["a"] == ("a", 5, 3, 60.0, 10)
+    assert got["b"] == ("b", 1, 1, 100.0, None)
