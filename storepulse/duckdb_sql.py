@@ -14,7 +14,7 @@ from storepulse.sources import review_lines
 from storepulse.streaming import landing
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """Job name -> DuckDB SQL text."""
     return {
         "quarantine_bad_lines": review_lines.QUARANTINE_BAD_LINES_SQL,

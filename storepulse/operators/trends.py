@@ -28,7 +28,7 @@ def monthly_app_kpis(prepared: DataFrame, low_max: int = LOW_RATING_MAX) -> Data
     score = F.col("score")
     monthly = (
         prepared.where(F.col("at_dt").isNotNull())
-        .groupBy("app_id", F.date_format(F.col("at_dt"), "yyyy-MM").alias("month"))
+        .groupBy("app_id", F.substring(F.col("at_dt").cast("date").cast("string"), 1, 7).alias("month"))
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(score).alias("score_sum"),

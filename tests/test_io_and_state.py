@@ -219,3 +219,19 @@ def test_serve_writes_an_empty_daily_table_with_its_columns(spark, tmp_out):
     assert [r["app_id"] for r in apps.collect()] == ["a", "b"]
     daily = spark.read.parquet(f"{tmp_out}/kpis/daily_kpis")
     assert daily.columns == ["date", "daily_reviews", "daily_avg_rating"] and daily.count() == 0
+
+
+def test_hot_app_is_combined_map_side(spark):
+    # One app holds 95% of the rows, spread over many partitions.
+    rows = [(i, "hot" if i % 20 else f"cold{i % 7}", None, 1 + i % 5, "x" * (i % 9), i % 13, f"2026-01-{1 + i % 28:02d} 10:00:00") for i in range(4000)]
+    df = spark.createDataFrame(rows, "src_seq long, app_id string, app_name string, score long, content string, thumbsUpCount long, at string").repartition(16)
+    table = kpis.app_kpis(prepare.prepare_reviews(df))
+    got = {r["app_id"]: r for r in table.collect()}
+    hot = [r for r in rows if r[1] == "hot"]
+    thumbs = sorted(r[5] for r in hot)
+    assert got["hot"]["reviews_count"] == len(hot)
+    assert got["hot"]["median_thumbs_up"] == thumbs[len(thumbs) // 2]
+    assert got["hot"]["total_thumbs_up"] == sum(thumbs)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    first_exchange = plan.rfind("Exchange hashpartitioning(app_id")
+    assert "partial_count(1)" in plan[first_exchange:]

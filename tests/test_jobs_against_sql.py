@@ -11,11 +11,11 @@ import pytest
 from conftest import landing
 
 from storepulse import jobs
-from storepulse.reference_sql import reference_sql
+from storepulse.duckdb_sql import duckdb_statements
 
 duckdb = pytest.importorskip("duckdb")
 
-STATEMENTS = reference_sql()
+STATEMENTS = duckdb_statements()
 
 
 def _norm(v):
