@@ -62,4 +62,5 @@ def duckdb_statements() -> dict[str, str]:
         "land_reviews_incrementally": landing.LAND_REVIEWS_INCREMENTALLY_SQL,
         "monthly_app_kpis": trends.MONTHLY_APP_KPIS_SQL,
         "reply_activity": trends.REPLY_ACTIVITY_SQL,
+        "version_ratings": trends.VERSION_RATINGS_SQL,
     }

@@ -212,6 +212,12 @@ def monthly_app_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
     return trends.monthly_app_kpis(_prepared_reviews(spark, landing_dir))
 
 
+def version_ratings(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Review count, mean rating and low-rating share per app and release."""
+    clean = _clean_review_rows(spark, landing_dir, passthrough=("appVersion",))
+    return trends.version_ratings(trends.with_app_version(clean))
+
+
 def reply_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Share of reviews with a developer reply and the median reply delay."""
     clean = _clean_review_rows(spark, landing_dir, passthrough=("replyContent", "repliedAt"))
@@ -347,7 +353,12 @@ def full_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
 def land_reviews_incrementally(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Streams the landed review lines into a raw log and returns the log."""
     out = work_dir(spark, "land_reviews_incrementally")
-    source = landing.table_path(landing_dir, landing.REVIEW_LINES)
-    schema = spark.read.parquet(source).schema
-    stream_landing.land_available(spark, source + "*", f"{out}/raw_log", f"{out}/checkpoint", schema)
+    table = landing.table_path(landing_dir, landing.REVIEW_LINES)
+    batch = spark.read.parquet(table)
+    files = batch.inputFiles()
+    # A table stored as one file is streamed through a glob on its name; a
+    # table folder is streamed as a folder.
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(table.rstrip("/").split("/")[-1])
+    source = table + "*" if single_file else table
+    stream_landing.land_available(spark, source, f"{out}/raw_log", f"{out}/checkpoint", batch.schema)
     return stream_landing.read_raw_log(spark, f"{out}/raw_log")

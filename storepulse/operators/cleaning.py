@@ -176,6 +176,7 @@ clean_reviews AS (
            {_sql_int("o.j -> 'thumbsUpCount'")} AS thumbsUpCount,
            {_sql_time("o.j -> 'at'")} AS "at",
            o.j ->> 'replyContent' AS replyContent, o.j ->> 'repliedAt' AS repliedAt,
+           o.j ->> 'appVersion' AS appVersion,
            o.fetched_at
     FROM review_objects o LEFT JOIN latest_app_titles n ON o.appId = n.appId
 )"""

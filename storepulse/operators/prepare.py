@@ -105,7 +105,7 @@ prepared AS (
            length(trim(coalesce({sql_fold("content")}, ''), {SQL_WHITESPACE})) AS content_length,
            CASE WHEN regexp_full_match({sql_fold("at")}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
                 THEN TRY_CAST({sql_fold("at")} AS TIMESTAMP) END AS at_dt,
-           content AS raw_content, replyContent, repliedAt
+           content AS raw_content, replyContent, repliedAt, appVersion
     FROM clean_reviews
 )"""
 )

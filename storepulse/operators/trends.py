@@ -2,7 +2,8 @@
 
 ``monthly_app_kpis`` is the per-app form of the daily trend: review count,
 mean stars (null stars count as 0, as in the app table) and low-rating share
-per app and calendar month of the review time. ``reply_activity`` measures how
+per app and calendar month of the review time. ``version_ratings`` gives the
+same measures per app release. ``reply_activity`` measures how
 developers answer: the share of reviews with a reply and the exact upper
 median of the whole days from review to reply. Both group with hash
 aggregation and map-side partial results, so a hot app is not a hot task.
@@ -45,6 +46,38 @@ def monthly_app_kpis(prepared: DataFrame, low_max: int = LOW_RATING_MAX) -> Data
     )
 
 
+def version_ratings(prepared: DataFrame, low_max: int = LOW_RATING_MAX) -> DataFrame:
+    """One row per (app_id, app_version), a null version being one group:
+    review count, mean rating (null stars as 0), low-rating share and the
+    first and last review date, to compare ratings across releases.
+    ``prepared`` carries ``app_version`` with null tokens folded."""
+    score = F.col("score")
+    per_version = prepared.groupBy("app_id", "app_version").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(score).alias("score_sum"),
+        F.count_if(score <= low_max).alias("low_n"),
+        F.min("at_dt").alias("first_at"),
+        F.max("at_dt").alias("last_at"),
+    )
+    n = F.col("n").cast("double")
+    return per_version.select(
+        "app_id",
+        "app_version",
+        F.col("n").alias("reviews_count"),
+        round_half_even(F.coalesce(F.col("score_sum"), F.lit(0.0)) / n, RATING_DIGITS).alias("avg_rating"),
+        round_half_even(F.col("low_n") / n * F.lit(100.0), DEFAULT_DIGITS).alias("low_rating_pct"),
+        F.col("first_at").cast("date").cast("string").alias("first_review_date"),
+        F.col("last_at").cast("date").cast("string").alias("last_review_date"),
+    )
+
+
+def with_app_version(clean: DataFrame) -> DataFrame:
+    """Prepared clean reviews (which also carry ``appVersion``) with the
+    version as ``app_version``, null tokens folded."""
+    versioned = clean.withColumn("app_version", fold_null_token(F.col("appVersion")))
+    return prepare_reviews(versioned, passthrough=("app_version",))
+
+
 def reply_rows(clean: DataFrame) -> DataFrame:
     """Prepared clean reviews (which also carry ``replyContent`` and
     ``repliedAt``) with ``replied`` (the reply text is present and not blank
@@ -121,3 +154,14 @@ SELECT app_id, count(*)::BIGINT AS reviews_count, count(*) FILTER (WHERE replied
            AS median_reply_days
 FROM replies GROUP BY app_id"""
 )
+
+VERSION_RATINGS_SQL = (
+    "WITH "
+    + PREPARED_REVIEWS_CTE
+    + f"""
+SELECT app_id, {sql_fold('appVersion')} AS app_version, count(*)::BIGINT AS reviews_count,
+       round_even(coalesce(sum(score), 0) / count(*) * 10000, 0) / 10000 AS avg_rating,
+       round_even(count(*) FILTER (WHERE score <= 2) / count(*) * 100 * 100, 0) / 100 AS low_rating_pct,
+       strftime(min(at_dt), '%Y-%m-%d') AS first_review_date, strftime(max(at_dt), '%Y-%m-%d') AS last_review_date
+FROM prepared GROUP BY 1, 2"""
+)
