@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storepulse.llm import fingerprints as prints
 from storepulse.llm import quality
 from storepulse.llm.mixing import mix
+from storepulse.llm.near_duplicates import near_duplicates
 from storepulse.llm.urls import filter_urls
 from storepulse.session import checkpoint_root
 
@@ -72,3 +73,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", _held_out(4, 2).alias("held_out"), F.col("quality").alias("score"),
         (F.col("quality") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return near_duplicates(_documents(spark, folder), width=3, percent=85)
