@@ -94,7 +94,7 @@ def plausible(pairs: DataFrame, nodes: DataFrame, likeness: float, miss: float)
                 left, at = left[equal[left] >= least], n
             yield pa.RecordBatch.from_arrays([c.take(pa.array(left)) for c in batch.columns[:2]], ["a", "b"])
 
-    side = lambda name: nodes.select(
+    side = lambda name: nodes.select(
         F.col("node").alias(name), F.col("signature").alias(f"signature_{name}"), F.col("n_shingles").alias(f"n_{name}")
     )
     met = pairs.join(side("a"), "a").join(side("b"), "b")
@@ -119,7 +119,7 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
                     keep.append(100 * both >= percent * (len(x) + len(y) - both))
                 yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
-    side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
+    side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
     met = pairs.join(side("a"), "a").join(side("b"), "b")
     return met.select("a", "b", "text_a", "text_b").mapInArrow(apply, "a binary, b binary")
 

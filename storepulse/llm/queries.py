@@ -10,7 +10,9 @@ from storepulse.llm import fingerprints as prints
 from storepulse.llm import quality
 from storepulse.llm.mixing import mix
 from storepulse.llm.near_duplicates import near_duplicates
+from storepulse.llm.packing import default_tokenizer, packed, tokenized
 from storepulse.llm.urls import filter_urls
+from storepulse.llm.vector_duplicates import near_duplicate_vectors
 from storepulse.session import checkpoint_root
 
 
@@ -78,3 +80,14 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicates(_documents(spark, folder), width=3, percent=85)
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens stand in sequences of at most 2048."""
+    pieces = tokenized(_documents(spark, folder), default_tokenizer())
+    return packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors that a cosine of 0.9 or more links."""
+    return near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
