@@ -11,6 +11,7 @@ from storepulse.llm import quality
 from storepulse.llm.mixing import mix
 from storepulse.llm.near_duplicates import near_duplicates
 from storepulse.llm.packing import default_tokenizer, packed, tokenized
+from storepulse.llm.repeated_passages import without_repeats
 from storepulse.llm.urls import filter_urls
 from storepulse.llm.vector_duplicates import near_duplicate_vectors
 from storepulse.session import checkpoint_root
@@ -91,3 +92,9 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors that a cosine of 0.9 or more links."""
     return near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of earlier ones."""
+    found = without_repeats(_documents(spark, folder).select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
