@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import fingerprints as prints
-from storepulse.llm import quality
+from storepulse.llm import language_model, quality
 from storepulse.llm.mixing import mix
 from storepulse.llm.near_duplicates import near_duplicates
 from storepulse.llm.packing import default_tokenizer, packed, tokenized
@@ -98,3 +98,11 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of earlier ones."""
     found = without_repeats(_documents(spark, folder).select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a context tree and by word counts;
+    a seventh of the documents is not learned from."""
+    docs = _documents(spark, folder)
+    found = language_model.score(docs, docs.where(~_held_out(7, 2)))
+    return found.select("doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
