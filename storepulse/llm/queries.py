@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import fingerprints as prints
-from storepulse.llm import language_model, quality
+from storepulse.llm import language_model, quality, toxicity
 from storepulse.llm.mixing import mix
 from storepulse.llm.near_duplicates import near_duplicates
 from storepulse.llm.packing import default_tokenizer, packed, tokenized
@@ -106,3 +106,13 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     found = language_model.score(docs, docs.where(~_held_out(7, 2)))
     return found.select("doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; labels of the held-out fifth are not used."""
+    docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    found = toxicity.score(docs.select("doc_id", "text"), toxicity.fit(docs, labels.where(~_held_out(5, 0))))
+    return found.select(
+        "doc_id", _held_out(5, 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "evidence",
+    )
