@@ -50,21 +50,22 @@ def _signature(values: np.ndarray) -> np.ndarray:
 
 
 def signed(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, ``n_shingles``, ``node`` (a key of the shingle set; null if empty)
+    """doc_id, ``version`` (a hash of the text), ``n_shingles``, ``node`` (a key of the shingle set; null if empty)
     and ``signature`` (32 bits of each minimum)."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sets in shingle_sets(batches, width):
             yield pa.RecordBatch.from_arrays(
                 [
-                    rows.column(0),
+                    *rows.columns[:2],
                     pa.array([len(x) for x in sets], pa.int64()),
                     pa.array([_set_key(x) if len(x) else None for x in sets], pa.binary()),
                     pa.array([(_signature(x) >> np.uint64(32)).astype("<u4").tobytes() if len(x) else None for x in sets], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "node", "signature"],
+                ["doc_id", "version", "n_shingles", "node", "signature"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(apply, "doc_id long, n_shingles long, node binary, signature binary")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    return rows.mapInArrow(apply, "doc_id long, version long, n_shingles long, node binary, signature binary")
 
 
 def least_matches(likeness: float, miss: float, batch: int = 16) -> dict[int, int]:
@@ -126,8 +127,9 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: float = 1e-6) -> DataFrame:
     """Per row of ``docs``: doc_id, ``n_shingles``, ``component_id`` (the least doc_id
-    among all documents that links lead to) and ``kept`` (true for one document of each
-    component).
+    among all documents that links lead to), ``kept`` (true for one doc_id of each
+    component), ``version`` (a hash of the text) and ``component`` (a key of the component, null
+    for texts without words).
 
     Documents link if their sets of ``width``-word shingles overlap by ``percent`` of
     their union. Texts without words link with nothing. Null doc_ids are left out of
@@ -171,9 +173,26 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
 
     named = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
     ids = named.groupBy("root").agg(F.min("doc_id").alias("component_id")).checkpoint()
-    named = named.join(ids, "root").select("node", "component_id")
+    named = named.join(ids, "root").select("node", "component_id", F.col("root").alias("component"))
     out = rows.drop("signature").join(named, "node", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return out.select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "version", "component"
+    )
+
+
+def one_of_each(docs: DataFrame, **settings) -> DataFrame:
+    """One row of ``docs`` for each component of :func:`near_duplicates`, the one with the least doc_id
+    (null ids last), and one for each doc_id whose text has no words."""
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "version").alias("_least")
+    found = near_duplicates(docs, **settings).select("component", order)
+    alone = found.where("component is null").select("_least")
+    least = found.where("component is not null").groupBy("component").agg(F.min("_least").alias("_least")).select("_least").union(alone)
+    kept = least.select(F.col("_least.doc_id").alias("_id"), F.col("_least.version").alias("_version"))
+    rows = docs.withColumn("_version", F.xxhash64("text")).join(
+        kept.withColumn("_id", F.coalesce("_id", F.lit(-1))).distinct().withColumnRenamed("_version", "_kept"),
+        (F.coalesce("doc_id", F.lit(-1)) == F.col("_id")) & (F.col("_version") == F.col("_kept")),
+    )
+    return rows.dropDuplicates(["_id", "_kept"]).select(docs.columns)
 
 
 def _node_texts(docs: DataFrame, nodes: DataFrame, width: int):

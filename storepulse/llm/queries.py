@@ -80,7 +80,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
-    return near_duplicates(_documents(spark, folder), width=3, percent=85)
+    found = near_duplicates(_documents(spark, folder), width=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
