@@ -7,8 +7,9 @@ the two are alike enough falls below a chosen one. What is left is verified on
 full shingle sets.
 
 Pairs are never listed within a band: each node is first compared with the least
-node of its bands, which joins up a group of copies however large. Only bands
-whose nodes then still lie in several components are compared across these.
+node of its bands, which joins up a group of copies however large. In bands whose
+nodes then still lie in several components, only these are compared with one another,
+and no longer once a link joins them.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from storepulse.session import checkpoint_root
 
 # 16 bands of 4: a pair at 0.85 shares no band in 1 of 100,000 cases, one at 0.8 in 1 of 5,000.
 BANDS, ROWS = 16, 4
+# Nodes of one band that a task compares with one another.
+TOGETHER = 4096
 _KEYS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -68,12 +71,12 @@ def signed(docs: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(apply, "doc_id long, version long, n_shingles long, node binary, signature binary")
 
 
-def least_matches(likeness: float, miss: float, batch: int = 16) -> dict[int, int]:
+def least_matches(likeness: float, miss: float, batch: int = 16, most: int = BANDS * ROWS) -> dict[int, int]:
     """For each number of compared hashes: the fewest equal ones at which the
     likeness, uniform beforehand, still reaches ``likeness`` with probability
     ``miss`` or more."""
     out = {}
-    for n in range(batch, BANDS * ROWS + 1, batch):
+    for n in range(batch, most + 1, batch):
         tail = np.cumsum([math.comb(n + 1, i) * likeness**i * (1 - likeness) ** (n + 1 - i) for i in range(n + 1)])
         out[n] = int(np.argmax(tail >= miss))
     return out
@@ -125,7 +128,60 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return met.select("a", "b", "text_a", "text_b").mapInArrow(apply, "a binary, b binary")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: float = 1e-6) -> DataFrame:
+def _linked(sets: list[np.ndarray], group: np.ndarray, percent: int, needed: np.ndarray) -> list[tuple[int, int]]:
+    """Verified links that join the groups of the given sets as far as there are
+    any. ``needed``: the fewest equal hashes by the number compared. Pairs within a group, as it has grown so far, aren't looked at."""
+    bins = np.arange(257, dtype=np.float64) * 2.0**56
+    sketch = np.zeros((len(sets), 256), np.uint32)
+    for row, values in zip(sketch, sets, strict=True):
+        first = np.searchsorted(values, bins[:-1].astype(np.uint64))
+        some = np.flatnonzero(np.diff(np.append(first, len(values))))
+        # The least hash of each range of hashes; sets are sorted.
+        row[some] = (values[first[some]] >> np.uint64(20)).astype(np.uint32) | np.uint32(1)
+    sizes, group, out = np.array([len(x) for x in sets]), group.copy(), []
+    for i in range(len(sets)):
+        other = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
+        other = other[100 * np.minimum(sizes[other], sizes[i]) >= percent * np.maximum(sizes[other], sizes[i])]
+        if not len(other):
+            continue
+        filled = ((sketch[other] | sketch[i]) > 0).sum(1)
+        equal = ((sketch[other] == sketch[i]) & (sketch[i] > 0)).sum(1)
+        likely = equal >= needed[filled]
+        for j in other[likely][np.argsort(-(equal / filled)[likely], kind="stable")].tolist():
+            if group[j] != group[i]:
+                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+                    out.append((i, j))
+                    group[group == group[j]] = group[i]
+    return out
+
+
+def across(members: DataFrame, texts: DataFrame, width: int, percent: int, miss: float) -> DataFrame:
+    """Links between nodes of one band (``band``, ``key``) that lie in several components
+    (``root``). Bands of more than ``TOGETHER`` nodes are cut into parts, and each pair of parts
+    goes to a task of its own."""
+    needed = np.array([0, *least_matches(percent / 100, miss, 1, 256).values()])
+
+    def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, sets in shingle_sets(batches, width):
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([x.tobytes() for x in sets], pa.binary())], ["node", "shingles"])
+
+    def link(rows: pa.Table) -> pa.Table:
+        nodes, roots = rows.column("node").to_pylist(), rows.column("root").to_pylist()
+        number = {x: i for i, x in enumerate(dict.fromkeys(roots))}
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("shingles")]
+        found = _linked(sets, np.array([number[x] for x in roots]), percent, needed)
+        return pa.table([pa.array([nodes[x[i]] for x in found], pa.binary()) for i in (0, 1)], ["a", "b"])
+
+    parts = F.ceil(F.col("n") / TOGETHER).cast("int")
+    own = F.pmod(F.xxhash64("node"), parts).cast("int")
+    pair = F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.struct(F.least(i, own).alias("low"), F.greatest(i, own).alias("high")))
+    dealt = members.select("band", "key", "node", "root", F.explode(pair).alias("parts"))
+    sets = texts.select("node", "text").mapInArrow(as_sets, "node binary, shingles binary")
+    return dealt.join(sets, "node").groupBy("band", "key", "parts").applyInArrow(link, "a binary, b binary").distinct()
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: float = 1e-5) -> DataFrame:
     """Per row of ``docs``: doc_id, ``n_shingles``, ``component_id`` (the least doc_id
     among all documents that links lead to), ``kept`` (true for one doc_id of each
     component), ``version`` (a hash of the text) and ``component`` (a key of the component, null
@@ -147,8 +203,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     def band(i: int) -> Column:
         return F.struct(F.lit(i).alias("band"), F.xxhash64(F.substring("signature", 4 * ROWS * i + 1, 4 * ROWS), F.lit(i)).alias("key"))
 
-    banded = nodes.select("node", "n_shingles", F.explode(F.array(*[band(i) for i in range(BANDS)])).alias("_band"))
-    banded = banded.select("node", "n_shingles", "_band.*")
+    banded = nodes.select("node", F.explode(F.array(*[band(i) for i in range(BANDS)])).alias("_band")).select("node", "_band.*")
     shared = banded.groupBy("band", "key").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
     members = banded.join(shared, ["band", "key"]).checkpoint()
 
@@ -161,14 +216,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     # Bands of two were compared whole; so were those that ended up in one component.
     open_ = members.where("n > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = open_.groupBy("band", "key").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low <> _high")
-    open_ = open_.join(several.select("band", "key").checkpoint(), ["band", "key"]).where("node <> least").select(
-        "band", "key", "node", "root", "n_shingles"
-    ).checkpoint()
-    other = open_.select("band", "key", *[F.col(x).alias(f"{x}_b") for x in ("node", "root", "n_shingles")])
-    across = open_.join(other, ["band", "key"]).where("root < root_b").where(
-        F.least("n_shingles", "n_shingles_b") * 100 >= percent * F.greatest("n_shingles", "n_shingles_b")
-    )
-    second = links(across.select(F.col("node").alias("a"), F.col("node_b").alias("b")))
+    open_ = open_.join(several.select("band", "key").checkpoint(), ["band", "key"]).select("band", "key", "n", "node", "root").checkpoint()
+    second = across(open_, texts(open_.select(F.col("node").alias("a"), F.col("node").alias("b"))), width, percent, miss).checkpoint()
     roots = components(first.union(second)) if not second.isEmpty() else roots
 
     named = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
