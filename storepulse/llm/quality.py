@@ -20,7 +20,7 @@ from storepulse.llm.text_arrays import SPACE, hashed_words, prefix_hashes, span_
 # Most rows of each kind that the classifier is fitted on.
 SAMPLE = 20_000
 
-_NOT_NEWLINE = np.arange(256) == 0x0A
+_NEWLINE = np.arange(256) == 0x0A
 _CLASSES = [
     [*range(ord("A"), ord("Z") + 1)],
     [*range(ord("0"), ord("9") + 1)],
@@ -47,7 +47,7 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     letters = np.concatenate([[0], np.cumsum(~SPACE[data])])
     count = np.diff(first)
     columns.append(np.log1p(np.diff(letters[offsets]) / np.maximum(count, 1)))
-    starts, ends = word_spans(data, offsets, _NOT_NEWLINE)
+    starts, ends = word_spans(data, offsets, _NEWLINE)
     lines, first_line = span_hashes(prefix_hashes(data), starts, ends), np.searchsorted(starts, offsets)
     for values, at in ((words, first), (lines, first_line)):
         new = np.array([len(np.unique(values[a:b])) for a, b in zip(at[:-1], at[1:], strict=True)], float)
@@ -76,7 +76,7 @@ def positive_share(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     cuts = np.quantile(positive, np.linspace(0, 0.9, 91))
     kept = (len(positive) - np.searchsorted(np.sort(positive), cuts)) / len(positive)
     free = (len(unlabelled) - np.searchsorted(np.sort(unlabelled), cuts)) / len(unlabelled)
-    slack = np.sqrt(1 / len(positive)) + np.sqrt(1 / len(unlabelled))
+    slack = 0.3 * (np.sqrt(1 / len(positive)) + np.sqrt(1 / len(unlabelled)))
     return float(np.clip(np.min((free + slack) / np.maximum(kept, 1e-9)), 0.05, 0.99))
 
 
