@@ -59,3 +59,6 @@ TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Relative rank error targeted by the approximate median.
 APPROX_MEDIAN_RELATIVE_ERROR = 0.001
+
+# The app that every ingest run covers, found by the searches or not.
+PINNED_APP = "com.aisense.otter"

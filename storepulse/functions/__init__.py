@@ -1,43 +1 @@
 """Column expressions shared by the jobs, built from Spark's own functions."""
-
-from storepulse.functions.rounding import round_half_even
-from storepulse.functions.text import (
-    count_caption,
-    display_label,
-    fold_null_token,
-    is_blank,
-    strip_ws,
-)
-from storepulse.functions.timestamps import (
-    normalize_time_text,
-    normalize_timestamp_value,
-    wall_clock_timestamp,
-    whole_days_between,
-)
-from storepulse.functions.values import (
-    float_from_json_text,
-    float_from_variant,
-    int_from_json_text,
-    int_from_variant,
-    nan_to_null,
-    number_from_text,
-)
-
-__all__ = [
-    "count_caption",
-    "display_label",
-    "float_from_json_text",
-    "float_from_variant",
-    "fold_null_token",
-    "int_from_json_text",
-    "int_from_variant",
-    "is_blank",
-    "nan_to_null",
-    "normalize_time_text",
-    "normalize_timestamp_value",
-    "number_from_text",
-    "round_half_even",
-    "strip_ws",
-    "wall_clock_timestamp",
-    "whole_days_between",
-]

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from storepulse.functions.text import strip_ws
 
 # Text accepted by the integer rule: an optional minus and ASCII digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # Text accepted by the float rule: plain decimal or exponent form.
-DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE]-?[0-9]+)?$"
+DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]+)?|\.[0-9]+)(e-?[0-9]+)?\z"
 # Text a CSV reader takes as a number (signs, padding and dots allowed).
 NUMERIC_TEXT = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
@@ -74,14 +74,20 @@ def float_from_variant(v: Column) -> Column:
     )
 
 
+def _json_value(text: Column) -> Column:
+    """The one value that JSON text holds; null if more text follows it."""
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(whole, "$[1]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "variant"))
+
+
 def int_from_json_text(text: Column) -> Column:
     """The integer rule applied to a column holding JSON text."""
-    return int_from_variant(F.try_parse_json(text))
+    return int_from_variant(_json_value(text))
 
 
 def float_from_json_text(text: Column) -> Column:
     """The float rule applied to a column holding JSON text."""
-    return float_from_variant(F.try_parse_json(text))
+    return float_from_variant(_json_value(text))
 
 
 def number_from_text(text: Column) -> Column:
@@ -90,6 +96,13 @@ def number_from_text(text: Column) -> Column:
     return F.when(text.rlike(NUMERIC_TEXT), _finite(F.trim(text).try_cast("double")))
 
 
+def count_from_text(text: Column) -> Column:
+    """A long from numeric text: integers keep every digit, other numbers are cut
+    toward zero."""
+    whole = F.when(text.rlike(r"^\s*[-+]?[0-9]+\s*\z"), F.trim(text).try_cast("long"))
+    return F.coalesce(whole, number_from_text(text).try_cast("long"))
+
+
 def nan_to_null(v: Column) -> Column:
     """A variant holding a floating NaN becomes a JSON null; others pass."""
     is_nan = (variant_kind(v) == "DOUBLE") & F.isnan(F.try_variant_get(v, "$", "double"))

@@ -10,9 +10,8 @@ what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from storepulse.constants import HITS_PER_SEARCH, REVIEWS_PER_APP_CAP
+from storepulse.constants import HITS_PER_SEARCH, PINNED_APP, REVIEWS_PER_APP_CAP
 from storepulse.operators import audit, boards, cleaning, enrich, kpis, prepare, selection, trends, versions
 from storepulse.plans import dashboard, ingest, refresh, serve, transform
 from storepulse.session import work_dir
@@ -282,23 +281,9 @@ def distinct_app_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
     return selection.distinct_app_ids(top_search_hits(spark, landing_dir))
 
 
-def pin_app_ids(spark: SparkSession, landing_dir: str, pinned: str | None = None) -> DataFrame:
-    """The ID list with a required app pinned; by default the pinned app is
-    the listed app with the most review lines, so the run's focus app is
-    always included."""
-    ids = distinct_app_ids(spark, landing_dir)
-    if pinned is None:
-        pinned = most_reviewed_listed_app(spark, landing_dir)
-    return selection.pin_app_ids(ids, pinned)
-
-
-def most_reviewed_listed_app(spark: SparkSession, landing_dir: str) -> str:
-    """The listed app ID with the most landed review lines (ties by ID)."""
-    listed = selection.reviews_of_landed_apps(
-        landing.review_lines(spark, landing_dir).select("appId"), landing.app_listings(spark, landing_dir)
-    )
-    top = listed.groupBy("appId").count().orderBy(F.desc("count"), F.asc("appId")).first()
-    return top["appId"] if top else ""
+def pin_app_ids(spark: SparkSession, landing_dir: str, pinned: str = PINNED_APP) -> DataFrame:
+    """The ID list with a required app in it, put first if no search found it."""
+    return selection.pin_app_ids(distinct_app_ids(spark, landing_dir), pinned)
 
 
 def reviews_of_landed_apps(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -354,11 +339,10 @@ def land_reviews_incrementally(spark: SparkSession, landing_dir: str) -> DataFra
     """Streams the landed review lines into a raw log and returns the log."""
     out = work_dir(spark, "land_reviews_incrementally")
     table = landing.table_path(landing_dir, landing.REVIEW_LINES)
-    batch = spark.read.parquet(table)
-    files = batch.inputFiles()
-    # A table stored as one file is streamed through a glob on its name; a
-    # table folder is streamed as a folder.
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(table.rstrip("/").split("/")[-1])
-    source = table + "*" if single_file else table
-    stream_landing.land_available(spark, source, f"{out}/raw_log", f"{out}/checkpoint", batch.schema)
+    # A pattern that only this name matches: streams take a table that is one
+    # file by pattern only, and a table folder in the same way.
+    source = f"{table[:-1]}[{table[-1]}]"
+    stream_landing.land_available(
+        spark, source, f"{out}/raw_log", f"{out}/checkpoint", spark.read.parquet(table).schema, max_files_per_trigger=1000
+    )
     return stream_landing.read_raw_log(spark, f"{out}/raw_log")

@@ -129,7 +129,7 @@ def _sql_float(value: str) -> str:
         WHEN 'BOOLEAN' THEN CASE WHEN ({value} ->> '$') = 'true' THEN 1.0 ELSE 0.0 END
         WHEN 'UBIGINT' THEN {number} WHEN 'BIGINT' THEN {number}
         WHEN 'DOUBLE' THEN CASE WHEN isfinite({number}) THEN {number} END
-        WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match({text}, '-?([0-9]+([.][0-9]+)?|[.][0-9]+)([eE]-?[0-9]+)?')
+        WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match({text}, '-?([0-9]+([.][0-9]+)?|[.][0-9]+)(e-?[0-9]+)?')
             AND isfinite({parsed}) THEN {parsed} END
     END"""
 

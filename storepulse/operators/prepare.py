@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from storepulse.constants import LOW_RATING_MAX, NULL_TOKENS
 from storepulse.functions.text import fold_null_token, strip_ws
 from storepulse.functions.timestamps import wall_clock_timestamp
-from storepulse.functions.values import number_from_text
+from storepulse.functions.values import count_from_text, number_from_text
 from storepulse.operators.cleaning import CLEAN_REVIEWS_CTE
 from storepulse.sources.review_lines import SQL_WHITESPACE
 
@@ -53,6 +53,7 @@ def prepare_reviews(
             return number_from_text(folded(name))
         return F.col(name).cast("double")
 
+    thumbs = count_from_text(folded("thumbsUpCount")) if types["thumbsUpCount"] == "string" else F.col("thumbsUpCount").try_cast("long")
     content = F.coalesce(folded("content"), F.lit(""))
     at = folded("at").cast("string")
     return df.select(
@@ -63,7 +64,7 @@ def prepare_reviews(
         folded("userName").cast("string").alias("userName"),
         numeric("score").alias("score"),
         content.alias("content"),
-        F.coalesce(numeric("thumbsUpCount").try_cast("long"), F.lit(0).cast("long")).alias("thumbsUpCount"),
+        F.coalesce(thumbs, F.lit(0).cast("long")).alias("thumbsUpCount"),
         at.alias("at"),
         F.length(strip_ws(content)).alias("content_length"),
         wall_clock_timestamp(at).alias("at_dt"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.constants import HITS_PER_SEARCH, REVIEWS_PER_APP_CAP
+from storepulse.constants import HITS_PER_SEARCH, PINNED_APP, REVIEWS_PER_APP_CAP
 from storepulse.operators.ranking import number_by_sequence, number_rows
 
 DEFAULT_GROUP_LIMIT_THRESHOLD = 1000
@@ -156,11 +156,7 @@ PIN_APP_IDS_SQL = (
     "WITH "
     + TOP_SEARCH_HITS_CTE
     + """,
-pinned AS (
-    SELECT appId FROM review_lines
-    WHERE appId IN (SELECT appId FROM app_listings WHERE appId IS NOT NULL)
-    GROUP BY appId ORDER BY count(*) DESC, appId LIMIT 1
-),
+pinned AS (SELECT '""" + PINNED_APP + """' AS appId),
 candidates AS (
     SELECT appId, seen_order AS o FROM distinct_app_ids
     UNION ALL

@@ -21,51 +21,33 @@ from storepulse.functions.text import strip_ws
 from storepulse.functions.values import nan_to_null
 from storepulse.sources.landing import spread
 
-CORRUPT_FIELD = "_corrupt_line"
+# Marks the end of a line where it is read as the first element of an array.
+END_MARK = "_end_of_line"
 
 # Keys read from each review object; all other keys are dropped.
 REVIEW_OBJECT_SCHEMA = (
-    "reviewId STRING, userName STRING, content STRING, score VARIANT, "
-    "thumbsUpCount VARIANT, at VARIANT, replyContent STRING, repliedAt STRING, "
-    f"appVersion STRING, {CORRUPT_FIELD} STRING"
+    "ARRAY<STRUCT<reviewId: STRING, userName: STRING, content: STRING, score: VARIANT, "
+    "thumbsUpCount: VARIANT, at: VARIANT, replyContent: STRING, repliedAt: STRING, "
+    f"appVersion: STRING, {END_MARK}: STRING>>"
 )
 
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "true",
-}
-
-# A bare NaN or Infinity outside a word, replaced by 0 before the check that
-# the line holds one value only (that check's parser rejects them).
-_NON_NUMERIC_NUMBER = r"(?<![\w.+-])(NaN|-?Infinity)(?!\w)"
-
-
-def _single_value(text: Column) -> Column:
-    """True when ``text`` is one JSON value with nothing after it."""
-    neutral = F.when(
-        text.contains("NaN") | text.contains("Infinity"),
-        F.regexp_replace(text, _NON_NUMERIC_NUMBER, "0"),
-    ).otherwise(text)
-    return F.json_array_length(F.concat(F.lit("["), neutral, F.lit("]"))) == 1
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``_blank``, ``_is_object`` and the parsed ``_doc`` struct."""
-    text = strip_ws(F.coalesce(F.col("line"), F.lit("")))
-    checked = spread(lines).withColumn("_text", text).withColumn(
-        "_doc", F.from_json(F.col("_text"), REVIEW_OBJECT_SCHEMA, JSON_OPTIONS)
-    )
-    t = F.col("_text")
-    is_object = (
-        (t != "")
-        & t.startswith("{")
-        & t.endswith("}")
-        & F.col(f"_doc.{CORRUPT_FIELD}").isNull()
-        & F.coalesce(_single_value(t), F.lit(False))
+    """Adds ``_blank``, ``_is_object`` and the parsed ``_doc`` struct.
+
+    A line is parsed once, as an array of itself and an end mark: only one
+    whole object gives two elements with the mark as the second.
+    """
+    checked = lines.withColumn("_text", strip_ws(F.coalesce(F.col("line"), F.lit(""))))
+    marked = F.concat(F.lit("["), F.col("_text"), F.lit(f',{{"{END_MARK}":"1"}}]'))
+    checked = checked.withColumn("_parsed", F.from_json(marked, REVIEW_OBJECT_SCHEMA, JSON_OPTIONS))
+    t, parsed = F.col("_text"), F.col("_parsed")
+    is_object = t.startswith("{") & t.endswith("}") & (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[END_MARK] == "1")
+    return checked.withColumns(
+        {"_doc": F.get(parsed, F.lit(0)), "_blank": t == "", "_is_object": F.coalesce(is_object, F.lit(False))}
     )
-    return checked.withColumn("_blank", t == "").withColumn("_is_object", is_object)
 
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:
@@ -94,7 +76,7 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
         doc["appVersion"].alias("appVersion"),
     )
     zero_or_one = F.filter(F.array(review), lambda _: F.col("_is_object"))
-    return classify_lines(lines).select(
+    return classify_lines(spread(lines)).select(
         "src_seq", "crawl_id", "page", "fetched_at", "appId", F.inline(zero_or_one)
     )
 
@@ -103,7 +85,7 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not one JSON object: truncated text, bare
     scalars, arrays, or an object followed by more text."""
     return (
-        classify_lines(lines)
+        classify_lines(spread(lines))
         .where(~F.col("_blank") & ~F.col("_is_object"))
         .select("src_seq", "crawl_id", "appId", "page", "line")
     )

@@ -6,7 +6,7 @@ from __future__ import annotations
 import json
 
 import pytest
-from conftest import as_rows
+from conftest import as_rows, landing
 from pyspark.sql import functions as F
 
 from storepulse.functions.rounding import round_half_even
@@ -261,3 +261,36 @@ def test_reply_activity_edges(spark):
     got = {r["app_id"]: tuple(r) for r in trends.reply_activity(trends.reply_rows(clean)).collect()}
     assert got["a"] == ("a", 5, 3, 60.0, 10)
     assert got["b"] == ("b", 1, 1, 100.0, None)
+
+
+def test_lines_and_values_with_trailing_parts(spark):
+    """Made-up lines and values that are right but for what follows them."""
+    from storepulse.functions.timestamps import normalize_time_text, wall_clock_timestamp
+    from storepulse.functions.values import count_from_text, float_from_json_text
+    from storepulse.sources.review_lines import parse_review_lines, quarantine_bad_lines
+
+    texts = ['{"score":1}', '{"score":1}],[{"score":2}', '{"score":1} {}', '{"score":NaN}', '{"score":1', "[1]", "7", "", '{"score":1},']
+    schema = "src_seq long, crawl_id long, appId string, page int, fetched_at timestamp, line string"
+    lines = spark.createDataFrame([(i, 1, "a", 1, None, x) for i, x in enumerate(texts)], schema)
+    assert sorted(r.src_seq for r in parse_review_lines(lines).collect()) == [0, 3]
+    assert sorted(r.src_seq for r in quarantine_bad_lines(lines).collect()) == [1, 2, 4, 5, 6, 8]
+
+    values = spark.createDataFrame([("2026-01-01 10:00:00\n", "4.7 junk", "9007199254740993", '"1E3"')], "at string, listed string, thumbs string, score string")
+    row = values.select(
+        normalize_time_text(F.col("at")).alias("at"), wall_clock_timestamp(F.col("at")).alias("clock"),
+        float_from_json_text(F.col("listed")).alias("listed"), count_from_text(F.col("thumbs")).alias("thumbs"), float_from_json_text(F.col("score")).alias("score"),
+    ).first()
+    assert tuple(row) == (None, None, None, 9007199254740993, None)
+
+
+def test_streams_only_the_named_table(spark, tmp_path):
+    """A file whose name goes on after the table's is not landed."""
+    import shutil
+
+    from storepulse import jobs
+
+    source = f"{landing('sf0.001')}/review_lines.parquet"
+    for name in ("review_lines.parquet", "review_lines.parquet.old"):
+        shutil.copy(source, tmp_path / name)
+    expected = spark.read.parquet(source).where("trim(line) <> ''").count()
+    assert jobs.land_reviews_incrementally(spark, str(tmp_path)).count() == expected
