@@ -181,11 +181,11 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     texts = totals.get(2, (0, 0))[0]
     tokens, distinct = totals.get(0, (0, 0))[0] + texts, totals.get(0, (0, 0))[1] + (texts > 0)
     coded = totals.get(1, (0, 0))[0]
-    kept = decisions(found.where("kind = 1")).where(F.col("n0") + F.col("n1") >= SHARE * coded).toPandas()
-    tree = ContextTree(*[kept[x].to_numpy(np.int64) for x in ("node", "n0", "n1")])
+    kept = decisions(found.where("kind = 1")).where(F.col("n0") + F.col("n1") >= SHARE * coded).toArrow()
+    tree = ContextTree(*[kept.column(x).to_numpy() for x in ("node", "n0", "n1")])
     words = found.where("kind = 0")
-    often = words.where(F.col("n") >= SHARE * tokens).select("value", "n").toPandas().sort_values("value")
-    known, gain = often["value"].to_numpy(np.int64), np.log10(often["n"].to_numpy(float) + 1)
+    often = words.where(F.col("n") >= SHARE * tokens).select("value", "n").toArrow().sort_by("value")
+    known, gain = often.column("value").to_numpy(), np.log10(often.column("n").to_numpy() + 1.0)
     unseen, end = -math.log10(tokens + distinct + 1), math.log10(texts + 1)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -139,11 +139,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> Examples | None:
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sizes = {x.toxic: x["count"] for x in labels.groupBy("toxic").count().collect()}
     picked = [labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES) for y in (0, 1)]
-    found = _terms(docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")).toPandas()
-    toxic = found["toxic"].to_numpy() == 1
+    found = _terms(docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")).toArrow()
+    toxic = found.column("toxic").to_numpy() == 1
     if not toxic.any() or toxic.all():
         return None
-    terms = [np.asarray(x, np.int64) for x in found["words"]]
+    terms, often = ([x.values.to_numpy() for x in found.column(name)] for name in ("words", "counts"))
     words = _telling(terms, toxic)
     if not len(words):
         return None
@@ -157,11 +157,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> Examples | None:
     held = docs.select("text").mapInArrow(holding, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).orderBy("place").collect()
     held = np.array([x.n for x in held], float)
     rows = np.zeros((len(terms), len(words)), np.int64)
-    for row, own, n in zip(rows, terms, found["counts"], strict=True):
+    for row, own, n in zip(rows, terms, often, strict=True):
         at = np.minimum(np.searchsorted(words, own), len(words) - 1)
-        row[at[words[at] == own]] = np.asarray(n)[words[at] == own]
+        row[at[words[at] == own]] = n[words[at] == own]
     idf = np.log((held[-1] + 1) / (held[:-1] + 1)) + 1e-3
-    return Examples(words, idf, rows, found["doc_id"].to_numpy(), toxic, sizes[1] / (sizes[0] + sizes[1]))
+    return Examples(words, idf, rows, found.column("doc_id").to_numpy(), toxic, sizes[1] / (sizes[0] + sizes[1]))
 
 
 def score(docs: DataFrame, examples: Examples | None) -> DataFrame:
