@@ -33,7 +33,12 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="storepulse", description="Run a storepulse job over a landing folder.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("landing", nargs="?", help="folder with search_hits, app_listings and review_lines")
-    parser.add_argument("--out", help="write the result as Parquet here (replacing it)")
+    parser.add_argument("--out", help="write the result as Parquet here, a new folder")
+    parser.add_argument("--tables", dest="out_dir", help="lasting folder of the tables that the job writes")
+    parser.add_argument("--hits", dest="k", type=int, help="ingest: hits taken of each search")
+    parser.add_argument("--cap", type=int, help="ingest: reviews landed per app")
+    parser.add_argument("--pinned", help="app ID that is always covered")
+    parser.add_argument("--single", action="store_true", default=None, help="ingest: cover the pinned app alone")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: the session's")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -44,12 +49,18 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names() or not args.landing:
         parser.error("give a job from --list and a landing folder")
 
+    job = getattr(jobs, args.job)
+    names = ("out_dir", "k", "cap", "pinned", "single")
+    given = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+
     from storepulse.session import build_session
 
     spark = build_session(app_name=f"storepulse-{args.job}", master=args.master)
-    result = getattr(jobs, args.job)(spark, args.landing)
+    result = job(spark, args.landing, **given)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

@@ -2,20 +2,27 @@
 
 ``landing_dir`` holds the landed ``search_hits``, ``app_listings`` and
 ``review_lines`` tables. Each function runs its job over the whole landing
-and returns the job's result as a DataFrame; jobs that write tables write
-them into a fresh folder under the session's checkpoint folder and return
-what they wrote.
+and returns the job's result as a DataFrame.
+
+Jobs that write tables take ``out_dir``, the lasting folder of their output:
+each call adds a run there (see :mod:`storepulse.sources.runs`), an upsert merges
+with the last one, and a stream goes on where it stopped. Without it they write
+into a fresh folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.constants import HITS_PER_SEARCH, PINNED_APP, REVIEWS_PER_APP_CAP
 from storepulse.operators import audit, boards, cleaning, enrich, kpis, prepare, selection, trends, versions
 from storepulse.plans import dashboard, ingest, refresh, serve, transform
 from storepulse.session import work_dir
 from storepulse.sources import landing, review_lines
+from storepulse.sources.runs import new_run
 from storepulse.streaming import landing as stream_landing
 
 
@@ -29,8 +36,7 @@ def _parsed_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def _clean_review_rows(spark: SparkSession, landing_dir: str, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Clean review rows of the landing (not written)."""
-    titles = cleaning.latest_app_titles(landing.app_listings(spark, landing_dir))
-    return cleaning.clean_reviews(_parsed_reviews(spark, landing_dir), titles, passthrough)
+    return cleaning.clean_reviews(_parsed_reviews(spark, landing_dir), _titles(spark, landing_dir), passthrough)
 
 
 def _prepared_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -38,14 +44,30 @@ def _prepared_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
     return prepare.prepare_reviews(_clean_review_rows(spark, landing_dir))
 
 
+def _unnamed_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The prepared rows without app names, for measures that need none, or only
+    beside their small result; ``listing_id`` is the app ID as landed."""
+    typed = cleaning.typed_reviews(_parsed_reviews(spark, landing_dir)).withColumn("listing_id", F.col("app_id"))
+    return prepare.prepare_reviews(typed, passthrough=("listing_id",))
+
+
+def _titles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return cleaning.latest_app_titles(landing.app_listings(spark, landing_dir))
+
+
 def _app_kpi_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per-app KPI rows of the landing (not written)."""
-    return kpis.app_kpis(_prepared_reviews(spark, landing_dir))
+    return kpis.app_kpis(_unnamed_reviews(spark, landing_dir), titles=_titles(spark, landing_dir))
 
 
 def _daily_kpi_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per-day KPI rows of the landing (not written)."""
-    return kpis.daily_kpis(_prepared_reviews(spark, landing_dir))
+    return kpis.daily_kpis(_unnamed_reviews(spark, landing_dir))
+
+
+def _run(spark: SparkSession, job: str, out_dir: str | None) -> AbstractContextManager[str]:
+    """The folder for one run of a job that writes."""
+    return new_run(spark, out_dir or work_dir(spark, job))
 
 
 # Reading and cleaning --------------------------------------------------------
@@ -56,12 +78,12 @@ def parse_review_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _parsed_reviews(spark, landing_dir)
 
 
-def quarantine_bad_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Non-blank landed lines that are not one JSON object, written to the
     quarantine table and returned from it."""
-    path = f"{work_dir(spark, 'quarantine_bad_lines')}/quarantined_lines"
-    review_lines.quarantine_bad_lines(landing.review_lines(spark, landing_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    with _run(spark, "quarantine_bad_lines", out_dir) as out:
+        review_lines.quarantine_bad_lines(landing.review_lines(spark, landing_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def parse_int_values(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -79,11 +101,11 @@ def normalize_timestamps(spark: SparkSession, landing_dir: str) -> DataFrame:
     return cleaning.normalize_timestamps(_parsed_reviews(spark, landing_dir))
 
 
-def clean_apps(spark: SparkSession, landing_dir: str) -> DataFrame:
+def clean_apps(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every listing record as a typed clean row, written and read back."""
-    path = f"{work_dir(spark, 'clean_apps')}/clean_apps"
-    cleaning.clean_apps(landing.app_listings(spark, landing_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    with _run(spark, "clean_apps", out_dir) as out:
+        cleaning.clean_apps(landing.app_listings(spark, landing_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def latest_app_titles(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -91,20 +113,18 @@ def latest_app_titles(spark: SparkSession, landing_dir: str) -> DataFrame:
     return cleaning.latest_app_titles(landing.app_listings(spark, landing_dir))
 
 
-def clean_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
+def clean_reviews(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every parsed review as a typed clean row, written and read back."""
-    path = f"{work_dir(spark, 'clean_reviews')}/clean_reviews"
-    _clean_review_rows(spark, landing_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    with _run(spark, "clean_reviews", out_dir) as out:
+        _clean_review_rows(spark, landing_dir).write.parquet(out)
+    return spark.read.parquet(out)
 
 
-def transform_clean_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
+def transform_clean_tables(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """The transform job over the whole landing; returns the clean reviews."""
-    return transform.transform_clean_tables(
-        landing.app_listings(spark, landing_dir),
-        landing.review_lines(spark, landing_dir),
-        work_dir(spark, "transform_clean_tables"),
-    )
+    listings, lines = landing.app_listings(spark, landing_dir), landing.review_lines(spark, landing_dir)
+    with _run(spark, "transform_clean_tables", out_dir) as out:
+        return transform.transform_clean_tables(listings, lines, out)
 
 
 def orphan_review_apps(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -117,9 +137,9 @@ def duplicate_app_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     return audit.duplicate_app_records(landing.app_listings(spark, landing_dir))
 
 
-def latest_review_versions(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The current version of each review, upserted into a keyed table."""
-    table = f"{work_dir(spark, 'latest_review_versions')}/review_versions"
+def latest_review_versions(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current version of each review, upserted into the keyed table at ``out_dir``."""
+    table = out_dir or work_dir(spark, "latest_review_versions")
     rows = _clean_review_rows(spark, landing_dir, passthrough=("fetched_at",))
     merged = versions.upsert_review_versions(spark, table, rows)
     return merged.select(*cleaning.CLEAN_REVIEW_COLUMNS)
@@ -135,12 +155,12 @@ def prepare_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def low_rated_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Reviews of two stars or fewer."""
-    return prepare.low_rated_reviews(_prepared_reviews(spark, landing_dir))
+    return prepare.low_rated_reviews(_unnamed_reviews(spark, landing_dir))
 
 
 def empty_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Reviews without usable text, with the text as it came."""
-    return prepare.empty_reviews(_clean_review_rows(spark, landing_dir))
+    return prepare.empty_reviews(cleaning.typed_reviews(_parsed_reviews(spark, landing_dir)))
 
 
 def app_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -155,32 +175,32 @@ def daily_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def median_thumbs_up(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Exact upper median of thumbs-up counts per app."""
-    return kpis.median_thumbs_up(_prepared_reviews(spark, landing_dir))
+    return kpis.median_thumbs_up(_unnamed_reviews(spark, landing_dir))
 
 
 def approx_median_thumbs_up(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Approximate median of thumbs-up counts per app."""
-    return kpis.approx_median_thumbs_up(_prepared_reviews(spark, landing_dir))
+    return kpis.approx_median_thumbs_up(_unnamed_reviews(spark, landing_dir))
 
 
 def review_velocity(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Reviews per day per app."""
-    return kpis.review_velocity(_prepared_reviews(spark, landing_dir))
+    return kpis.review_velocity(_unnamed_reviews(spark, landing_dir))
 
 
 def rating_std_dev(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Spread of star ratings per app."""
-    return kpis.rating_std_dev(_prepared_reviews(spark, landing_dir))
+    return kpis.rating_std_dev(_unnamed_reviews(spark, landing_dir))
 
 
 def first_app_name(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Display name of each reviewed app."""
-    return kpis.first_app_name(_prepared_reviews(spark, landing_dir))
+    return kpis.first_app_name(_unnamed_reviews(spark, landing_dir), _titles(spark, landing_dir))
 
 
 def review_date_range(spark: SparkSession, landing_dir: str) -> DataFrame:
     """First and last review date of each app."""
-    return kpis.review_date_range(_prepared_reviews(spark, landing_dir))
+    return kpis.review_date_range(_unnamed_reviews(spark, landing_dir))
 
 
 def app_kpis_with_listing(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -189,26 +209,28 @@ def app_kpis_with_listing(spark: SparkSession, landing_dir: str) -> DataFrame:
     return enrich.app_kpis_with_listing(_app_kpi_rows(spark, landing_dir), apps)
 
 
-def serve_kpi_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
+def serve_kpi_tables(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """The serve job: writes both KPI tables, returns the app table."""
-    return serve.serve_kpi_tables(_prepared_reviews(spark, landing_dir), work_dir(spark, "serve_kpi_tables"))
+    with _run(spark, "serve_kpi_tables", out_dir) as out:
+        return serve.serve_kpi_tables(_unnamed_reviews(spark, landing_dir), out, titles=_titles(spark, landing_dir))
 
 
-def export_clean_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
+def export_clean_csv(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """The clean reviews exported as CSV and read back as text."""
-    path = f"{work_dir(spark, 'export_clean_csv')}/reviews_csv"
-    serve.export_reviews_csv(_clean_review_rows(spark, landing_dir), path)
-    return serve.read_reviews_csv(spark, path)
+    with _run(spark, "export_clean_csv", out_dir) as out:
+        serve.export_reviews_csv(_clean_review_rows(spark, landing_dir), f"{out}/{serve.REVIEWS_CSV}")
+    return serve.read_reviews_csv(spark, f"{out}/{serve.REVIEWS_CSV}")
 
 
-def serve_from_csv_export(spark: SparkSession, landing_dir: str) -> DataFrame:
+def serve_from_csv_export(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """App KPIs computed from the CSV hand-off of the clean reviews."""
-    return serve.serve_from_csv_export(_clean_review_rows(spark, landing_dir), work_dir(spark, "serve_from_csv_export"))
+    with _run(spark, "serve_from_csv_export", out_dir) as out:
+        return serve.serve_from_csv_export(_clean_review_rows(spark, landing_dir), out)
 
 
 def monthly_app_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Review count, mean rating and low-rating share per app and month."""
-    return trends.monthly_app_kpis(_prepared_reviews(spark, landing_dir))
+    return trends.monthly_app_kpis(_unnamed_reviews(spark, landing_dir))
 
 
 def version_ratings(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -261,10 +283,10 @@ def rating_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
     return boards.rating_trend(_daily_kpi_rows(spark, landing_dir))
 
 
-def dashboard_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dashboard_tables(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serves the KPI tables, then reads them back into the panel rows."""
-    out = work_dir(spark, "dashboard_tables")
-    serve.serve_kpi_tables(_prepared_reviews(spark, landing_dir), out)
+    with _run(spark, "dashboard_tables", out_dir) as out:
+        serve.serve_kpi_tables(_unnamed_reviews(spark, landing_dir), out, titles=_titles(spark, landing_dir))
     return dashboard.dashboard_tables(spark, out)
 
 
@@ -302,42 +324,62 @@ def page_progress(spark: SparkSession, landing_dir: str) -> DataFrame:
     return selection.page_progress(landing.review_lines(spark, landing_dir).select("crawl_id", "page", "appId"))
 
 
-def _ingest(spark: SparkSession, landing_dir: str, job: str) -> tuple[DataFrame, str]:
-    out = work_dir(spark, job)
-    raw = ingest.ingest_raw_layer(
-        landing.search_hits(spark, landing_dir),
-        landing.app_listings(spark, landing_dir),
-        landing.review_lines(spark, landing_dir),
-        out,
-    )
-    return raw, out
-
-
-def ingest_raw_layer(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The ingest job with its defaults; returns the raw reviews landed."""
-    raw, _ = _ingest(spark, landing_dir, "ingest_raw_layer")
+def _landed(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    tables = landing.search_hits, landing.app_listings, landing.review_lines
+    return tuple(table(spark, landing_dir) for table in tables)
+
+
+def ingest_raw_layer(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str | None = None,
+    k: int = HITS_PER_SEARCH,
+    cap: int | None = REVIEWS_PER_APP_CAP,
+    pinned: str | None = None,
+    single: bool = False,
+) -> DataFrame:
+    """The ingest job; returns the raw reviews landed. It covers the apps among
+    the first ``k`` hits of each search and ``pinned``, or with ``single`` only
+    ``pinned``, with up to ``cap`` reviews each."""
+    with _run(spark, "ingest_raw_layer", out_dir) as out:
+        raw = ingest.ingest_raw_layer(*_landed(spark, landing_dir), out, k, cap, pinned, single)
     return raw.select("src_seq", "appId", "line")
 
 
-def ingest_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Listing records and review lines per app landed by the ingest job."""
-    _, out = _ingest(spark, landing_dir, "ingest_counts")
+def ingest_counts(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str | None = None,
+    k: int = HITS_PER_SEARCH,
+    cap: int | None = REVIEWS_PER_APP_CAP,
+    pinned: str | None = None,
+    single: bool = False,
+) -> DataFrame:
+    """Listing records and review lines per app landed by the ingest job, whose
+    settings it takes."""
+    with _run(spark, "ingest_counts", out_dir) as out:
+        ingest.ingest_raw_layer(*_landed(spark, landing_dir), out, k, cap, pinned, single)
     return spark.read.parquet(f"{out}/{ingest.INGEST_COUNTS}")
 
 
-def full_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Ingest, transform and serve in one run; returns the app KPIs."""
-    return refresh.full_refresh(
-        landing.search_hits(spark, landing_dir),
-        landing.app_listings(spark, landing_dir),
-        landing.review_lines(spark, landing_dir),
-        work_dir(spark, "full_refresh"),
-    )
+def full_refresh(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str | None = None,
+    k: int = HITS_PER_SEARCH,
+    cap: int | None = REVIEWS_PER_APP_CAP,
+    pinned: str | None = None,
+    single: bool = False,
+) -> DataFrame:
+    """Ingest, transform and serve in one run; returns the app KPIs. Takes the
+    settings of the ingest job."""
+    with _run(spark, "full_refresh", out_dir) as out:
+        return refresh.full_refresh(*_landed(spark, landing_dir), out, k, cap, pinned, single)
 
 
-def land_reviews_incrementally(spark: SparkSession, landing_dir: str) -> DataFrame:
+def land_reviews_incrementally(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams the landed review lines into a raw log and returns the log."""
-    out = work_dir(spark, "land_reviews_incrementally")
+    out = out_dir or work_dir(spark, "land_reviews_incrementally")
     table = landing.table_path(landing_dir, landing.REVIEW_LINES)
     # A pattern that only this name matches: streams take a table that is one
     # file by pattern only, and a table folder in the same way.

@@ -115,9 +115,7 @@ def rating_trend(daily: DataFrame) -> DataFrame:
     of history), not by the number of reviews; numbering it in one ordered
     window is therefore safe at any review volume.
     """
-    dated = daily.where(F.col("date").isNotNull()).select(
-        "date", F.coalesce(F.col("daily_avg_rating"), F.lit(0.0)).alias("rating")
-    )
+    dated = daily.select("date", F.coalesce(F.col("daily_avg_rating"), F.lit(0.0)).alias("rating"))
     position = F.row_number().over(Window.orderBy("date")).cast("int")
     return dated.select(position.alias("position"), "date", "rating")
 
@@ -140,7 +138,7 @@ def dashboard_panels(kpis: DataFrame, daily: DataFrame, k: int = BOARD_SIZE) ->
                 caption.cast("string").alias("caption"),
             )
         )
-    trend = rating_trend(daily).select(
+    trend = rating_trend(daily.where("date is not null")).select(
         F.lit("trend").alias("panel"),
         F.col("position").alias("rank"),
         F.lit(None).cast("string").alias("app_id"),

@@ -89,10 +89,10 @@ def attach_app_name(reviews: DataFrame, titles: DataFrame) -> DataFrame:
     return reviews.join(names, reviews["app_id"] == names["_name_app_id"], "left").drop("_name_app_id")
 
 
-def clean_reviews(parsed_reviews: DataFrame, titles: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
-    """Every parsed review as a typed clean row with its app's name;
-    columns named in ``passthrough`` are carried along unchanged."""
-    typed = parsed_reviews.select(
+def typed_reviews(parsed_reviews: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
+    """Every parsed review as a typed row, without its app's name; columns
+    named in ``passthrough`` are carried along unchanged."""
+    return parsed_reviews.select(
         "src_seq",
         F.col("appId").alias("app_id"),
         "reviewId",
@@ -103,7 +103,12 @@ def clean_reviews(parsed_reviews: DataFrame, titles: DataFrame, passthrough: tup
         normalize_timestamp_value(F.col("at")).alias("at"),
         *passthrough,
     )
-    return attach_app_name(typed, titles).select(*CLEAN_REVIEW_COLUMNS, *passthrough)
+
+
+def clean_reviews(parsed_reviews: DataFrame, titles: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
+    """Every parsed review as a typed clean row with its app's name;
+    columns named in ``passthrough`` are carried along unchanged."""
+    return attach_app_name(typed_reviews(parsed_reviews, passthrough), titles).select(*CLEAN_REVIEW_COLUMNS, *passthrough)
 
 
 # DuckDB statements over the landed tables, for checking the jobs above.

@@ -28,6 +28,7 @@ from storepulse.constants import (
     STD_DEV_DIGITS,
 )
 from storepulse.functions.rounding import round_half_even
+from storepulse.functions.text import fold_null_token
 from storepulse.functions.timestamps import whole_days_between
 from storepulse.operators.prepare import PREPARED_REVIEWS_CTE
 
@@ -47,6 +48,8 @@ APP_KPI_COLUMNS = [
     "rating_std_dev",
     "review_velocity",
 ]
+# What the KPIs read of each review, if the table has it.
+MEASURE_COLUMNS = ["src_seq", "app_id", "listing_id", "app_name", "score", "thumbsUpCount", "content_length", "at_dt"]
 DAILY_KPI_COLUMNS = ["date", "daily_reviews", "daily_avg_rating"]
 
 
@@ -62,13 +65,12 @@ def _date_text(ts: Column) -> Column:
     return ts.cast("date").cast("string")
 
 
-def population_std_dev(count: Column, total: Column, squares: Column) -> Column:
-    """Population standard deviation from the count, sum and sum of squares
-    of the non-null values; 0 with fewer than two values. The numerator
-    ``n * sum(x^2) - sum(x)^2`` is exact for integer stars."""
-    n = count.cast("double")
-    variance = (n * squares - total * total) / (n * n)
-    return F.when(count < 2, F.lit(0.0)).otherwise(F.sqrt(F.greatest(variance, F.lit(0.0))))
+def _spread_about_mean() -> Column:
+    """Sum of squared distances from the app's mean score over partial rows, each
+    of which has the variance about its own mean. Unlike a sum of squares this
+    keeps its precision when scores are large."""
+    own_mean = F.try_divide("_score_sum", "_score_n")
+    return F.sum(F.col("_score_n") * (F.col("_score_var") + F.pow(own_mean - F.col("_mean"), F.lit(2.0))))
 
 
 def velocity(n: Column, days: Column) -> Column:
@@ -81,16 +83,20 @@ def velocity(n: Column, days: Column) -> Column:
     )
 
 
-def _value_counts(prepared: DataFrame, value: str, extra: list[Column] | None = None) -> DataFrame:
-    """Rows per (app_id, app_name, value), plus any extra partial aggregates.
+def _partial_rows(prepared: DataFrame, titles: DataFrame | None, values: list[str], measures: list[Column]) -> DataFrame:
+    """Measures per (app_id, app_name, values), with the arrival of the first row.
 
-    The name is part of the key, with the arrival of its first row as a
-    long, so that every aggregation buffer is fixed-width and Spark can
-    hash-aggregate the reviews instead of sorting them.
+    The name is part of the key, so that every aggregation buffer is
+    fixed-width and Spark can hash-aggregate the reviews instead of sorting
+    them. With ``titles`` the key is the ID as landed (``listing_id``), and
+    names are joined to the few partial rows instead of to the reviews.
     """
-    return prepared.groupBy("app_id", "app_name", value).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("src_seq").alias("_name_seq"), *(extra or [])
-    )
+    named_by = "app_name" if titles is None else "listing_id"
+    partial = prepared.groupBy("app_id", named_by, *values).agg(F.min("src_seq").alias("_name_seq"), *measures)
+    if titles is None:
+        return partial
+    names = titles.select(F.col("appId").alias("listing_id"), fold_null_token(F.col("title")).alias("app_name"))
+    return partial.join(names, "listing_id", "left")
 
 
 def _with_running_counts(counts: DataFrame, value: str) -> DataFrame:
@@ -99,7 +105,13 @@ def _with_running_counts(counts: DataFrame, value: str) -> DataFrame:
     ordered = Window.partitionBy("app_id").orderBy(value)
     running = F.sum("_n").over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum("_n").over(ordered.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return counts.withColumn("_running", running).withColumn("_total", total)
+    return counts.withColumns({"_running": running, "_total": total})
+
+
+def _with_mean_score(partial: DataFrame) -> DataFrame:
+    """Each app's mean score beside its partial rows."""
+    app = Window.partitionBy("app_id")
+    return partial.withColumn("_mean", F.try_divide(F.sum("_score_sum").over(app), F.sum("_score_n").over(app)))
 
 
 def _upper_median(value: str) -> Column:
@@ -113,19 +125,24 @@ def _first_name() -> Column:
     return F.min(named)["app_name"]
 
 
-def app_kpis(prepared: DataFrame, low_max: int = LOW_RATING_MAX) -> DataFrame:
+def app_kpis(prepared: DataFrame, low_max: int = LOW_RATING_MAX, titles: DataFrame | None = None) -> DataFrame:
     """One row per app_id with the fourteen KPI columns, rounded half to
     even: 4 digits for the rating, 3 for its deviation, 1 for length and 2
-    for the others."""
+    for the others. A thumbs-up total beyond a long is null.
+
+    Names are those of the reviews, or with ``titles`` (``appId``, ``title``)
+    those found there for each review's ``listing_id``."""
     score = F.col("score")
     length = F.col("content_length")
-    partial = _value_counts(
+    partial = _partial_rows(
         prepared,
-        "thumbsUpCount",
+        titles,
+        ["thumbsUpCount"],
         [
+            F.count(F.lit(1)).alias("_n"),
             F.sum(score).alias("_score_sum"),
             F.count(score).alias("_score_n"),
-            F.sum(score * score).alias("_score_sq"),
+            F.var_pop(score).alias("_score_var"),
             F.count_if(score <= low_max).alias("_low_n"),
             F.sum(length).alias("_length_sum"),
             F.count_if(length == 0).alias("_empty_n"),
@@ -134,17 +151,17 @@ def app_kpis(prepared: DataFrame, low_max: int = LOW_RATING_MAX) -> DataFrame:
         ],
     )
     per_app = (
-        _with_running_counts(partial, "thumbsUpCount")
+        _with_mean_score(_with_running_counts(partial, "thumbsUpCount"))
         .groupBy("app_id")
         .agg(
             F.sum("_n").alias("n"),
             F.sum("_score_sum").alias("score_sum"),
             F.sum("_score_n").alias("score_n"),
-            F.sum("_score_sq").alias("score_sq"),
+            _spread_about_mean().alias("score_spread"),
             F.sum("_low_n").alias("low_n"),
             F.sum("_length_sum").alias("length_sum"),
             F.sum("_empty_n").alias("empty_n"),
-            F.sum(F.col("thumbsUpCount") * F.col("_n")).alias("thumbs_sum"),
+            F.sum(F.col("thumbsUpCount").cast("decimal(19,0)") * F.col("_n").cast("decimal(18,0)")).alias("thumbs_sum"),
             _upper_median("thumbsUpCount").alias("median_thumbs_up"),
             F.min("_first_at").alias("first_at"),
             F.max("_last_at").alias("last_at"),
@@ -161,7 +178,7 @@ def app_kpis(prepared: DataFrame, low_max: int = LOW_RATING_MAX) -> DataFrame:
         round_half_even(_pct(F.col("low_n"), n), DEFAULT_DIGITS).alias("low_rating_pct"),
         _date_text(F.col("first_at")).alias("first_review_date"),
         _date_text(F.col("last_at")).alias("last_review_date"),
-        F.col("thumbs_sum").alias("total_thumbs_up"),
+        F.col("thumbs_sum").try_cast("long").alias("total_thumbs_up"),
         round_half_even(_ratio(F.col("thumbs_sum"), n), DEFAULT_DIGITS).alias("avg_thumbs_up"),
         F.col("median_thumbs_up").cast("long").alias("median_thumbs_up"),
         round_half_even(_ratio(F.coalesce(F.col("length_sum"), F.lit(0)), n), LENGTH_DIGITS).alias(
@@ -169,7 +186,8 @@ def app_kpis(prepared: DataFrame, low_max: int = LOW_RATING_MAX) -> DataFrame:
         ),
         round_half_even(_pct(F.col("empty_n"), n), DEFAULT_DIGITS).alias("empty_review_pct"),
         round_half_even(
-            population_std_dev(F.col("score_n"), F.col("score_sum"), F.col("score_sq")), STD_DEV_DIGITS
+            F.when(F.col("score_n") < 2, F.lit(0.0)).otherwise(F.sqrt(F.col("score_spread") / F.col("score_n"))),
+            STD_DEV_DIGITS,
         ).alias("rating_std_dev"),
         round_half_even(velocity(n, days), DEFAULT_DIGITS).alias("review_velocity"),
     )
@@ -184,11 +202,14 @@ def sort_app_kpis(kpis: DataFrame) -> DataFrame:
 def daily_kpis(prepared: DataFrame) -> DataFrame:
     """Per calendar date of the review time (its own wall clock): review
     count and the score sum over that count, rounded to 4 digits. Undated
-    reviews are left out and days without reviews have no row."""
+    reviews are left out and days without reviews have no row.
+
+    Undated reviews form a group that goes after counting: a filter before it
+    would be pushed down with a second copy of the time rules."""
     daily = (
-        prepared.where(F.col("at_dt").isNotNull())
-        .groupBy(F.col("at_dt").cast("date").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("score_sum"))
+        prepared.groupBy(F.col("at_dt").cast("date").alias("day"))
+        .agg(F.count("at_dt").alias("n"), F.sum("score").alias("score_sum"))
+        .where("n > 0")
     )
     return daily.select(
         F.col("day").cast("string").alias("date"),
@@ -201,7 +222,8 @@ def daily_kpis(prepared: DataFrame) -> DataFrame:
 
 def median_thumbs_up(prepared: DataFrame) -> DataFrame:
     """Exact upper median of thumbs-up counts per app, with the row count."""
-    counted = _with_running_counts(_value_counts(prepared, "thumbsUpCount"), "thumbsUpCount")
+    counts = prepared.groupBy("app_id", "thumbsUpCount").agg(F.count(F.lit(1)).alias("_n"))
+    counted = _with_running_counts(counts, "thumbsUpCount")
     return counted.groupBy("app_id").agg(
         F.sum("_n").alias("reviews_count"),
         _upper_median("thumbsUpCount").cast("long").alias("median_thumbs_up"),
@@ -222,12 +244,8 @@ def approx_median_thumbs_up(prepared: DataFrame, relative_error: float = APPROX_
 def rating_std_dev(prepared: DataFrame) -> DataFrame:
     """Population standard deviation of the non-null stars per app."""
     score = F.col("score")
-    per_app = prepared.groupBy("app_id").agg(
-        F.count(score).alias("rated_reviews"),
-        F.sum(score).alias("_sum"),
-        F.sum(score * score).alias("_sq"),
-    )
-    std = population_std_dev(F.col("rated_reviews"), F.col("_sum"), F.col("_sq"))
+    per_app = prepared.groupBy("app_id").agg(F.count(score).alias("rated_reviews"), F.stddev_pop(score).alias("_std"))
+    std = F.when(F.col("rated_reviews") < 2, F.lit(0.0)).otherwise(F.col("_std"))
     return per_app.select("app_id", "rated_reviews", round_half_even(std, STD_DEV_DIGITS).alias("rating_std_dev"))
 
 
@@ -244,11 +262,11 @@ def review_velocity(prepared: DataFrame) -> DataFrame:
     )
 
 
-def first_app_name(prepared: DataFrame) -> DataFrame:
+def first_app_name(prepared: DataFrame, titles: DataFrame | None = None) -> DataFrame:
     """Each app's display name: the first non-null name in arrival order.
     Names are first reduced per (app, name) with hash aggregation, so only
     the distinct pairs reach the final, order-based step."""
-    pairs = prepared.groupBy("app_id", "app_name").agg(F.min("src_seq").alias("_name_seq"))
+    pairs = _partial_rows(prepared, titles, [], [])
     return pairs.groupBy("app_id").agg(_first_name().alias("app_name"))
 
 

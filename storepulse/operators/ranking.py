@@ -63,34 +63,32 @@ def number_by_sequence(
     group: str,
     sequence: str,
     name: str = "row_number",
-    bucket_width: int = 1 << 20,
+    bucket_width: int = 1 << 16,
+    limit: int | None = None,
 ) -> DataFrame:
     """Adds ``name``: 1, 2, ... in ascending ``sequence`` (a unique long)
-    within each ``group``, for groups of any size.
+    within each ``group``, for groups of any size, and keeps numbers up to
+    ``limit`` (all when it is None).
 
-    Sequence values are cut into fixed-width buckets. Rows are counted per
-    (group, bucket) with hash aggregation; a window over that small count
-    table gives each bucket the number of earlier rows of its group; rows are
-    then numbered within their (group, bucket), a window partition that holds
-    at most ``bucket_width`` rows however large the group is. The numbering
-    window and the offset join share one hash partitioning, so the rows are
-    shuffled once, and the result is deterministic.
+    Sequence values are cut into fixed-width ranges. Rows are counted per
+    (group, range) with hash aggregation; a window over that small count table
+    gives each range the number of earlier rows of its group, and ranges that
+    start beyond the limit go before any row is numbered. The others are numbered
+    within their (group, range), a window partition that holds at most
+    ``bucket_width`` rows however large the group is and however many tasks
+    read it.
     """
-    bucket = F.floor(F.col(sequence) / F.lit(bucket_width)).cast("long")
-    staged = df.withColumn("_bucket", bucket)
-    counts = staged.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    earlier = F.sum("_cnt").over(
-        Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    staged = df.withColumn("_range", F.floor(F.col(sequence) / F.lit(bucket_width)).cast("long"))
+    counts = staged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_count"))
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        F.col(group).alias("_group"), F.col("_bucket").alias("_offset_bucket"), F.coalesce(earlier, F.lit(0)).alias("_before")
-    )
-    within = staged.withColumn(
-        "_within", F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(sequence))
-    )
-    condition = within[group].eqNullSafe(offsets["_group"]) & (within["_bucket"] == offsets["_offset_bucket"])
-    return (
-        within.join(offsets, condition, "inner")
-        .withColumn(name, (F.col("_before") + F.col("_within")).cast("long"))
-        .drop("_bucket", "_within", "_group", "_offset_bucket", "_before")
+        F.col(group).alias("_group"), F.col("_range").alias("_start"), F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_before")
     )
+    if limit is not None:
+        offsets = offsets.where(F.col("_before") < limit)
+    met = staged.join(offsets, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_start")))
+    within = F.row_number().over(Window.partitionBy(group, "_range").orderBy(sequence))
+    numbered = met.withColumn(name, (F.col("_before") + within).cast("long"))
+    if limit is not None:
+        numbered = numbered.where(F.col(name) <= limit)
+    return numbered.drop("_range", "_group", "_start", "_before")

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from storepulse.constants import HITS_PER_SEARCH, PINNED_APP, REVIEWS_PER_APP_CAP
 from storepulse.operators.ranking import number_by_sequence, number_rows
 
-DEFAULT_GROUP_LIMIT_THRESHOLD = 1000
-
 
 def top_search_hits(hits: DataFrame, k: int = HITS_PER_SEARCH) -> DataFrame:
     """The hits ranked ``k`` or better of each search that carry an app ID;
@@ -85,29 +83,10 @@ def reviews_of_landed_apps(lines: DataFrame, listings: DataFrame) -> DataFrame:
     return lines.join(listed, "appId", "left_semi").select(*lines.columns)
 
 
-def _group_limit_threshold(spark: SparkSession) -> int:
-    value = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", str(DEFAULT_GROUP_LIMIT_THRESHOLD))
-    return int(value)
-
-
 def number_per_app(lines: DataFrame, cap: int | None = REVIEWS_PER_APP_CAP, position: str = "position") -> DataFrame:
     """Adds ``position`` (1, 2, ... by ``src_seq`` within each ``appId``)
-    and keeps rows up to ``cap`` (all rows when ``cap`` is None).
-
-    For caps within Spark's window group-limit threshold, each map task
-    keeps only its first ``cap`` rows per app before the shuffle, so a hot
-    app sends at most ``cap`` rows per task. Larger or no caps number rows
-    within bounded ranges of ``src_seq`` plus per-range offsets, which
-    splits a hot app across many tasks.
-    """
-    if cap is not None and cap <= _group_limit_threshold(lines.sparkSession):
-        ordered = Window.partitionBy("appId").orderBy("src_seq")
-        numbered = lines.withColumn(position, F.row_number().over(ordered))
-        return numbered.where(F.col(position) <= cap).withColumn(position, F.col(position).cast("long"))
-    numbered = number_by_sequence(lines, "appId", "src_seq", name=position)
-    if cap is not None:
-        numbered = numbered.where(F.col(position) <= cap)
-    return numbered.withColumn(position, F.col(position).cast("long"))
+    and keeps rows up to ``cap`` (all rows when ``cap`` is None)."""
+    return number_by_sequence(lines, "appId", "src_seq", name=position, limit=cap)
 
 
 def cap_reviews_per_app(lines: DataFrame, cap: int | None = REVIEWS_PER_APP_CAP) -> DataFrame:

@@ -28,13 +28,13 @@ def monthly_app_kpis(prepared: DataFrame, low_max: int = LOW_RATING_MAX) -> Data
     the review's wall-clock time."""
     score = F.col("score")
     monthly = (
-        prepared.where(F.col("at_dt").isNotNull())
-        .groupBy("app_id", F.substring(F.col("at_dt").cast("date").cast("string"), 1, 7).alias("month"))
+        prepared.groupBy("app_id", F.substring(F.col("at_dt").cast("date").cast("string"), 1, 7).alias("month"))
         .agg(
-            F.count(F.lit(1)).alias("n"),
+            F.count("at_dt").alias("n"),
             F.sum(score).alias("score_sum"),
             F.count_if(score <= low_max).alias("low_n"),
         )
+        .where("n > 0")
     )
     n = F.col("n").cast("double")
     return monthly.select(

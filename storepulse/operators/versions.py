@@ -10,12 +10,11 @@ input in several increments, always gives the same table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators.cleaning import CLEAN_REVIEW_COLUMNS, CLEAN_REVIEWS_CTE
-from storepulse.session import checkpoint_root
+from storepulse.sources.runs import last_run, new_run
 
 VERSION_COLUMNS = ["fetched_at", *CLEAN_REVIEW_COLUMNS]
 
@@ -37,29 +36,20 @@ def latest_review_versions(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def upsert_review_versions(spark: SparkSession, table_path: str, increment: DataFrame) -> DataFrame:
     """Merges ``increment`` into the keyed table at ``table_path`` and
     returns the new table.
 
-    The merged result is checkpointed (into the shared checkpoint folder)
-    before the table is overwritten, so the write never reads the files it
-    replaces.
+    The merged rows are a new run of the table's folder: the stored table stays
+    as it is until they are complete, and after a failure it is still current.
     """
-    current = _read_if_present(spark, table_path)
     rows = increment.select(*VERSION_COLUMNS)
-    if current is not None:
-        rows = current.select(*VERSION_COLUMNS).unionByName(rows)
-    checkpoint_root(spark)
-    merged = latest_review_versions(rows).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    current = last_run(spark, table_path)
+    if current:
+        rows = spark.read.parquet(current).select(*VERSION_COLUMNS).unionByName(rows)
+    with new_run(spark, table_path) as merged:
+        latest_review_versions(rows).write.parquet(merged)
+    return spark.read.parquet(merged)
 
 
 # DuckDB statement over the landed tables, for checking the jobs above.

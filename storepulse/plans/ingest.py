@@ -28,7 +28,7 @@ def ingest_raw_layer(
     pinned: str | None = None,
     single: bool = False,
 ) -> DataFrame:
-    """Lands the raw layer under ``out_dir``, replacing the previous run's:
+    """Lands the raw layer under ``out_dir``, which must not hold one yet:
     ``raw_apps`` (every listing record of a selected app), ``raw_reviews``
     (the first ``cap`` lines per app, in arrival order, of selected apps
     with at least one raw listing record) and ``ingest_counts`` (records
@@ -44,7 +44,7 @@ def ingest_raw_layer(
 
     app_metrics = Observation("raw_apps")
     raw_apps = listings.join(ids, "appId", "left_semi")
-    raw_apps.observe(app_metrics, F.count(F.lit(1)).alias("records")).write.mode("overwrite").parquet(
+    raw_apps.observe(app_metrics, F.count(F.lit(1)).alias("records")).write.parquet(
         f"{base}/{RAW_APPS}"
     )
     landed_apps = spark.read.parquet(f"{base}/{RAW_APPS}")
@@ -52,12 +52,12 @@ def ingest_raw_layer(
     review_metrics = Observation("raw_reviews")
     landed_ids = landed_apps.select("appId").distinct()
     raw_reviews = number_per_app(lines.join(landed_ids, "appId", "left_semi"), cap).drop("position")
-    raw_reviews.observe(review_metrics, F.count(F.lit(1)).alias("reviews")).write.mode("overwrite").parquet(
+    raw_reviews.observe(review_metrics, F.count(F.lit(1)).alias("reviews")).write.parquet(
         f"{base}/{RAW_REVIEWS}"
     )
     written = spark.read.parquet(f"{base}/{RAW_REVIEWS}")
 
-    ingest_counts(landed_apps, written).write.mode("overwrite").parquet(f"{base}/{INGEST_COUNTS}")
+    ingest_counts(landed_apps, written).write.parquet(f"{base}/{INGEST_COUNTS}")
     log.info(
         "landed %s listing records and %s review lines",
         app_metrics.get.get("records"),

@@ -21,13 +21,14 @@ def full_refresh(
     k: int = HITS_PER_SEARCH,
     cap: int | None = REVIEWS_PER_APP_CAP,
     pinned: str | None = None,
+    single: bool = False,
 ) -> DataFrame:
     """Lands the raw layer of the selected apps (``out_dir/raw``), cleans it
     with names taken from the raw apps only (``out_dir/clean``) and writes
     the KPI tables (``out_dir/kpis``); returns the app KPIs as written."""
     spark = hits.sparkSession
     base = out_dir.rstrip("/")
-    ingest_raw_layer(hits, listings, lines, f"{base}/raw", k=k, cap=cap, pinned=pinned)
+    ingest_raw_layer(hits, listings, lines, f"{base}/raw", k=k, cap=cap, pinned=pinned, single=single)
     raw_apps = spark.read.parquet(f"{base}/raw/{RAW_APPS}")
     raw_lines = spark.read.parquet(f"{base}/raw/{RAW_REVIEWS}")
     clean = transform_clean_tables(raw_apps, raw_lines, f"{base}/clean")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators.cleaning import CLEAN_REVIEWS_CTE
-from storepulse.operators.kpis import app_kpis, daily_kpis, sort_app_kpis
+from storepulse.operators.kpis import MEASURE_COLUMNS, app_kpis, daily_kpis, sort_app_kpis
 from storepulse.operators.prepare import REVIEW_COLUMNS, prepare_reviews
 from storepulse.sources.csv_export import read_csv_text, write_csv
 
@@ -16,27 +16,33 @@ REVIEWS_CSV = "reviews_csv"
 
 
 def serve_kpi_tables(
-    prepared: DataFrame, out_dir: str, csv_dir: str | None = None, stage: bool = True
+    prepared: DataFrame,
+    out_dir: str,
+    csv_dir: str | None = None,
+    stage: bool = True,
+    titles: DataFrame | None = None,
 ) -> DataFrame:
     """Writes ``app_kpis`` (ordered by name, then ID, nulls last) and
-    ``daily_kpis`` (ordered by date) as Parquet under ``out_dir``, replacing
-    earlier versions, and returns the app table as written. With no dated
+    ``daily_kpis`` (ordered by date) as Parquet under ``out_dir``, which must not
+    hold them yet, and returns the app table as written. With no dated
     review the daily table is written empty with its three columns. With
     ``csv_dir`` both tables are also exported there as headed CSV files in
     the same order.
 
-    With ``stage`` the prepared reviews are first written once under
-    ``out_dir``, so that the two aggregations read that table instead of
+    With ``titles``, apps get their names from it as in :func:`app_kpis`.
+
+    With ``stage`` the measures of the reviews (not their text) are first written
+    once under ``out_dir``, so that the two aggregations read that table instead of
     each deriving it again from the raw lines; pass ``stage=False`` when
     ``prepared`` already comes from a written table.
     """
     spark = prepared.sparkSession
     base = out_dir.rstrip("/")
     if stage:
-        prepared.write.mode("overwrite").parquet(f"{base}/{PREPARED}")
+        prepared.select(*[c for c in MEASURE_COLUMNS if c in prepared.columns]).write.parquet(f"{base}/{PREPARED}")
         prepared = spark.read.parquet(f"{base}/{PREPARED}")
-    sort_app_kpis(app_kpis(prepared)).write.mode("overwrite").parquet(f"{base}/{APP_KPIS}")
-    daily_kpis(prepared).orderBy("date").write.mode("overwrite").parquet(f"{base}/{DAILY_KPIS}")
+    sort_app_kpis(app_kpis(prepared, titles=titles)).write.parquet(f"{base}/{APP_KPIS}")
+    daily_kpis(prepared).orderBy("date").write.parquet(f"{base}/{DAILY_KPIS}")
     if csv_dir:
         csv_base = csv_dir.rstrip("/")
         apps = spark.read.parquet(f"{base}/{APP_KPIS}")
@@ -47,13 +53,14 @@ def serve_kpi_tables(
 
 
 def export_reviews_csv(clean: DataFrame, path: str) -> None:
-    """Replaces the CSV export of the clean reviews at ``path``."""
-    write_csv(clean, path, REVIEW_COLUMNS)
+    """Exports the clean reviews as CSV at ``path``, in arrival order."""
+    write_csv(clean.orderBy("src_seq"), path, REVIEW_COLUMNS)
 
 
-def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The exported reviews read back by column name as text."""
-    return read_csv_text(spark, path, REVIEW_COLUMNS)
+def read_reviews_csv(spark: SparkSession, path: str, place: str | None = None) -> DataFrame:
+    """The exported reviews read back by column name as text, with their place
+    in the export if ``place`` names a column for it."""
+    return read_csv_text(spark, path, REVIEW_COLUMNS, place)
 
 
 def serve_from_csv_export(clean: DataFrame, out_dir: str) -> DataFrame:
@@ -64,7 +71,7 @@ def serve_from_csv_export(clean: DataFrame, out_dir: str) -> DataFrame:
     spark = clean.sparkSession
     path = f"{out_dir.rstrip('/')}/{REVIEWS_CSV}"
     export_reviews_csv(clean, path)
-    return app_kpis(prepare_reviews(read_reviews_csv(spark, path)))
+    return app_kpis(prepare_reviews(read_reviews_csv(spark, path, place="src_seq")))
 
 
 # DuckDB statement over the landed tables: the exported values as text, where

@@ -19,7 +19,7 @@ QUARANTINE = "quarantined_lines"
 
 def transform_clean_tables(listings: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
     """Writes ``clean_apps``, ``clean_reviews`` and ``quarantined_lines``
-    under ``out_dir`` (replacing earlier versions) and returns the clean
+    under ``out_dir``, which must not hold them yet, and returns the clean
     reviews as written.
 
     Every listing record and every review object is kept; blank lines are
@@ -28,11 +28,11 @@ def transform_clean_tables(listings: DataFrame, lines: DataFrame, out_dir: str)
     """
     spark = listings.sparkSession
     base = out_dir.rstrip("/")
-    clean_apps(listings).write.mode("overwrite").parquet(f"{base}/{CLEAN_APPS}")
-    quarantine_bad_lines(lines).write.mode("overwrite").parquet(f"{base}/{QUARANTINE}")
+    clean_apps(listings).write.parquet(f"{base}/{CLEAN_APPS}")
+    quarantine_bad_lines(lines).write.parquet(f"{base}/{QUARANTINE}")
     titles = latest_app_titles(listings)
     reviews = clean_reviews(parse_review_lines(lines), titles)
-    reviews.write.mode("overwrite").parquet(f"{base}/{CLEAN_REVIEWS}")
+    reviews.write.parquet(f"{base}/{CLEAN_REVIEWS}")
     quarantined = spark.read.parquet(f"{base}/{QUARANTINE}").agg(F.count(F.lit(1))).first()[0]
     if quarantined:
         log.warning("quarantined %d review lines that are not JSON objects", quarantined)

@@ -12,7 +12,7 @@ task; ``max_records_per_file`` keeps files, and so those tasks, bounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CSV_WRITE_OPTIONS = {
@@ -38,21 +38,29 @@ CSV_READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str], max_records_per_file: int = 1_000_000) -> None:
-    """Replaces the CSV file set at ``path`` with ``columns`` of ``df``,
-    every value rendered as text (integers without a decimal point)."""
+    """Writes ``columns`` of ``df`` as a new CSV file set at ``path``, every value rendered as text (integers without a decimal point)."""
     text = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-    (
-        text.write.mode("overwrite")
-        .options(**CSV_WRITE_OPTIONS)
-        .option("maxRecordsPerFile", max_records_per_file)
-        .csv(path)
-    )
+    text.write.options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", max_records_per_file).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def _written_place() -> Column:
+    """A row's place in a file set as a long that grows in written order: the
+    task that wrote its file (20 bits), the file's number within that task (10)
+    and the row's place in the file (33), which one task reads from top to bottom."""
+    def number(pattern: str) -> Column:
+        found = F.regexp_extract(F.col("_metadata.file_name"), pattern, 1)
+        return F.coalesce(found.try_cast("long"), F.lit(0))
+
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return F.shiftleft(number(r"^part-(\d+)"), 43) + F.shiftleft(number(r"-c(\d+)"), 33) + row
+
+
+def read_csv_text(
+    spark: SparkSession, path: str, columns: list[str] | None = None, place: str | None = None
+) -> DataFrame:
     """The CSV file set at ``path`` as text columns, optionally selecting
-    ``columns`` by name (absent ones are left to the caller)."""
+    ``columns`` by name (absent ones are left to the caller). ``place`` names a
+    column to add that puts the rows in the order in which they were written."""
     df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    if columns is None:
-        return df
-    return df.select(*[c for c in columns if c in df.columns])
+    kept = [F.col(c) for c in (df.columns if columns is None else columns) if c in df.columns]
+    return df.select(*kept, *([_written_place().alias(place)] if place else []))

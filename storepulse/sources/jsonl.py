@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators.ranking import number_rows
+from storepulse.sources.runs import new_run
 
 
 def read_jsonl_lines(spark: SparkSession, path: str, app_id: str | None = None) -> DataFrame:
     """The lines of the JSON Lines files at ``path`` as ``src_seq, appId,
     line``, blank and malformed lines included. ``app_id`` stamps every line
     with the app the files were fetched for."""
-    text = spark.read.text(path).select(
+    text = spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
@@ -35,11 +36,8 @@ def read_jsonl_lines(spark: SparkSession, path: str, app_id: str | None = None)
 
 def append_jsonl(df: DataFrame, path: str) -> None:
     """Appends ``df`` to the JSON Lines files at ``path``: every field is
-    written, nulls included, and timestamps as ``yyyy-MM-dd HH:mm:ss``."""
-    (
-        df.write.mode("append")
-        .option("ignoreNullFields", "false")
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .json(path)
-    )
+    written, nulls included, and timestamps as ``yyyy-MM-dd HH:mm:ss``. Each call
+    adds a numbered folder, so that its lines come after all earlier ones."""
+    times = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+    with new_run(df.sparkSession, path) as batch:
+        df.write.options(ignoreNullFields="false", **times).json(batch)

@@ -6,11 +6,12 @@ import datetime as dt
 import glob
 import os
 
-from conftest import as_rows
+from conftest import as_rows, landing
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from storepulse import jobs
 from storepulse.operators import boards, kpis, prepare, selection, versions
 from storepulse.operators.ranking import number_by_sequence, number_rows
 from storepulse.plans import serve
@@ -18,6 +19,7 @@ from storepulse.plans.dashboard import dashboard_tables
 from storepulse.sources.csv_export import read_csv_text, write_csv
 from storepulse.sources.jsonl import append_jsonl, read_jsonl_lines
 from storepulse.sources.review_lines import parse_review_lines
+from storepulse.sources.runs import last_run, new_run
 from storepulse.streaming.landing import land_available, read_raw_log
 
 LINE_SCHEMA = "src_seq long, crawl_id long, appId string, page int, fetched_at timestamp, line string"
@@ -67,7 +69,7 @@ def test_review_versions_upsert_is_idempotent_and_incremental(spark, tmp_out):
     table2 = f"{tmp_out}/versions_in_parts"
     for part in (df.where("src_seq in (3, 4)"), df.where("src_seq in (1, 5, 6)"), df.where("src_seq = 2")):
         versions.upsert_review_versions(spark, table2, part)
-    assert sorted(as_rows(spark.read.parquet(table2)), key=str) == sorted(once, key=str)
+    assert sorted(as_rows(spark.read.parquet(last_run(spark, table2))), key=str) == sorted(once, key=str)
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_out):
@@ -109,18 +111,13 @@ def test_numbering_is_consecutive_under_any_partitioning(spark, pairs, parts):
     assert [r["id"] for r in sorted(overall, key=lambda r: r["n"])] == [i for _, i in sorted((v, i) for i, (_, v) in enumerate(pairs))]
 
 
-def test_cap_keeps_earliest_arrivals_both_ways(spark):
+def test_cap_keeps_earliest_arrivals(spark):
     rows = [(i, "hot" if i % 3 else f"cold{i % 2}") for i in range(200)]
     df = spark.createDataFrame(rows, "src_seq long, appId string").repartition(5)
-    window_way = sorted(as_rows(selection.cap_reviews_per_app(df, 40)))
-    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10")
-    try:
-        sorted_way = sorted(as_rows(selection.cap_reviews_per_app(df, 40)))
-    finally:
-        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
-    assert window_way == sorted_way
-    hot = [r for r in window_way if r[1] == "hot"]
-    assert len(hot) == 40 and max(r[0] for r in hot) == sorted(i for i, a in rows if a == "hot")[39]
+    capped = as_rows(selection.cap_reviews_per_app(df, 40))
+    for app in ("hot", "cold0", "cold1"):
+        first = [i for i, a in rows if a == app][:40]
+        assert sorted((s, p) for s, a, p in capped if a == app) == [(s, i + 1) for i, s in enumerate(first)]
     uncapped = as_rows(selection.cap_reviews_per_app(df, None))
     assert len(uncapped) == 200
     for app in ("hot", "cold0", "cold1"):
@@ -128,6 +125,27 @@ def test_cap_keeps_earliest_arrivals_both_ways(spark):
         assert [p for _, p in got] == list(range(1, len(got) + 1))
 
 
+def _rows_into_last_window(df):
+    """Rows that reached the window that ends the plan, by Spark's own metrics."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    plan = plan.finalPhysicalPlan() if hasattr(plan, "finalPhysicalPlan") else plan
+    while plan.nodeName() != "Sort":
+        plan = plan.children().head()
+    while not plan.metrics().contains("numOutputRows"):
+        plan = plan.plan() if "QueryStage" in plan.nodeName() else plan.children().head()
+    return plan.metrics().apply("numOutputRows").value()
+
+
+def test_capping_a_hot_app_numbers_few_rows_however_many_tasks_read_it(spark):
+    lines = spark.range(40_000).select(F.col("id").alias("src_seq"), F.lit("hot").alias("appId"))
+    for parts in (2, 16):
+        dealt = lines.repartition(parts)
+        capped = number_by_sequence(dealt, "appId", "src_seq", bucket_width=500, limit=900)
+        assert _rows_into_last_window(capped) == 1000
+        assert capped.count() == 900
+
+
 def test_numbering_by_sequence_across_buckets(spark):
     rows = [(i * 7, None if i % 4 == 0 else f"g{i % 3}") for i in range(300)]
     df = spark.createDataFrame(rows, "seq long, g string").repartition(6)
@@ -179,11 +197,12 @@ def test_jsonl_files_round_trip_in_line_order(spark, tmp_out):
     first = spark.createDataFrame([(f"r{i}", i % 5, None, dt.datetime(2026, 1, 1, 0, i)) for i in range(30)],
                                   "reviewId string, score long, content string, at timestamp")
     append_jsonl(first.coalesce(1), f"{tmp_out}/raw")
-    append_jsonl(first.coalesce(1), f"{tmp_out}/raw")
+    append_jsonl(first.selectExpr("'later ' || reviewId AS reviewId", "score", "content", "at").coalesce(1), f"{tmp_out}/raw")
     lines = read_jsonl_lines(spark, f"{tmp_out}/raw", app_id="app")
     rows = sorted(lines.collect(), key=lambda r: r["src_seq"])
     assert [r["src_seq"] for r in rows] == list(range(1, 61))
     assert '"content":null' in rows[0]["line"] and '"at":"2026-01-01 00:00:00"' in rows[0]["line"]
+    assert ["later" in r["line"] for r in rows] == [False] * 30 + [True] * 30
     parsed = parse_review_lines(lines.withColumn("crawl_id", F.lit(1)).withColumn("page", F.lit(1)).withColumn("fetched_at", F.current_timestamp()))
     assert parsed.count() == 60
 
@@ -235,3 +254,67 @@ def test_hot_app_is_combined_map_side(spark):
     plan = table._jdf.queryExecution().executedPlan().toString()
     first_exchange = plan.rfind("Exchange hashpartitioning(app_id")
     assert "partial_count(1)" in plan[first_exchange:]
+
+
+def test_a_failed_run_leaves_the_last_one_current(spark, tmp_out):
+    with new_run(spark, f"{tmp_out}/table") as first:
+        spark.range(3).write.parquet(first)
+    try:
+        with new_run(spark, f"{tmp_out}/table") as failed:
+            spark.range(5).write.parquet(failed)
+            raise OSError("made up: the run ends here")
+    except OSError:
+        pass
+    assert last_run(spark, f"{tmp_out}/table") == first
+    with new_run(spark, f"{tmp_out}/table") as third:
+        spark.range(7).write.parquet(third)
+    assert spark.read.parquet(last_run(spark, f"{tmp_out}/table")).count() == 7 and third > failed
+
+
+def test_jobs_go_on_in_their_lasting_folder(spark, tmp_out):
+    land = f"{tmp_out}/landing"
+    listing = "src_seq long, fetched_at timestamp, appId string, title string, developer string, score string, ratings string, installs string, genre string, price string"
+    spark.createDataFrame([(1, None, "app0", "Zero", "d", "4.5", "1", "1", "g", "0")], listing).write.parquet(f"{land}/app_listings.parquet")
+    spark.createDataFrame([(1, "q", dt.datetime(2026, 1, 1), 1, "app0")], "query_id long, query string, searched_at timestamp, hit_rank int, appId string").write.parquet(f"{land}/search_hits.parquet")
+    spark.createDataFrame(_line_rows(0, 40), LINE_SCHEMA).write.parquet(f"{land}/review_lines.parquet")
+    runs = {job: f"{tmp_out}/{job.__name__}" for job in (jobs.land_reviews_incrementally, jobs.latest_review_versions, jobs.serve_kpi_tables, jobs.ingest_raw_layer)}
+    sizes = [{job.__name__: job(spark, land, out_dir=out).count() for job, out in runs.items()} for _ in range(2)]
+    assert sizes[0] == sizes[1] == {"land_reviews_incrementally": 32, "latest_review_versions": 32, "serve_kpi_tables": 3, "ingest_raw_layer": 14}
+    spark.createDataFrame(_line_rows(40, 10), LINE_SCHEMA).write.mode("append").parquet(f"{land}/review_lines.parquet")
+    assert {job.__name__: job(spark, land, out_dir=out).count() for job, out in runs.items()} == {
+        "land_reviews_incrementally": 40, "latest_review_versions": 40, "serve_kpi_tables": 3, "ingest_raw_layer": 17}
+    # A pinned app that no search found, alone: it has no listing, so nothing lands until one does.
+    assert jobs.ingest_raw_layer(spark, land, pinned="app1", single=True).count() == 0
+    assert jobs.ingest_raw_layer(spark, land, pinned="app0", single=True, cap=5).count() == 5
+
+
+def test_names_are_joined_after_aggregation(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = jobs.app_kpis(spark, landing("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        trend = jobs.rating_trend(spark, landing("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        table = jobs.app_kpis(spark, landing("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset(threshold)
+    above = plan[: plan.index("partial_count(1)")]
+    assert "SortMergeJoin" in above and "content#" not in above
+    assert 0 < trend.count("regexp_replace") <= table.count("regexp_replace")
+
+
+def test_spread_of_large_scores_and_totals_beyond_a_long(spark):
+    # Made-up extreme values.
+    rows = [(1, "a", 1000000001, 2**63 - 1), (2, "a", 1000000003, 2**63 - 1), (3, "b", 5, 1)]
+    df = prepare.prepare_reviews(spark.createDataFrame(rows, "src_seq long, app_id string, score long, thumbsUpCount long"))
+    found = {r["app_id"]: r for r in kpis.app_kpis(df).collect()}
+    assert found["a"]["rating_std_dev"] == 1.0 and found["a"]["total_thumbs_up"] is None and found["b"]["total_thumbs_up"] == 1
+    assert {r["app_id"]: r["rating_std_dev"] for r in kpis.rating_std_dev(df).collect()} == {"a": 1.0, "b": 0.0}
+
+
+def test_csv_hand_off_keeps_arrival_order(spark, tmp_out):
+    # Both IDs are null tokens, so the reviews form one group, named after its first review.
+    rows = [(i, "NA" if i < 30 else "null", "First" if i < 30 else "Second", "r", "u", 5, "x", 0, None) for i in range(60)]
+    df = spark.createDataFrame(rows, "src_seq long, app_id string, app_name string, reviewId string, userName string, score long, content string, thumbsUpCount long, at string")
+    for parts in (1, 7):
+        dealt = df.orderBy(F.desc("src_seq")).repartition(parts)
+        assert as_rows(serve.serve_from_csv_export(dealt, f"{tmp_out}/{parts}")) == as_rows(kpis.app_kpis(prepare.prepare_reviews(df)))
