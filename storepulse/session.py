@@ -9,9 +9,7 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. AQE re-plans joins and coalesces
 # partitions from runtime sizes and splits skewed join partitions; the
-# broadcast threshold bounds what the planner may broadcast; the
-# group-limit threshold lets per-app caps be applied on the map side before
-# the shuffle for caps up to that size.
+# broadcast threshold bounds what the planner may broadcast.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,7 +17,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
-    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.ui.enabled": "false",
 }
