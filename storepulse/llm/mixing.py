@@ -4,7 +4,9 @@ Each source's documents stand in a queue in shuffled order. A document's virtual
 finish time is its source's running size up to it, divided by the source's
 target. All queues are merged by finish time and cut where the mix reaches its
 total size, so every source gets its share at any point of the mix. A source
-whose target exceeds its size is queued again.
+whose target exceeds its size is queued again. As documents stay whole, a long one at
+the cut can leave a small source off its target; one document of each source is then
+taken once more or once less to make up for it.
 
 Texts are never shuffled: the queues hold sizes only, and as a queue's order is
 that of hashed ids, what a source gives is told by the last hash taken.
@@ -58,6 +60,17 @@ def running_total(rows: DataFrame, groups: list[str], piece: str, order: list[st
     return rows.withColumn("_within", within).join(sums, [*groups, piece]).withColumn(name, F.col("_before") + F.col("_within")).drop("_within", "_before")
 
 
+def last_change(taken: DataFrame, passes: int) -> DataFrame:
+    """Per ``source_no``, the one document (``_change._hash``) to take once more or once less
+    (``step``) so that the source comes nearest to its target; none where that doesn't help."""
+    rest = taken.groupBy("source_no").agg((F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("_rest"))
+    more = F.when(F.col("copies") < passes, F.abs(F.col("_rest") - F.col("size"))).otherwise(float("inf"))
+    less = F.when(F.col("copies") > 0, F.abs(F.col("_rest") + F.col("size"))).otherwise(float("inf"))
+    change = F.struct(F.least(more, less).alias("left"), "_hash", F.when(more <= less, 1).otherwise(-1).alias("step"))
+    tried = taken.join(rest, "source_no").select("source_no", "_rest", change.alias("_change"))
+    return tried.where(F.col("_change.left") < F.abs("_rest")).groupBy("source_no").agg(F.min("_change").alias("_change"))
+
+
 def mix(docs: DataFrame, weights: list[float], total: float = 1.0, passes: int = 1, seed: int = 17) -> DataFrame:
     """Adds ``size`` (words), ``source_size``, ``target`` and ``copies`` to every row:
     how often the mix holds the document, 0 to ``passes``.
@@ -67,27 +80,27 @@ def mix(docs: DataFrame, weights: list[float], total: float = 1.0, passes: int =
     """
     added = ["size", "source_size", "target", "copies", "source_no", "_hash"]
     docs = docs.drop(*added).withColumn("size", n_words(F.col("text"))).withColumn("_hash", F.xxhash64("doc_id", F.lit(seed)))
-    sizes = docs.select("source", "size", "_hash")
-    targets = source_targets(sizes, weights, total, passes).checkpoint()
+    sizes = docs.groupBy("source", "_hash").agg(F.sum("size").alias("size")).checkpoint()
+    targets = source_targets(sizes, weights, total, passes).withColumnRenamed("source", "_source").checkpoint()
     n, budget = sizes.count(), targets.agg(F.sum("target")).first()[0] or 0.0
     pieces = max(1, n // PIECE)
+    of_source = F.col("source").eqNullSafe(F.col("_source"))
 
-    queue = sizes.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).select(
+    queue = sizes.join(targets, of_source).select(
         "source_no", "source_size", "target", "size", "_hash",
         F.floor((F.col("_hash") / 2.0**64 + 0.5) * pieces).alias("_piece"),
     )
-    queue = running_total(queue, ["source_no"], "_piece", ["_hash", "size"], "size", "_upto")
+    queue = running_total(queue, ["source_no"], "_piece", ["_hash"], "size", "_upto")
     queue = queue.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(passes - 1)))).withColumn(
         "finish", (F.col("_upto") - F.col("size") / 2 + F.col("copy") * F.col("source_size")) / F.col("target")
     )
     # Everything up to a finish time of 1 is about the whole mix; a little more is merged.
     merged = queue.where("finish <= 2 and size > 0").withColumn("_slot", F.floor(F.col("finish") * pieces))
-    merged = running_total(merged, [], "_slot", ["finish", "source_no", "_hash", "size"], "size", "_mixed")
+    merged = running_total(merged, [], "_slot", ["finish", "source_no", "_hash"], "size", "_mixed")
     last = merged.where(F.col("_mixed") - F.col("size") / 2 <= F.lit(budget)).groupBy("source_no", "copy").agg(F.max("_hash").alias("_last"))
     last = last.groupBy("source_no").agg(F.collect_list("_last").alias("_lasts"))
-    ends = targets.join(last, "source_no", "left").drop("source_no").withColumnRenamed("source", "_source")
-    return (
-        docs.join(ends, F.col("source").eqNullSafe(F.col("_source")), "left")
-        .withColumn("copies", F.coalesce(F.size(F.filter("_lasts", lambda x: x >= F.col("_hash"))), F.lit(0)))
-        .drop("_source", "_lasts", "_hash")
-    )
+    ends = targets.join(last, "source_no", "left").withColumn("_lasts", F.coalesce("_lasts", F.array().cast("array<long>"))).checkpoint()
+    copies = F.size(F.filter("_lasts", lambda x: x >= F.col("_hash")))
+    ends = ends.join(last_change(sizes.join(ends, of_source).withColumn("copies", copies), passes), "source_no", "left")
+    changed = F.when(F.col("_hash") == F.col("_change._hash"), F.col("_change.step")).otherwise(0)
+    return docs.join(ends, of_source, "left").withColumn("copies", copies + changed).drop("_source", "source_no", "_lasts", "_hash", "_change")
