@@ -157,8 +157,8 @@ def _linked(sets: list[np.ndarray], group: np.ndarray, percent: int, needed: np.
 
 
 def across(members: DataFrame, texts: DataFrame, width: int, percent: int, miss: float) -> DataFrame:
-    """Links between nodes of one band (``band``, ``key``) that lie in several components
-    (``root``). Bands of more than ``TOGETHER`` nodes are cut into parts, and each pair of parts
+    """Pairs ``a``, ``b`` of components (``root``) that a link between nodes of one band (``band``,
+    ``key``) joins. Bands of more than ``TOGETHER`` nodes are cut into parts, and each pair of parts
     goes to a task of its own."""
     needed = np.array([0, *least_matches(percent / 100, miss, 1, 256).values()])
 
@@ -167,11 +167,11 @@ def across(members: DataFrame, texts: DataFrame, width: int, percent: int, miss:
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([x.tobytes() for x in sets], pa.binary())], ["node", "shingles"])
 
     def link(rows: pa.Table) -> pa.Table:
-        nodes, roots = rows.column("node").to_pylist(), rows.column("root").to_pylist()
+        roots = rows.column("root").to_pylist()
         number = {x: i for i, x in enumerate(dict.fromkeys(roots))}
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("shingles")]
         found = _linked(sets, np.array([number[x] for x in roots]), percent, needed)
-        return pa.table([pa.array([nodes[x[i]] for x in found], pa.binary()) for i in (0, 1)], ["a", "b"])
+        return pa.table([pa.array([roots[x[i]] for x in found], pa.binary()) for i in (0, 1)], ["a", "b"])
 
     parts = F.ceil(F.col("n") / TOGETHER).cast("int")
     own = F.pmod(F.xxhash64("node"), parts).cast("int")
@@ -218,9 +218,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     several = open_.groupBy("band", "key").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low <> _high")
     open_ = open_.join(several.select("band", "key").checkpoint(), ["band", "key"]).select("band", "key", "n", "node", "root").checkpoint()
     second = across(open_, texts(open_.select(F.col("node").alias("a"), F.col("node").alias("b"))), width, percent, miss).checkpoint()
-    roots = components(first.union(second)) if not second.isEmpty() else roots
 
-    named = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
+    named = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    if not second.isEmpty():
+        joined = components(second).select(F.col("node").alias("root"), F.col("root").alias("_joined"))
+        named = named.join(joined, "root", "left").select("node", "doc_id", F.coalesce("_joined", "root").alias("root"))
+    named = named.checkpoint()
     ids = named.groupBy("root").agg(F.min("doc_id").alias("component_id")).checkpoint()
     named = named.join(ids, "root").select("node", "component_id", F.col("root").alias("component"))
     out = rows.drop("signature").join(named, "node", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
