@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Documents that one ordered piece of a queue holds on average.
 PIECE = 4096
+# Tasks that share a source's documents where they are joined with its rest.
+SHARES = 64
 
 
 def n_words(text: Column) -> Column:
@@ -67,7 +69,9 @@ def last_change(taken: DataFrame, passes: int) -> DataFrame:
     more = F.when(F.col("copies") < passes, F.abs(F.col("_rest") - F.col("size"))).otherwise(float("inf"))
     less = F.when(F.col("copies") > 0, F.abs(F.col("_rest") + F.col("size"))).otherwise(float("inf"))
     change = F.struct(F.least(more, less).alias("left"), "_hash", F.when(more <= less, 1).otherwise(-1).alias("step"))
-    tried = taken.join(rest, "source_no").select("source_no", "_rest", change.alias("_change"))
+    rest = rest.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    taken = taken.withColumn("_share", F.pmod("_hash", F.lit(SHARES)).cast("int"))
+    tried = taken.join(rest, ["source_no", "_share"]).select("source_no", "_rest", change.alias("_change"))
     return tried.where(F.col("_change.left") < F.abs("_rest")).groupBy("source_no").agg(F.min("_change").alias("_change"))
 
 
