@@ -47,8 +47,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document's tokens in training sequences."""
-    return packed(tokenized(docs, default_tokenizer()).drop("ids"))
+    """Places every document's tokens in training sequences; each piece carries its token ids."""
+    return packed(tokenized(docs, default_tokenizer()))
 
 
 STAGES = [

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from storepulse.llm import fingerprints, language_model, quality, toxicity
 from storepulse.llm.components import components
 from storepulse.llm.mixing import mix
@@ -130,6 +131,11 @@ def test_packing_keeps_all_tokens_in_order(docs):
     assert max(at.values()) <= 64 and len(at) <= sum(at.values()) / 64 * 1.1 + 1
 
 
+def test_pipeline_returns_the_tokens_of_its_sequences(spark, docs):
+    found = corpus_pipeline.sequences(spark, docs, "").collect()
+    assert len(found) >= docs.count() and all(len(r.ids) == 4 * r.length for r in found)
+
+
 def test_best_fit_keeps_every_capacity():
     lengths = np.random.default_rng(1).integers(1, 100, 500)
     bins, _ = best_fit(lengths, 100, 3, 5000.0, (1.0, 0.1, 0.1))
