@@ -2,9 +2,14 @@
 
 A byte is eight binary decisions. For each decision, every context length up to
 ``DEPTH`` bytes has its Krichevsky-Trofimov estimate; context-tree weighting mixes them
-by how well each tree of contexts codes the whole training text. Spark counts all
-training text. The model keeps the decisions that make up at least a ``SHARE`` of it,
-so its size is bounded at 8 / SHARE decisions for each context length, whatever the input.
+by how well each tree of contexts codes the whole training text. Every decision counts,
+however rare: the tree grows with the text. It is held as counts of bytes with their
+contexts, dealt out by the last ``NEAR`` + 1 bytes of context, so that each task has whole
+branches. Only contexts of up to ``NEAR`` bytes, of which no text can have more than 65,793,
+are put together in one place.
+
+Texts to score are cut into chunks. The distinct words and bytes with contexts of a chunk are
+looked up by a join, and come back to its texts.
 
 Texts are read as lower-cased words, each closed by a space, and an end byte.
 """
@@ -16,15 +21,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.text_arrays import LOWER, hashed_words, text_slices, word_spans
-from storepulse.session import checkpoint_root
+from storepulse.session import work_dir
 
-DEPTH = 5
-SHARE = 2.0**-20
+DEPTH, NEAR = 5, 2
+# Bytes of text that share their lookups.
+CHUNK = 1 << 26
 _END = 0x0A
 _HELD = 1 << 21
 
@@ -91,80 +98,138 @@ def counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("kind", "value").agg(F.sum("n").alias("n"))
 
 
-def decisions(grams: DataFrame) -> DataFrame:
-    """Counts of 0 and 1 for each binary decision in each context length: ``node`` is
-    the length (from bit 56), the context (from bit 8) and the bits of the byte so far, after a 1."""
-    depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH)))
-    shorter = grams.select("value", "n", depth.alias("d")).select(
-        "d", F.expr("value & (shiftleft(1L, 8 * (d + 1)) - 1)").alias("value"), "n"
-    ).groupBy("d", "value").agg(F.sum("n").alias("n"))
-    bits = shorter.select("d", "value", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("j"))
-    node = "shiftleft(cast(d as long), 56) | (value & ~255L) | shiftleft(1L, j) | shiftright(value & 255L, 8 - j)"
-    return bits.select(F.expr(node).alias("node"), "n", F.expr("shiftright(value, 7 - j) & 1").alias("bit")).groupBy("node").agg(
-        F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)).alias("n0"), F.sum(F.when(F.col("bit") == 1, F.col("n")).otherwise(0)).alias("n1")
-    )
+_FACTORIALS = np.array([[math.lgamma(n + 0.5), math.lgamma(n + 1.0)] for n in range(4096)]).T
+
+
+def _log_gamma(n: np.ndarray, whole: int) -> np.ndarray:
+    """Log gamma of n + 1 (``whole`` 1) or of n + 1/2 (0)."""
+    out = _FACTORIALS[whole][np.minimum(n, 4095).astype(np.int64)]
+    large = np.flatnonzero(n > 4095)
+    out[large] = [math.lgamma(x + 0.5 + whole / 2) for x in n[large].tolist()]
+    return out
 
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives a sequence."""
-    gamma = lambda x: np.fromiter(map(math.lgamma, x.tolist()), float, len(x))
-    return gamma(zeros + 0.5) + gamma(ones + 0.5) - gamma(zeros + ones + 1.0) - math.log(math.pi)
-
-
-class ContextTree:
-    """For each kept decision: the mixed probability of a 1 where its context is the
-    longest kept."""
-
-    def __init__(self, node: np.ndarray, n0: np.ndarray, n1: np.ndarray):
-        order = np.argsort(node)
-        node, n0, n1 = node[order], n0[order].astype(float), n1[order].astype(float)
-        cuts = np.searchsorted(node, np.arange(DEPTH + 2) << 56)
-        self.levels, stop, parents = [], [None] * (DEPTH + 1), [None] * (DEPTH + 1)
-        weighted = np.zeros(0)
-        for d in range(DEPTH, -1, -1):
-            own = slice(cuts[d], cuts[d + 1])
-            alone = _log_kt(n0[own], n1[own])
-            split, rest = np.zeros(len(alone)), [n0[own].copy(), n1[own].copy()]
-            if d < DEPTH:
-                below = slice(cuts[d + 1], cuts[d + 2])
-                key = (node[below] & ((1 << (8 * (d + 1))) - 1)) | (d << 56)
-                at = parents[d + 1] = np.searchsorted(node[own], key)
-                split += np.bincount(at, weighted, len(alone))
-                for left, n in zip(rest, (n0[below], n1[below]), strict=True):
-                    left -= np.bincount(at, n, len(alone))
-                # What stands in contexts that weren't kept is coded together.
-                split += _log_kt(*rest)
-                weighted = np.logaddexp(alone, split) - math.log(2)
-                stop[d] = np.exp(alone - math.log(2) - weighted)
-            else:
-                weighted, stop[d] = alone, np.ones(len(alone))
-        mixed, left = np.zeros(cuts[1]), np.ones(cuts[1])
-        for d in range(DEPTH + 1):
-            own = slice(cuts[d], cuts[d + 1])
-            if d:
-                mixed, left = mixed[parents[d]], left[parents[d]]
-            one = (n1[own] + 0.5) / (n0[own] + n1[own] + 1)
-            self.levels.append((node[own], (mixed + left * one).astype(np.float32)))
-            mixed, left = mixed + left * stop[d] * one, left * (1 - stop[d])
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Log probability of each byte in its context."""
-        grams = grams.astype(np.int64)
-        total = np.zeros(len(grams))
-        for j in range(8):
-            sofar = (1 << j) | ((grams & 255) >> (8 - j))
-            one, open_ = np.full(len(grams), 0.5), np.arange(len(grams))
-            for d in range(DEPTH, -1, -1):
-                nodes, chance = self.levels[d]
-                if not len(open_) or not len(nodes):
-                    continue
-                key = (d << 56) | (grams[open_] & ((1 << (8 * (d + 1))) - 256)) | sofar[open_]
-                at = np.minimum(np.searchsorted(nodes, key), len(nodes) - 1)
-                met = nodes[at] == key
-                one[open_[met]] = chance[at[met]]
-                open_ = open_[~met]
-            total += np.log10(np.where((grams >> (7 - j)) & 1, one, 1 - one))
-        return total
+    return _log_gamma(zeros, 0) + _log_gamma(ones, 0) - _log_gamma(zeros + ones, 1) - math.log(math.pi)
+
+
+def _decisions(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The binary decisions of bytes in their contexts: ``node`` (the context, and in the last byte the bits so
+    far after a 1), counts of 0 and 1, and for each bit and byte its decision and value."""
+    node = np.stack([(grams & ~255) | (1 << j) | ((grams & 255) >> (8 - j)) for j in range(8)])
+    bit = np.stack([(grams >> (7 - j)) & 1 for j in range(8)])
+    node, at = np.unique(node.ravel(), return_inverse=True)
+    ones = np.bincount(at, (bit * n).ravel(), len(node))
+    return node, np.bincount(at, np.tile(n, 8), len(node)) - ones, ones, at.reshape(8, -1), bit
+
+
+def _climbed(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, split: np.ndarray | None, depth: int, to: int) -> tuple[list, tuple]:
+    """Weighs the decisions of context length ``depth``, and then those of shorter ones down to ``to``. ``split``: log
+    probability by longer contexts. Returns for each length the counts, the weight of stopping there and each
+    decision's place in the next shorter length; then node, counts and split of the first length not weighed."""
+    levels = []
+    for d in range(depth, to - 1, -1):
+        weighted, stop = _log_kt(zeros, ones), np.ones(len(node))
+        if split is not None:
+            alone = weighted - math.log(2)
+            weighted = np.logaddexp(alone, split - math.log(2))
+            stop = np.exp(alone - weighted)
+        node, up = np.unique(node & ((1 << (8 * d)) - 1), return_inverse=True)
+        levels.append((zeros, ones, stop, up))
+        zeros, ones, split = (np.bincount(up, x, len(node)) for x in (zeros, ones, weighted))
+    return levels, (node, zeros, ones, split)
+
+
+def _descended(levels: list, chance: np.ndarray, mixed: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Chance of a 1 for each decision of the longest context length, where a context not seen has that of the longest
+    one seen; and what shorter contexts give to it, and the weight they leave."""
+    for zeros, ones, stop, up in reversed(levels):
+        one = (ones + 0.5) / (zeros + ones + 1)
+        chance, mixed, left = chance[up], mixed[up], left[up]
+        chance = np.where(zeros + ones > 0, mixed + left * one, chance)
+        mixed, left = mixed + left * stop * one, left * (1 - stop)
+    return chance, mixed, left
+
+
+def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct bytes with contexts and their counts, in runs of whole branches, from rows in order of branches."""
+    held, size, least = [], 0, 1 << 18
+
+    def merged(values: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, at = np.unique(values, return_inverse=True)
+        return distinct, np.bincount(at, n, len(distinct))
+
+    for batch in batches:
+        held.append([batch.column(i).to_numpy() for i in (0, 1)])
+        size += batch.num_rows
+        if size >= least:
+            values, n = (np.concatenate(x) for x in zip(*held, strict=True))
+            branch = values & ((1 << (8 * (NEAR + 2))) - 256)
+            stop = int(np.append(-1, np.flatnonzero(branch != branch[-1]))[-1]) + 1
+            if stop:
+                yield merged(values[:stop], n[:stop])
+            held, size = [[values[stop:], n[stop:]]], len(values) - stop
+            least = max(1 << 18, 2 * size)
+    if size:
+        yield merged(*(np.concatenate(x) for x in zip(*held, strict=True)))
+
+
+def gram_scores(trained: DataFrame, asked: DataFrame) -> DataFrame:
+    """Log10 probability (``gain``) of each byte in its context (``value``) that is in ``trained``, which counts them (``n``), or in ``asked``."""
+    branch = F.expr(f"value & {(1 << (8 * (NEAR + 2))) - 256}L")
+    every = trained.select("value", "n").union(asked.select("value", F.lit(0).cast("long")).distinct())
+    every = every.repartition(branch).sortWithinPartitions(branch).checkpoint()
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams, n in _branches(batches):
+            _, sums = _climbed(*_decisions(grams, n)[:3], None, DEPTH, NEAR + 1)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in sums], ["node", "zeros", "ones", "split"])
+
+    sums = every.mapInArrow(near, "node long, zeros double, ones double, split double").groupBy("node")
+    top = sums.agg(*[F.sum(x).alias(x) for x in ("zeros", "ones", "split")]).toArrow().sort_by("node")
+    nodes, *rest = (top.column(x).to_numpy() for x in ("node", "zeros", "ones", "split"))
+    above = _descended(_climbed(nodes, *rest, NEAR, 0)[0], np.array([0.5]), np.zeros(1), np.ones(1)) if len(nodes) else ()
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams, n in _branches(batches):
+            node, zeros, ones, at, bit = _decisions(grams, n)
+            levels, (upper, *_) = _climbed(node, zeros, ones, None, DEPTH, NEAR + 1)
+            chance = _descended(levels, *(x[np.searchsorted(nodes, upper)] for x in above))[0][at]
+            # Single precision is enough, and halves what is shuffled.
+            gain = np.log10(np.where(bit == 1, chance, 1 - chance)).sum(0).astype(np.float32).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(gain)], ["value", "gain"])
+
+    return every.mapInArrow(apply, "value long, gain double")
+
+
+def chunks(docs: DataFrame) -> DataFrame:
+    """The texts (``kind`` 2) in chunks of about ``CHUNK`` bytes, and each chunk's distinct words (0) and bytes with contexts (1)."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size, held = TaskContext.get().partitionId() << 32, 0, [[], []]
+
+        def rows(kind: int, n: int, value: pa.Array, doc_id: pa.Array, text: pa.Array) -> pa.RecordBatch:
+            own = [pa.array(np.full(n, chunk)), pa.array(np.full(n, kind, np.int32)), value, doc_id, text]
+            return pa.RecordBatch.from_arrays(own, ["chunk", "kind", "value", "doc_id", "text"])
+
+        def lookups() -> Iterator[pa.RecordBatch]:
+            for kind in (0, 1):
+                values = np.unique(np.concatenate(held[kind])).view(np.int64)
+                yield rows(kind, len(values), pa.array(values), pa.nulls(len(values), pa.int64()), pa.nulls(len(values), pa.string()))
+
+        for part, data, offsets in text_slices(batches, limit=1 << 21):
+            n = part.num_rows
+            yield rows(2, n, pa.nulls(n, pa.int64()), pc.cast(part.column(0), pa.int64()), pc.cast(part.column(1), pa.string()))
+            held[0].append(np.unique(hashed_words(data, offsets)[0]))
+            held[1].append(np.unique(coded_bytes(data, offsets)[0]))
+            size += len(data)
+            if size >= CHUNK:
+                yield from lookups()
+                chunk, size, held = chunk + 1, 0, [[], []]
+        if held[0]:
+            yield from lookups()
+
+    return docs.select("doc_id", "text").mapInArrow(apply, "chunk long, kind int, value long, doc_id long, text string")
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -172,65 +237,59 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     texts), ``train_tokens``, ``base_score`` (log10 probability by word counts plus one), ``score`` (that of the
     context tree) and ``bits_per_byte`` of the tree's code.
 
-    Null texts are empty: an end alone. Counts of frequent words, of which there are at most
-    1 / SHARE, go to every task; the others are joined.
+    Null texts are empty: an end alone.
     """
-    checkpoint_root(docs.sparkSession)
-    found = counts(training).checkpoint()
+    spark = docs.sparkSession
+    folder = work_dir(spark, "language_model")
+    # Written tables take a fraction of the disk that checkpoints do.
+    found = counts(training)
+    found.write.option("compression", "zstd").parquet(f"{folder}/counts")
+    found = spark.read.schema(found.schema).parquet(f"{folder}/counts")
     totals = {x.kind: (x.n, x.size) for x in found.groupBy("kind").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("size")).collect()}
     texts = totals.get(2, (0, 0))[0]
     tokens, distinct = totals.get(0, (0, 0))[0] + texts, totals.get(0, (0, 0))[1] + (texts > 0)
-    coded = totals.get(1, (0, 0))[0]
-    kept = decisions(found.where("kind = 1")).where(F.col("n0") + F.col("n1") >= SHARE * coded).toArrow()
-    tree = ContextTree(*[kept.column(x).to_numpy() for x in ("node", "n0", "n1")])
-    words = found.where("kind = 0")
-    often = words.where(F.col("n") >= SHARE * tokens).select("value", "n").toArrow().sort_by("value")
-    known, gain = often.column("value").to_numpy(), np.log10(often.column("n").to_numpy() + 1.0)
     unseen, end = -math.log10(tokens + distinct + 1), math.log10(texts + 1)
 
+    cut = chunks(docs)
+    cut.write.option("compression", "zstd").parquet(f"{folder}/chunks")
+    cut = spark.read.schema(cut.schema).parquet(f"{folder}/chunks")
+    asked = cut.where("kind < 2").select("chunk", "kind", "value")
+    gains = gram_scores(found.where("kind = 1"), asked.where("kind = 1")).select(F.lit(1).alias("kind"), "value", "gain")
+    gains = gains.union(found.where("kind = 0").select("kind", "value", F.col("n").cast("double")))
+    looked_up = asked.join(gains, ["kind", "value"]).select("chunk", "kind", "value", "gain", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"))
+    rows = looked_up.union(cut.where("kind = 2").select("chunk", "kind", "value", F.lit(None).cast("double"), "doc_id", "text"))
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 33
-        for rows, data, offsets in text_slices(batches, limit=1 << 21):
-            grams, coded = coded_bytes(data, offsets)
-            distinct_grams, which = np.unique(grams, return_inverse=True)
-            total = np.add.reduceat(tree.log10(distinct_grams)[which], np.cumsum(coded) - coded)
-            hashes, first = hashed_words(data, offsets)
-            hashes, n = hashes.view(np.int64), rows.num_rows
-            row = np.repeat(np.arange(n), np.diff(first))
-            at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            met = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-            size = np.diff(first) + 1
-            base = size * unseen + end + np.bincount(row[met], gain[at[met]], n)
-            # A row for the text itself, then one for each word to look up.
-            other, rare = row[~met], hashes[~met]
-            m, ids = len(rare), pa.nulls(len(rare), pa.int64())
-            texts_of = rows.column(0)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([np.arange(n), other]) + number),
-                    pa.concat_arrays([texts_of.cast(pa.int64()), ids]),
-                    pa.array(np.concatenate([size, np.zeros(m, np.int64)])),
-                    pa.array(np.concatenate([np.bincount(row[met], minlength=n) + (texts > 0), np.zeros(m, np.int64)])),
-                    pa.array(np.concatenate([base, np.zeros(m)])),
-                    pa.array(np.concatenate([total, np.zeros(m)])),
-                    pa.array(np.concatenate([coded, np.zeros(m, np.int64)])),
-                    pa.array(np.concatenate([np.arange(n) + number, rare])),
-                    pa.array(np.append(np.zeros(n, bool), np.ones(m, bool))),
-                ],
-                ["row", "doc_id", "n_tokens", "n_known", "base", "score", "coded", "word", "rare"],
-            )
-            number += n
-
-    scored = docs.select("doc_id", "text").mapInArrow(
-        apply, "row long, doc_id long, n_tokens long, n_known long, base double, score double, coded long, word long, rare boolean"
-    )
-    rarely = words.where(F.col("n") < SHARE * tokens).select(F.col("value").alias("word"), "n")
-    met = scored.join(rarely, "word", "left").withColumn("n", F.when(F.col("rare"), F.col("n")))
-    out = met.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.count("n")).alias("n_known"),
-        (F.sum("base") + F.coalesce(F.sum(F.log10(F.col("n") + 1)), F.lit(0.0))).alias("base_score"), F.sum("score").alias("score"), F.sum("coded").alias("coded"),
-    )
-    return out.select(
-        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score",
-        (-F.col("score") / math.log10(2) / F.col("coded")).alias("bits_per_byte"),
-    )
+        chunk, held, known = None, [[], []], []
+        for batch in batches:
+            of, kinds = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            starts = np.flatnonzero(np.append(True, (of[1:] != of[:-1]) | (kinds[1:] != kinds[:-1]))[: len(of)]).tolist()
+            for a, b in zip(starts, [*starts[1:], len(of)], strict=True):
+                if of[a] != chunk:
+                    chunk, held, known = of[a], [[], []], []
+                part = batch.slice(a, b - a)
+                if kinds[a] < 2:
+                    held[kinds[a]].append([part.column(i).to_numpy() for i in (2, 3)])
+                    continue
+                if not known:
+                    for own in held:
+                        values, gain = (np.concatenate(x) for x in zip(*own, strict=True)) if own else (np.zeros(0, np.int64), np.zeros(0))
+                        order = np.argsort(values)
+                        known.append((values[order], gain[order]))
+                    held = [[], []]
+                for texts_of, data, offsets in text_slices([part], limit=1 << 21):
+                    n = texts_of.num_rows
+                    grams, coded = coded_bytes(data, offsets)
+                    total = np.add.reduceat(known[1][1][np.searchsorted(known[1][0], grams.view(np.int64))], np.cumsum(coded) - coded)
+                    hashes, first = hashed_words(data, offsets)
+                    hashes, row, size = hashes.view(np.int64), np.repeat(np.arange(n), np.diff(first)), np.diff(first) + 1
+                    values, gain = known[0]
+                    at = np.minimum(np.searchsorted(values, hashes), max(len(values) - 1, 0))
+                    met = values[at] == hashes if len(values) else np.zeros(len(hashes), bool)
+                    base = size * unseen + end + np.bincount(row[met], np.log10(gain[at[met]] + 1), n)
+                    columns = [size, np.bincount(row[met], minlength=n) + (texts > 0), np.full(n, tokens), base, total, -total / math.log10(2) / coded]
+                    yield pa.RecordBatch.from_arrays([texts_of.column(4), *map(pa.array, columns)], names)
+
+    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
+    names = [x.split()[0] for x in schema.split(", ")]
+    return rows.repartition("chunk").sortWithinPartitions("chunk", "kind").mapInArrow(apply, schema)

@@ -196,6 +196,14 @@ def test_word_scores_and_context_tree(docs, none):
     assert language_model.score(none, none).count() == 0
 
 
+def test_rare_contexts_count_in_a_large_training_text(spark):
+    # Made-up texts: five million bytes of common words, and a sentence that stands there three times.
+    common = spark.range(2500).select(F.col("id").alias("doc_id"), F.expr("repeat('lorem ipsum dolor sit ', 90)").alias("text"))
+    rare = spark.createDataFrame([(9000 + i, "quick zebras jump over wavy kegs by the fjord") for i in range(3)], "doc_id long, text string")
+    found = language_model.score(rare, common.union(rare)).collect()
+    assert len(found) == 3 and all(r.bits_per_byte < 3 for r in found)
+
+
 def test_classifiers_tell_held_out_texts(spark, docs, none):
     dice = random.Random(9)
     # Made-up texts: a third shouts, and another third holds one of two insults.
