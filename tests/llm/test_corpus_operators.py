@@ -221,6 +221,16 @@ def test_classifiers_tell_held_out_texts(spark, docs, none):
     assert quality.score(docs, quality.fit(none, none, none)).count() == docs.count()
 
 
+def test_a_copy_of_a_toxic_example_with_a_rare_insult_finds_it(spark):
+    # Made-up texts: each toxic example has an insult of its own.
+    name = lambda i: "".join(chr(97 + int(c)) for c in str(i))
+    rows = [(i, f"{WORDS[i % 25]} {WORDS[i // 25 % 25]} " + (f"insult{name(i)}" if i % 2 else "")) for i in range(200)]
+    made = spark.createDataFrame([*rows, (999, rows[57][1])], "doc_id long, text string")
+    labels = made.where("doc_id < 200").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    found = toxicity.score(made, toxicity.fit(made, labels)).where("doc_id = 999").first()
+    assert found.evidence[0] == 57
+
+
 def test_fingerprints_estimate_and_merge(docs):
     found = fingerprints.fingerprints(docs, {"text": "print"}, k=64).collect()
     assert all((r.print == "") == (not words_of(r.text)) for r in found)
