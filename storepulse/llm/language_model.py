@@ -196,7 +196,7 @@ def gram_scores(trained: DataFrame, asked: DataFrame) -> DataFrame:
             node, zeros, ones, at, bit = _decisions(grams, n)
             levels, (upper, *_) = _climbed(node, zeros, ones, None, DEPTH, NEAR + 1)
             chance = _descended(levels, *(x[np.searchsorted(nodes, upper)] for x in above))[0][at]
-            # Single precision is enough, and halves what is shuffled.
+            # Single precision is enough, and its zero bytes compress well.
             gain = np.log10(np.where(bit == 1, chance, 1 - chance)).sum(0).astype(np.float32).astype(float)
             yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(gain)], ["value", "gain"])
 
