@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from storepulse.llm import fingerprints as prints
 from storepulse.llm import language_model, quality, toxicity
+from storepulse.llm.centroids import clustered
 from storepulse.llm.mixing import mix
 from storepulse.llm.near_duplicates import near_duplicates
 from storepulse.llm.packing import default_tokenizer, packed, tokenized
+from storepulse.llm.repeated_lines import without_repeated_lines
 from storepulse.llm.repeated_passages import without_repeats
 from storepulse.llm.urls import filter_urls
 from storepulse.llm.vector_duplicates import near_duplicate_vectors
@@ -45,6 +47,11 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of 64 components around 40 centroids, which move five times."""
+    return clustered(spark.read.parquet(f"{folder}/embeddings.parquet"), size=64, count=40, rounds=5, seed=2)
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources takes from each document: sources
     weigh 5, 2 and 1 in turn, share one and a half times the words there are, and
@@ -101,6 +108,13 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without long lines that three documents or more hold,
+    of which the last one keeps them."""
+    found = without_repeated_lines(_documents(spark, folder).select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document by a context tree and by word counts;
     a seventh of the documents is not learned from."""
