@@ -40,7 +40,7 @@ class Encoder:
     join tokens across it; each distinct word is then encoded once.
 
     A run of letters is split off from what follows, as the tokenizer does itself;
-    words with an apostrophe, a mark of a special token or a character beyond ASCII after
+    words with an apostrophe, a mark of a special token or a character beyond ASCII next to
     a non-letter, where that might not hold, are encoded whole."""
 
     def __init__(self, path: str):
@@ -70,7 +70,8 @@ class Encoder:
         # Where a run of letters meets another character, inside words that allow it.
         after_letter = np.append(False, ~NOT_LETTER[data[:-1]] & NOT_LETTER[data[1:]] & ~SPACE[data[1:]])
         before_letter = np.append(False, NOT_LETTER[data[:-1]] & ~SPACE[data[:-1]] & ~NOT_LETTER[data[1:]])
-        risky = (data == ord("'")) | (data == ord("<")) | np.append(False, NOT_LETTER[data[:-1]] & (data[1:] >= 0x80) & ~SPACE[data[:-1]])
+        other, beyond = NOT_LETTER[data] & ~SPACE[data], data >= 0x80
+        risky = (data == ord("'")) | (data == ord("<")) | np.append(False, (other[:-1] & beyond[1:]) | (beyond[:-1] & other[1:]))
         risks = np.concatenate([[0], np.cumsum(risky)])
         cuts = np.flatnonzero(after_letter | before_letter)
         word = np.searchsorted(starts, cuts, "right") - 1
@@ -112,29 +113,45 @@ def best_fit(
     lengths: np.ndarray, tokens: int, documents: int, attention: float, weights: tuple[float, float, float]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece. Sequences are told apart by the
-    tokens they have left; of those with as many left, the last one changed is
-    looked at."""
+    tokens they have left. Of those with as many left, the last one changed is looked
+    at first; only if none of these has room under every capacity, all others are."""
     bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    stacks: list[list[tuple[int, int, float]]] = [[] for _ in range(tokens + 1)]
+    stacks: list[list[int]] = [[] for _ in range(tokens + 1)]
     slots, cost = np.full(tokens + 1, -1.0), np.full(tokens + 1, -1.0)
     rest = (np.arange(tokens + 1) / tokens) ** 2 * weights[0]
+    room, free, budget = np.zeros(len(lengths), np.int64), np.zeros(len(lengths)), np.zeros(len(lengths))
     made = 0
+
+    def left_over(room: np.ndarray, free: np.ndarray, budget: np.ndarray, n: int) -> np.ndarray:
+        return rest[room - n] + weights[1] * ((free - 1) / documents) ** 2 + weights[2] * ((budget - float(n) * n) / attention) ** 2
+
     for i in np.argsort(-lengths, kind="stable").tolist():
         n = int(lengths[i])
         need = float(n) * n
         fits = (slots[n:] >= 1) & (cost[n:] >= need)
+        which = -1
         if fits.any():
-            left = rest[: tokens + 1 - n] + weights[1] * ((slots[n:] - 1) / documents) ** 2 + weights[2] * ((cost[n:] - need) / attention) ** 2
-            level = n + int(np.argmin(np.where(fits, left, np.inf)))
-            which, free, budget = stacks[level].pop()
-            _, slots[level], cost[level] = stacks[level][-1] if stacks[level] else (0, -1, -1)
-        else:
-            level, which, free, budget = tokens, made, documents, attention
+            levels = n + np.flatnonzero(fits)
+            level = int(levels[np.argmin(left_over(levels, slots[levels], cost[levels], n))])
+            which = stacks[level].pop()
+        elif (slots[n:] >= 0).any():
+            open_ones = np.flatnonzero((room[:made] >= n) & (free[:made] >= 1) & (budget[:made] >= need))
+            if len(open_ones):
+                which = int(open_ones[np.argmin(left_over(room[open_ones], free[open_ones], budget[open_ones], n))])
+                level = int(room[which])
+                stacks[level].remove(which)
+        if which < 0:
+            level, which = tokens, made
+            room[which], free[which], budget[which] = tokens, documents, attention
             made += 1
+        else:
+            top = stacks[level][-1] if stacks[level] else None
+            slots[level], cost[level] = (-1, -1) if top is None else (free[top], budget[top])
         bins[i], offsets[i] = which, tokens - level
+        room[which], free[which], budget[which] = level - n, free[which] - 1, budget[which] - need
         if level > n:
-            stacks[level - n].append((which, free - 1, budget - need))
-            slots[level - n], cost[level - n] = free - 1, budget - need
+            stacks[level - n].append(which)
+            slots[level - n], cost[level - n] = free[which], budget[which]
     return bins, offsets
 
 
@@ -145,26 +162,29 @@ def packed(
     """Adds ``sequence_id`` and ``offset`` to every row with a ``length`` up to ``tokens``.
 
     ``documents`` and ``attention`` (the sum of squared lengths) bound a sequence further;
-    without them only tokens do. Rows are dealt out evenly in groups of about
-    ``PIECES``, which are packed on their own, so at most one sequence in thousands
-    stays part empty for it."""
+    without them only tokens do. Equal rows are placed one by one, columns named like the new
+    ones are replaced, and an empty table stays empty.
+
+    Only lengths are packed; their places are joined to the rows afterwards, so no task holds
+    more of a row than its length. Lengths are dealt out evenly in groups of about ``PIECES``, which
+    are packed on their own, so at most one sequence in thousands stays part empty for it."""
     checkpoint_root(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset").checkpoint()
-    schema = pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
-    groups = max(1, round(pieces.count() / PIECES))
-    at = pieces.columns.index("length")
+    pieces = pieces.drop("sequence_id", "offset")
+    rows = pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("number")).checkpoint()
+    groups = max(1, round(rows.count() / PIECES))
     documents, attention = documents or tokens, attention or float(tokens) ** 2
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = list(batches)
         if own:
-            rows = pa.Table.from_batches(own)
-            bins, offsets = best_fit(rows.column(at).to_numpy(), tokens, documents, attention, weights)
+            numbers, lengths = (np.concatenate([x.column(i).to_numpy() for x in own]) for i in (0, 1))
+            bins, offsets = best_fit(lengths, tokens, documents, attention, weights)
             first = TaskContext.get().partitionId() << 32
-            rows = rows.append_column("sequence_id", pa.array(bins + first)).append_column("offset", pa.array(offsets))
-            yield from rows.rename_columns(schema.names).to_batches()
+            yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(bins + first), pa.array(offsets)], ["number", "sequence_id", "offset"])
 
-    return pieces.repartition(groups).mapInArrow(apply, schema)
+    places = rows.select("number", "length").repartition(groups).mapInArrow(apply, "number long, sequence_id long, offset long")
+    # Written once, so that a repeated task can't place a part of the rows anew.
+    return rows.join(places.checkpoint(), "number").select("row.*", "sequence_id", "offset")
 
 
 def default_tokenizer() -> str:

@@ -19,6 +19,8 @@ from storepulse.llm.text_arrays import SPACE, hashed_words, prefix_hashes, span_
 
 # Most rows of each kind that the classifier is fitted on.
 SAMPLE = 20_000
+# Texts of this score or more count as good.
+GOOD = 0.7
 
 _NEWLINE = np.arange(256) == 0x0A
 _CLASSES = [

@@ -81,7 +81,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     found = quality.score(docs.select("doc_id", "text"), model)
     return found.select(
         "doc_id", _held_out(4, 2).alias("held_out"), F.col("quality").alias("score"),
-        (F.col("quality") >= 0.7).cast("int").alias("predicted"),
+        (F.col("quality") >= quality.GOOD).cast("int").alias("predicted"),
     )
 
 

@@ -19,9 +19,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from storepulse.llm.text_arrays import mix, prefix_hashes, span_hashes, text_slices
 from storepulse.session import work_dir
@@ -165,6 +167,14 @@ def _late_entries(batches: DataFrame) -> DataFrame:
     return batches.groupBy("bucket").applyInArrow(compared, "_doc long, _version long, start int, count int, part boolean")
 
 
+def whole_characters(kept: Column) -> Column:
+    """Text of the bytes that are left, without the rests of characters that a cut went through."""
+    def decoded(values: pd.Series) -> pd.Series:
+        return values.map(lambda x: x if x is None else bytes(x).decode("utf-8", "ignore"))
+
+    return F.pandas_udf(decoded, StringType())(kept)
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     ``kept``, the bytes left.

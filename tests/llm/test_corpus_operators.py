@@ -17,7 +17,7 @@ from storepulse.llm import fingerprints, language_model, quality, toxicity
 from storepulse.llm.components import components
 from storepulse.llm.mixing import mix
 from storepulse.llm.near_duplicates import near_duplicates, one_of_each
-from storepulse.llm.packing import best_fit, packed, tokenized
+from storepulse.llm.packing import Encoder, best_fit, packed, tokenized
 from storepulse.llm.repeated_passages import without_repeats
 from storepulse.llm.urls import filter_urls
 from storepulse.llm.vector_duplicates import near_duplicate_vectors
@@ -131,6 +131,34 @@ def test_packing_keeps_all_tokens_in_order(docs):
     assert max(at.values()) <= 64 and len(at) <= sum(at.values()) / 64 * 1.1 + 1
 
 
+def test_pipeline_with_clashing_columns(spark, tmp_out):
+    """All stages over documents whose further columns are named like those of the stages."""
+    extra = {x: F.lit("own") for x in ("quality", "size", "_source", "_id", "_version", "_kept", "_doc", "_runs", "copies", "length", "ids", "row")}
+    rows = [(i, f"{t} {i} \ufffd", s, len(t or "")) for i, (_, t, s, _) in enumerate(made_up_texts()[:45])] + [(900, None, None, None), (901, "", "s1", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long").withColumns(extra)
+    docs.write.parquet(f"{tmp_out}/documents.parquet")
+    labels = [(i, int(i % 3 > 0), 0) for i in range(0, 40, 2)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_out}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, tmp_out)
+        assert kept.columns == docs.columns and {r.size for r in kept.select("size").collect()} <= {"own"}
+        assert all("\ufffd" in r.text for r in kept.where("text like '%Edited%'").collect())
+    assert corpus_pipeline.run(spark, tmp_out).columns == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+
+
+def test_tokens_of_mixed_scripts_and_marks():
+    """Random strings of letters, digits, symbols and spaces from several scripts."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    dice = random.Random(2)
+    signs = "abzAZéÉßÄжЖ中あ09²½'<>|,.;:!?\"-_()[]{}/\\@#€”“…—–·×÷°\u0301\u200b\u3000😀ªºⅣ "
+    texts = ["".join(dice.choices(signs, k=dice.choice([3, 6, 12]))) for _ in range(20_000)]
+    raw = [x.encode() for x in texts]
+    encoder = Encoder(path)
+    ids, upto = encoder.encode(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    own = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(upto[:-1], upto[1:], strict=True)] == [x.ids for x in own]
+
+
 def test_pipeline_returns_the_tokens_of_its_sequences(spark, docs):
     found = corpus_pipeline.sequences(spark, docs, "").collect()
     assert len(found) >= docs.count() and all(len(r.ids) == 4 * r.length for r in found)
@@ -144,6 +172,19 @@ def test_best_fit_keeps_every_capacity():
         assert own.sum() <= 100 and len(own) <= 3 and ((own**2).sum() <= 5000 or len(own) == 1)
 
 
+def test_best_fit_opens_a_sequence_only_if_no_other_has_room():
+    lengths = np.random.default_rng(2).integers(1, 40, 300)
+    bins, _ = best_fit(lengths, 100, 4, 2000.0, (1.0, 0.1, 0.1))
+    tokens, held, cost = np.zeros((3, 300))
+    seen = 0
+    for i in np.argsort(-lengths, kind="stable"):
+        n, b = lengths[i], bins[i]
+        if b == seen:
+            assert not ((tokens + n <= 100) & (held < 4) & (cost + n * n <= 2000))[:seen].any()
+            seen += 1
+        tokens[b], held[b], cost[b] = tokens[b] + n, held[b] + 1, cost[b] + n * n
+
+
 def test_mix_comes_near_its_targets(spark, none):
     rows = [(i, "w " * (1 + i % 7), [None, "a", "b", "c"][i % 4 if i % 3 else 1]) for i in range(3000)]
     found = mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), [5.0, 2.0, 1.0], total=1.5, passes=2).toPandas()
