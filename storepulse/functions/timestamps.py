@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.values import variant_kind
 
-# ISO 8601 date, optionally followed by 'T' or ' ', HH:mm:ss, a fraction and
-# a 'Z' or +hh:mm offset (hours 00-23, minutes 00-59). Group 1 is the date,
-# group 2 the clock time.
+# ISO 8601 date (group 1), optionally followed by 'T' or ' ' and a time (group 2) of
+# hours, minutes and seconds, with a fraction if it has seconds, and by 'Z' or an offset.
+# Separators stand everywhere in a date or time, or nowhere.
 ISO_DATE_TIME = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.[0-9]+)?(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?)?\z"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})"
+    r"(?:[T ]((?:[0-9]{2}:[0-9]{2}:[0-9]{2}|[0-9]{6})(?:[.,][0-9]+)?|[0-9]{2}(?::?[0-9]{2})?)"
+    r"(?:Z|[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?)?)?\z"
 )
+# Year, week and day of an ISO week date, and what follows it.
+ISO_WEEK_DATE = r"^([0-9]{4})(?:-W([0-9]{2})(?:-([1-7]))?|W([0-9]{2})([1-7])?)((?:[T ].*)?)\z"
 # Exactly 'yyyy-MM-dd HH:mm:ss'.
 WALL_CLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -25,11 +28,26 @@ def _real_time(text: Column) -> Column:
     return ~text.startswith("0000") & text.try_cast("timestamp_ntz").isNotNull()
 
 
+def _calendar_text(text: Column) -> Column:
+    """A week date as ``yyyy-MM-dd`` (without a day, its Monday) with what follows it, and null if
+    the year has no such week; any other text as it is."""
+    part = lambda *groups: F.concat(*[F.regexp_extract(text, ISO_WEEK_DATE, i) for i in groups])
+    year, week = part(1), part(2, 4).try_cast("int")
+    day = F.coalesce(part(3, 5).try_cast("int"), F.lit(1))
+    # The fourth of January always lies in the first week.
+    fourth = F.concat(year, F.lit("-01-04")).try_cast("date")
+    date = F.date_add(fourth, (week - 1) * 7 + day - 1 - F.weekday(fourth))
+    real = (week > 0) & (F.extract(F.lit("YEAROFWEEK"), date) == year.try_cast("int")) & (F.year(date) < 10000)
+    return F.when(text.rlike(ISO_WEEK_DATE), F.when(real, F.concat(date.cast("string"), part(6)))).otherwise(text)
+
+
 def normalize_time_text(text: Column) -> Column:
     """ISO date or date-time text as ``yyyy-MM-dd HH:mm:ss`` on its own wall
-    clock (fraction and offset dropped, not converted; a date alone gives
-    00:00:00); null when the text is not a valid ISO time."""
-    clock = F.rpad(F.regexp_replace(text, ISO_DATE_TIME, "$1 $2"), 19, "00:00:00")
+    clock (fraction and offset dropped, not converted; what is missing of the time is
+    zero); null when the text is not a valid ISO time."""
+    text = _calendar_text(text)
+    digits = F.regexp_replace(F.regexp_replace(text, ISO_DATE_TIME, "$1$2"), "[^0-9]", "")
+    clock = F.regexp_replace(F.rpad(digits, 14, "0"), "^(....)(..)(..)(..)(..)(..)$", "$1-$2-$3 $4:$5:$6")
     return F.when(text.rlike(ISO_DATE_TIME) & _real_time(clock), clock)
 
 

@@ -16,7 +16,7 @@ from storepulse.functions.text import strip_ws
 # Text accepted by the integer rule: an optional minus and ASCII digits.
 INTEGER_TEXT = r"^-?[0-9]+\z"
 # Text accepted by the float rule: plain decimal or exponent form.
-DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]+)?|\.[0-9]+)(e-?[0-9]+)?\z"
+DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE]-?[0-9]+)?\z"
 # Text a CSV reader takes as a number (signs, padding and dots allowed).
 NUMERIC_TEXT = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 

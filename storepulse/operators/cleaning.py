@@ -134,18 +134,23 @@ def _sql_float(value: str) -> str:
         WHEN 'BOOLEAN' THEN CASE WHEN ({value} ->> '$') = 'true' THEN 1.0 ELSE 0.0 END
         WHEN 'UBIGINT' THEN {number} WHEN 'BIGINT' THEN {number}
         WHEN 'DOUBLE' THEN CASE WHEN isfinite({number}) THEN {number} END
-        WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match({text}, '-?([0-9]+([.][0-9]+)?|[.][0-9]+)(e-?[0-9]+)?')
+        WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match({text}, '-?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE]-?[0-9]+)?')
             AND isfinite({parsed}) THEN {parsed} END
     END"""
 
 
-ISO_SQL = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:[.][0-9]+)?(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?)?$"
+ISO_SQL = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})"
+    r"(?:[T ]((?:[0-9]{2}:[0-9]{2}:[0-9]{2}|[0-9]{6})(?:[.,][0-9]+)?|[0-9]{2}(?::?[0-9]{2})?)"
+    r"(?:Z|[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?)?)?$"
+)
 
 
 def _sql_time(value: str) -> str:
-    """The review time rule over a JSON value expression."""
+    """The review time rule over a JSON value expression, apart from week dates."""
     text = f"({value} ->> '$')"
-    clock = f"rpad(regexp_replace({text}, '{ISO_SQL}', '\\1 \\2'), 19, '00:00:00')"
+    digits = f"rpad(regexp_replace(regexp_replace({text}, '{ISO_SQL}', '\\1\\2'), '[^0-9]', '', 'g'), 14, '0')"
+    clock = f"regexp_replace({digits}, '^(....)(..)(..)(..)(..)(..)$', '\\1-\\2-\\3 \\4:\\5:\\6')"
     return f"""CASE json_type({value})
         WHEN 'VARCHAR' THEN CASE WHEN {text} = '' THEN NULL
             WHEN regexp_matches({text}, '{ISO_SQL}') AND TRY_CAST({clock} AS TIMESTAMP) IS NOT NULL THEN {clock}

@@ -263,6 +263,26 @@ def test_reply_activity_edges(spark):
     assert got["b"] == ("b", 1, 1, 100.0, None)
 
 
+def test_every_form_of_times_and_decimals(spark):
+    """Dates, times and offsets in all combinations, and decimals, against plain Python."""
+    import brute_force
+
+    dates = ["2026-01-01", "20260101", "2026-W01-4", "2026W014", "2026-W01", "2026W01", "2020-W53-7", "2026-W53-1", "2026-W00", "2026-0101", "2026W01-4", "2026-W014",
+             "2026-02-30", "2026", "202601", "0001-01-01", "0000-01-01", "9999-W52-7", "2026-W01-8", "junk"]
+    times = ["", "T10", " 10:30", "T1030", "T10:30:15", " 103015", "T10:30:15.987", "T103015,9876543", "T10:30,5", "T10:3015", "T25", "T10:61", "t10", "T", "T10:30:15 "]
+    offsets = ["", "Z", "+05", "-0530", "+05:30", "+24:00", "+05:60", "z", "+5"]
+    texts = [d + t + o for d in dates for t in times for o in offsets]
+    rows = spark.createDataFrame([(json.dumps(x),) for x in texts], "text string")
+    got = [r.at for r in rows.select(normalize_timestamp_value(F.try_parse_json("text")).alias("at")).collect()]
+    assert dict(zip(texts, got, strict=True)) == {x: brute_force.normalize_ts(x) for x in texts}
+    assert sum(a != b for a, b in zip(texts, got, strict=True)) > 500
+
+    decimals = ["4.", "1E3", "1e-3", "-.5E2", "4,5", " 1e+3 ", ".", "-", "e3", "1e", "1.e2", "4.7.", "1d", "0x10", "nan", "inf", "1e999", "--1", "١"]
+    rows = spark.createDataFrame([(json.dumps(x),) for x in decimals], "text string")
+    got = [r.n for r in rows.select(float_from_json_text(F.col("text")).alias("n")).collect()]
+    assert dict(zip(decimals, got, strict=True)) == {x: brute_force.parse_float(x) for x in decimals}
+
+
 def test_lines_and_values_with_trailing_parts(spark):
     """Made-up lines and values that are right but for what follows them."""
     from storepulse.functions.timestamps import normalize_time_text, wall_clock_timestamp
@@ -280,7 +300,7 @@ def test_lines_and_values_with_trailing_parts(spark):
         normalize_time_text(F.col("at")).alias("at"), wall_clock_timestamp(F.col("at")).alias("clock"),
         float_from_json_text(F.col("listed")).alias("listed"), count_from_text(F.col("thumbs")).alias("thumbs"), float_from_json_text(F.col("score")).alias("score"),
     ).first()
-    assert tuple(row) == (None, None, None, 9007199254740993, None)
+    assert tuple(row) == (None, None, None, 9007199254740993, 1000.0)
 
 
 def test_streams_only_the_named_table(spark, tmp_path):
