@@ -8,10 +8,10 @@ them in DuckDB and compares the results with the Spark jobs.
 
 from __future__ import annotations
 
-from storepulse.operators import audit, boards, cleaning, enrich, kpis, prepare, selection, trends, versions
+from storepulse.operators import audit, boards, cleaning, complaints, enrich, history, kpis, prepare, selection, trends, versions
 from storepulse.plans import refresh, serve
 from storepulse.sources import review_lines
-from storepulse.streaming import landing
+from storepulse.streaming import landing, refresh as stream_refresh
 
 
 def duckdb_statements() -> dict[str, str]:
@@ -60,6 +60,10 @@ def duckdb_statements() -> dict[str, str]:
         "app_kpis_with_listing": enrich.APP_KPIS_WITH_LISTING_SQL,
         "export_clean_csv": serve.EXPORT_CLEAN_CSV_SQL,
         "land_reviews_incrementally": landing.LAND_REVIEWS_INCREMENTALLY_SQL,
+        "incremental_refresh": stream_refresh.INCREMENTAL_REFRESH_SQL,
+        "review_history": history.REVIEW_HISTORY_SQL,
+        "complaint_words": complaints.COMPLAINT_WORDS_SQL,
+        "rating_turning_points": complaints.RATING_TURNING_POINTS_SQL,
         "monthly_app_kpis": trends.MONTHLY_APP_KPIS_SQL,
         "reply_activity": trends.REPLY_ACTIVITY_SQL,
         "version_ratings": trends.VERSION_RATINGS_SQL,

@@ -74,7 +74,7 @@ def float_from_variant(v: Column) -> Column:
     )
 
 
-def _json_value(text: Column) -> Column:
+def json_value_of_text(text: Column) -> Column:
     """The one value that JSON text holds; null if more text follows it."""
     whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     return F.when(F.try_variant_get(whole, "$[1]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "variant"))
@@ -82,12 +82,12 @@ def _json_value(text: Column) -> Column:
 
 def int_from_json_text(text: Column) -> Column:
     """The integer rule applied to a column holding JSON text."""
-    return int_from_variant(_json_value(text))
+    return int_from_variant(json_value_of_text(text))
 
 
 def float_from_json_text(text: Column) -> Column:
     """The float rule applied to a column holding JSON text."""
-    return float_from_variant(_json_value(text))
+    return float_from_variant(json_value_of_text(text))
 
 
 def number_from_text(text: Column) -> Column:

@@ -16,14 +16,16 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storepulse.constants import HITS_PER_SEARCH, PINNED_APP, REVIEWS_PER_APP_CAP
-from storepulse.operators import audit, boards, cleaning, enrich, kpis, prepare, selection, trends, versions
+from storepulse.operators import audit, boards, cleaning, complaints, enrich, history, kpis, prepare, selection, trends, versions
 from storepulse.plans import dashboard, ingest, refresh, serve, transform
 from storepulse.session import work_dir
-from storepulse.sources import landing, review_lines
+from storepulse.sources import landing, raw_layer, review_lines
 from storepulse.sources.runs import new_run
 from storepulse.streaming import landing as stream_landing
+from storepulse.streaming import refresh as stream_refresh
 
 
 # Shared inputs -------------------------------------------------------------
@@ -145,6 +147,24 @@ def latest_review_versions(spark: SparkSession, landing_dir: str, out_dir: str |
     return merged.select(*cleaning.CLEAN_REVIEW_COLUMNS)
 
 
+def review_history(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each review with its period, merged into the history at ``out_dir``."""
+    rows = cleaning.typed_reviews(_parsed_reviews(spark, landing_dir), passthrough=("fetched_at",))
+    return history.merge_history(spark, out_dir or work_dir(spark, "review_history"), rows)
+
+
+def write_raw_jsonl(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The raw layer written as JSON Lines, in place of the last one, and read back."""
+    with _run(spark, "write_raw_jsonl", out_dir) as out:
+        raw_layer.write_raw_jsonl(landing.app_listings(spark, landing_dir), landing.review_lines(spark, landing_dir), out)
+    return raw_layer.read_raw_jsonl(spark, out)
+
+
+def profile_raw_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How often each raw field is missing or holds each JSON type."""
+    return raw_layer.profile_raw_fields(landing.app_listings(spark, landing_dir), landing.review_lines(spark, landing_dir))
+
+
 # Analysis table and KPIs -----------------------------------------------------
 
 
@@ -209,6 +229,22 @@ def app_kpis_with_listing(spark: SparkSession, landing_dir: str) -> DataFrame:
     return enrich.app_kpis_with_listing(_app_kpi_rows(spark, landing_dir), apps)
 
 
+def _current_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The prepared current version of each review."""
+    rows = cleaning.typed_reviews(_parsed_reviews(spark, landing_dir), passthrough=("fetched_at",))
+    return prepare.prepare_reviews(versions.latest_review_versions(rows.withColumn("app_name", F.lit(None).cast("string"))))
+
+
+def complaint_words(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The words that set each app's low-rated reviews apart from its others."""
+    return complaints.complaint_words(_current_reviews(spark, landing_dir))
+
+
+def rating_turning_points(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The date at which each app's ratings changed most."""
+    return complaints.rating_turning_points(_current_reviews(spark, landing_dir))
+
+
 def serve_kpi_tables(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """The serve job: writes both KPI tables, returns the app table."""
     with _run(spark, "serve_kpi_tables", out_dir) as out:
@@ -377,14 +413,27 @@ def full_refresh(
         return refresh.full_refresh(*_landed(spark, landing_dir), out, k, cap, pinned, single)
 
 
-def land_reviews_incrementally(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Streams the landed review lines into a raw log and returns the log."""
-    out = out_dir or work_dir(spark, "land_reviews_incrementally")
+def _line_stream(spark: SparkSession, landing_dir: str) -> tuple[str, StructType]:
+    """Source pattern and schema for streaming the landed review lines."""
     table = landing.table_path(landing_dir, landing.REVIEW_LINES)
     # A pattern that only this name matches: streams take a table that is one
     # file by pattern only, and a table folder in the same way.
-    source = f"{table[:-1]}[{table[-1]}]"
-    stream_landing.land_available(
-        spark, source, f"{out}/raw_log", f"{out}/checkpoint", spark.read.parquet(table).schema, max_files_per_trigger=1000
-    )
+    return f"{table[:-1]}[{table[-1]}]", spark.read.parquet(table).schema
+
+
+def land_reviews_incrementally(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams the landed review lines into a raw log and returns the log."""
+    out = out_dir or work_dir(spark, "land_reviews_incrementally")
+    source, schema = _line_stream(spark, landing_dir)
+    stream_landing.land_available(spark, source, f"{out}/raw_log", f"{out}/checkpoint", schema, max_files_per_trigger=1000)
     return stream_landing.read_raw_log(spark, f"{out}/raw_log")
+
+
+def incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams the landed review lines into the current reviews and both KPI tables at
+    ``out_dir``, in which a review counts once however often it was fetched; returns the
+    per-app KPIs."""
+    out = out_dir or work_dir(spark, "incremental_refresh")
+    source, schema = _line_stream(spark, landing_dir)
+    tables = stream_refresh.refresh_available(spark, source, landing.app_listings(spark, landing_dir), out, schema)
+    return tables.read(stream_refresh.APP_KPIS, stream_refresh.APP_KPIS_SCHEMA)

@@ -168,6 +168,11 @@ def app_kpis(prepared: DataFrame, low_max: int = LOW_RATING_MAX, titles: DataFra
             _first_name().alias("app_name"),
         )
     )
+    return rounded_app_kpis(per_app)
+
+
+def rounded_app_kpis(per_app: DataFrame) -> DataFrame:
+    """The fourteen KPI columns from each app's sums, median, first and last time and name."""
     n = F.col("n")
     days = whole_days_between(F.col("first_at"), F.col("last_at"))
     return per_app.select(

@@ -14,9 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators.cleaning import CLEAN_REVIEW_COLUMNS, CLEAN_REVIEWS_CTE
-from storepulse.sources.runs import last_run, new_run
+from storepulse.session import checkpoint_root
+from storepulse.sources.parted import Change, PartedTables
 
 VERSION_COLUMNS = ["fetched_at", *CLEAN_REVIEW_COLUMNS]
+CURRENT_REVIEWS = "current_reviews"
+CURRENT_SCHEMA = (
+    "fetched_at timestamp, src_seq long, app_id string, app_name string, reviewId string, userName string, "
+    "score long, content string, thumbsUpCount long, at string, came boolean"
+)
 
 
 def latest_review_versions(reviews: DataFrame) -> DataFrame:
@@ -36,20 +42,33 @@ def latest_review_versions(reviews: DataFrame) -> DataFrame:
     )
 
 
+def merge_versions(change: Change, reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merges clean ``reviews`` with their ``fetched_at`` into the stored current ones. Only the parts
+    that their IDs fall into are read and written. Returns the versions that came, and
+    those that they replaced."""
+    tables = change.tables
+    checkpoint_root(tables.spark)
+    latest = latest_review_versions(reviews).withColumn("came", F.lit(True)).checkpoint()
+    parts = tables.touched(latest, "reviewId")
+    stored = tables.read(CURRENT_REVIEWS, CURRENT_SCHEMA, parts).withColumn("came", F.lit(False))
+    newest = F.max(F.struct(*VERSION_COLUMNS, "came")).alias("v")
+    merged = stored.unionByName(latest).groupBy("reviewId").agg(newest).select("v.*")
+    change.replace(CURRENT_REVIEWS, merged, ["reviewId"], parts)
+    came = change.read(CURRENT_REVIEWS, CURRENT_SCHEMA, parts).where("came")
+    return came.select(*VERSION_COLUMNS), stored.join(came.select("reviewId"), "reviewId", "left_semi").select(*VERSION_COLUMNS)
+
+
 def upsert_review_versions(spark: SparkSession, table_path: str, increment: DataFrame) -> DataFrame:
     """Merges ``increment`` into the keyed table at ``table_path`` and
     returns the new table.
 
-    The merged rows are a new run of the table's folder: the stored table stays
-    as it is until they are complete, and after a failure it is still current.
+    The stored table stays as it is until the merged parts are complete, and after a
+    failure it is still current.
     """
-    rows = increment.select(*VERSION_COLUMNS)
-    current = last_run(spark, table_path)
-    if current:
-        rows = spark.read.parquet(current).select(*VERSION_COLUMNS).unionByName(rows)
-    with new_run(spark, table_path) as merged:
-        latest_review_versions(rows).write.parquet(merged)
-    return spark.read.parquet(merged)
+    tables = PartedTables(spark, table_path)
+    with tables.changing() as change:
+        merge_versions(change, increment)
+    return tables.read(CURRENT_REVIEWS, CURRENT_SCHEMA).select(*VERSION_COLUMNS)
 
 
 # DuckDB statement over the landed tables, for checking the jobs above.
@@ -62,3 +81,14 @@ SELECT src_seq, app_id, app_name, reviewId, userName, score, content, thumbsUpCo
     FROM clean_reviews WHERE reviewId IS NOT NULL
 ) WHERE k = 1"""
 )
+
+
+def over_current_reviews(later: str) -> str:
+    """CTEs that start with the clean reviews, changed so that those after them see the
+    current version of each review only."""
+    current = """,
+current_reviews AS (
+    SELECT * FROM clean_reviews WHERE reviewId IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY reviewId ORDER BY fetched_at DESC, src_seq DESC) = 1
+)"""
+    return CLEAN_REVIEWS_CTE + current + later.removeprefix(CLEAN_REVIEWS_CTE).replace("FROM clean_reviews", "FROM current_reviews")

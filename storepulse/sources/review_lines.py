@@ -52,13 +52,22 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:
     """One row per line holding one JSON object, stamped with the line's own
-    ``appId`` (an ``appId`` key inside the object is ignored).
+    ``appId`` (an ``appId`` key inside the object is ignored)."""
+    return _rows_of_lines(lines, F.col("_is_object"))
 
-    Each line yields zero or one review through a generator, so the JSON is
-    parsed once per line and later filters on review fields are not pushed
-    into (and repeated by) the parsing projection.
-    """
-    doc = F.col("_doc")
+
+def parse_all_lines(lines: DataFrame) -> DataFrame:
+    """One row per line that is not blank, as in :func:`parse_review_lines`. Lines that are not
+    one JSON object stand in ``bad_line`` and have no review fields. For jobs that need
+    both kinds and write them once."""
+    return _rows_of_lines(lines, ~F.col("_blank"), F.when(~F.col("_is_object"), F.col("line")).alias("bad_line"))
+
+
+def _rows_of_lines(lines: DataFrame, keep: Column, *more: Column) -> DataFrame:
+    """Each line yields zero or one row through a generator, so the JSON is parsed once
+    per line and later filters on review fields are not pushed into (and repeated by) the
+    parsing projection."""
+    doc = F.when(F.col("_is_object"), F.col("_doc"))
     has_nan = F.col("_text").contains("NaN")
 
     def variant_field(name: str) -> Column:
@@ -74,8 +83,9 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
         doc["replyContent"].alias("replyContent"),
         doc["repliedAt"].alias("repliedAt"),
         doc["appVersion"].alias("appVersion"),
+        *more,
     )
-    zero_or_one = F.filter(F.array(review), lambda _: F.col("_is_object"))
+    zero_or_one = F.filter(F.array(review), lambda _: keep)
     return classify_lines(spread(lines)).select(
         "src_seq", "crawl_id", "page", "fetched_at", "appId", F.inline(zero_or_one)
     )

@@ -30,6 +30,12 @@ def _runs(spark: SparkSession, folder: str, inside: str = "") -> list[str]:
     return sorted((path.getParent() if inside else path).getName() for path in found)
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders that a path pattern finds."""
+    path, files = _path(spark, pattern)
+    return sorted(status.getPath().getName() for status in files.globStatus(path) or [])
+
+
 def last_run(spark: SparkSession, folder: str) -> str | None:
     """The newest finished run under ``folder``, or None before the first."""
     finished = _runs(spark, folder, f"/{FINISHED}")

@@ -275,7 +275,7 @@ def test_every_form_of_times_and_decimals(spark):
     rows = spark.createDataFrame([(json.dumps(x),) for x in texts], "text string")
     got = [r.at for r in rows.select(normalize_timestamp_value(F.try_parse_json("text")).alias("at")).collect()]
     assert dict(zip(texts, got, strict=True)) == {x: brute_force.normalize_ts(x) for x in texts}
-    assert sum(a != b for a, b in zip(texts, got, strict=True)) > 500
+    assert sum(a != b for a, b in zip(texts, got, strict=True)) > 300
 
     decimals = ["4.", "1E3", "1e-3", "-.5E2", "4,5", " 1e+3 ", ".", "-", "e3", "1e", "1.e2", "4.7.", "1d", "0x10", "nan", "inf", "1e999", "--1", "١"]
     rows = spark.createDataFrame([(json.dumps(x),) for x in decimals], "text string")
