@@ -8,7 +8,7 @@ them in DuckDB and compares the results with the Spark jobs.
 
 from __future__ import annotations
 
-from storepulse.operators import audit, boards, cleaning, complaints, enrich, history, kpis, prepare, selection, trends, versions
+from storepulse.operators import audit, boards, cleaning, complaints, enrich, history, kpis, prepare, selection, store_scores, trends, versions
 from storepulse.plans import refresh, serve
 from storepulse.sources import review_lines
 from storepulse.streaming import landing, refresh as stream_refresh
@@ -62,6 +62,7 @@ def duckdb_statements() -> dict[str, str]:
         "land_reviews_incrementally": landing.LAND_REVIEWS_INCREMENTALLY_SQL,
         "incremental_refresh": stream_refresh.INCREMENTAL_REFRESH_SQL,
         "review_history": history.REVIEW_HISTORY_SQL,
+        "score_at_fetch": store_scores.SCORE_AT_FETCH_SQL,
         "complaint_words": complaints.COMPLAINT_WORDS_SQL,
         "rating_turning_points": complaints.RATING_TURNING_POINTS_SQL,
         "monthly_app_kpis": trends.MONTHLY_APP_KPIS_SQL,

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storepulse.constants import HITS_PER_SEARCH, PINNED_APP, REVIEWS_PER_APP_CAP
-from storepulse.operators import audit, boards, cleaning, complaints, enrich, history, kpis, prepare, selection, trends, versions
+from storepulse.operators import audit, boards, cleaning, complaints, enrich, history, kpis, prepare, selection, store_scores, trends, versions
 from storepulse.plans import dashboard, ingest, refresh, serve, transform
 from storepulse.session import work_dir
 from storepulse.sources import landing, raw_layer, review_lines
 from storepulse.sources.runs import new_run
 from storepulse.streaming import landing as stream_landing
+from storepulse.streaming import medians as stream_medians
 from storepulse.streaming import refresh as stream_refresh
 
 
@@ -245,6 +246,19 @@ def rating_turning_points(spark: SparkSession, landing_dir: str) -> DataFrame:
     return complaints.rating_turning_points(_current_reviews(spark, landing_dir))
 
 
+def score_at_fetch(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every review beside the store score that its app's listing showed when it was fetched."""
+    rows = cleaning.typed_reviews(_parsed_reviews(spark, landing_dir), passthrough=("fetched_at",))
+    return store_scores.score_at_fetch(rows, landing.app_listings(spark, landing_dir))
+
+
+def period_medians(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Median thumbs-up counts per app and month, year and all time, from the summaries at
+    ``out_dir``, to which new review lines are added first."""
+    source, schema = _line_stream(spark, landing_dir)
+    return stream_medians.period_medians(stream_medians.summarize_available(spark, source, out_dir or work_dir(spark, "period_medians"), schema))
+
+
 def serve_kpi_tables(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """The serve job: writes both KPI tables, returns the app table."""
     with _run(spark, "serve_kpi_tables", out_dir) as out:

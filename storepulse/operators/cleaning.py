@@ -125,7 +125,7 @@ def _sql_int(value: str) -> str:
     END"""
 
 
-def _sql_float(value: str) -> str:
+def sql_float(value: str) -> str:
     """The float rule over a JSON value expression."""
     text = f"trim(replace(replace({value} ->> '$', ',', ''), '+', ''), {SQL_WHITESPACE})"
     number = f"TRY_CAST({value} ->> '$' AS DOUBLE)"
@@ -201,14 +201,14 @@ SELECT src_seq, app_id, app_name, reviewId, userName, score, content, thumbsUpCo
 LATEST_APP_TITLES_SQL = "WITH " + LATEST_APP_TITLES_CTE + "\nSELECT appId, title FROM latest_app_titles"
 CLEAN_APPS_SQL = f"""
 SELECT src_seq, appId, title, developer,
-       {_sql_float("TRY_CAST(score AS JSON)")} AS score,
+       {sql_float("TRY_CAST(score AS JSON)")} AS score,
        {_sql_int("TRY_CAST(ratings AS JSON)")} AS ratings,
        {_sql_int("TRY_CAST(installs AS JSON)")} AS installs,
        genre,
-       {_sql_float("TRY_CAST(price AS JSON)")} AS price
+       {sql_float("TRY_CAST(price AS JSON)")} AS price
 FROM app_listings"""
 PARSE_FLOAT_VALUES_SQL = f"""
-SELECT src_seq, {_sql_float("TRY_CAST(score AS JSON)")} AS score, {_sql_float("TRY_CAST(price AS JSON)")} AS price
+SELECT src_seq, {sql_float("TRY_CAST(score AS JSON)")} AS score, {sql_float("TRY_CAST(price AS JSON)")} AS price
 FROM app_listings"""
 PARSE_INT_VALUES_SQL = (
     "WITH "

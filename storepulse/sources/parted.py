@@ -86,6 +86,13 @@ class Change:
         for found in folders(self.tables.spark, f"{folder}/part=*"):
             held[int(found.removeprefix("part="))] = f"{folder}/{found}"
 
+    def put(self, name: str, number: int, rows: DataFrame) -> None:
+        """Stores ``rows`` as one part of a table whose parts the caller numbers, in the place of
+        what that part held."""
+        path = f"{self.run}/{name}"
+        rows.write.parquet(path)
+        self.paths.setdefault(name, {})[number] = path
+
     def read(self, name: str, schema: str, parts: Iterable[int] | None = None) -> DataFrame:
         """As :meth:`PartedTables.read`, with the new contents."""
         return _read(self.tables.spark, self.paths, name, schema, parts)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections import defaultdict
 
 import pytest
 from conftest import as_rows, assert_same_rows, landing
 from pyspark.sql import functions as F
 
 from storepulse import jobs
-from storepulse.operators import cleaning, history, kpis, prepare, versions
+from storepulse.operators import cleaning, history, kpis, prepare, store_scores, versions
 from storepulse.sources.parted import PartedTables
-from storepulse.streaming import refresh
+from storepulse.streaming import medians, refresh
 
 
 def split_landing(spark, case, folder, parts):
@@ -88,3 +90,34 @@ def test_late_fetches_split_and_join_periods(spark, tmp_out):
     # A later arrival of the same fetch has other stars, which joins the periods again.
     assert add((4, 4, 5)) == [(1, 1, None, 5)]
     assert add((4, 2, 1), (12, 9, None)) == [(1, 1, 12, 5), (2, 12, None, None)]
+
+
+@pytest.mark.parametrize("case", ["sf0.001", "odd"])
+def test_period_medians_stay_within_their_rank_error(spark, case, tmp_out):
+    lines = split_landing(spark, case, f"{tmp_out}/in", 3)
+    for pattern in ("[0]", "[012]", "[012]"):
+        found = medians.summarize_available(spark, f"{tmp_out}/in/batch-{pattern}", f"{tmp_out}/out", lines.schema, max_files_per_trigger=1)
+    values = defaultdict(list)
+    for r in jobs.prepare_reviews(spark, landing(case)).where("at_dt is not null").collect():
+        for period in (f"{r.at_dt:%Y-%m}", f"{r.at_dt:%Y}", "all"):
+            values[r.app_id, period].append(r.thumbsUpCount)
+    got = {(r.app_id, r.period): r for r in medians.period_medians(found).collect()}
+    assert set(got) == set(values)
+    for key, own in values.items():
+        own.sort()
+        n, low, high = len(own), own.index(got[key].median_thumbs_up), len(own) - 1 - own[::-1].index(got[key].median_thumbs_up)
+        allowed = max(1, math.ceil(0.01 * n))
+        assert got[key].reviews_count == n and low - allowed <= n // 2 <= high + allowed
+
+
+def test_store_score_of_the_last_listing_before_a_review(spark):
+    """Made-up fetches of reviews and listings of two apps, months apart."""
+    day = lambda month, d: dt.datetime(2026, month, d)
+    listings = [(1, day(1, 5), "a", "4.0"), (2, day(1, 5), "a", "4.5"), (3, day(4, 1), "a", "null"), (4, day(2, 1), "b ", "3"), (5, day(1, 1), "", "1"), (6, day(9, 1), "a", "1")]
+    reviews = [(1, "a", day(1, 4), 5), (2, "a", day(1, 5), 4), (3, "a", day(3, 31), None), (4, "a", day(4, 1), 3), (5, "b", day(8, 1), 2), (6, "", day(8, 1), 2), (7, None, day(8, 1), 2), (7, "a", day(8, 1), 1)]
+    found = store_scores.score_at_fetch(
+        spark.createDataFrame(reviews, "src_seq long, app_id string, fetched_at timestamp, score long"),
+        spark.createDataFrame(listings, "src_seq long, fetched_at timestamp, appId string, score string"),
+    )
+    got = sorted((r.src_seq, r.score or 0, r.listing_seq, r.store_score) for r in found.collect())
+    assert got == [(1, 5, None, None), (2, 4, 2, 4.5), (3, 0, 2, 4.5), (4, 3, 3, None), (5, 2, None, None), (6, 2, None, None), (7, 1, 3, None), (7, 2, None, None)]
