@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from storepulse.llm.text_arrays import hashed_words, shingles, text_slices
 
@@ -91,6 +93,14 @@ def fingerprints(docs: DataFrame, texts: dict[str, str], k: int = K, width: int
     return docs.mapInArrow(apply, schema)
 
 
+def likeness(a: str, b: str) -> Column:
+    """Resemblance of the fingerprints in two columns."""
+    def compared(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series([resemblance(*pair) for pair in zip(x, y, strict=True)], dtype=float)
+
+    return F.pandas_udf(compared, DoubleType())(a, b)
+
+
 def with_next_text(docs: DataFrame, rows_per_range: int = 4096, most_ranges: int = 10_000) -> DataFrame:
     """Every row's doc_id and text with ``next_text``: that of the next row by
     ascending doc_id (nulls first, ties by text); the last row gets the first's.

@@ -8,7 +8,7 @@ the unlabelled, which is estimated first.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -70,16 +70,17 @@ def with_measures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(apply, "doc_id long, measures array<double>")
 
 
-def positive_share(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def positive_share(positive: np.ndarray, above: Callable[[np.ndarray], tuple[np.ndarray, int]]) -> float:
     """Share of positives among the unlabelled, from scores that tend to be higher
     for positives: no region can hold a larger part of all unlabelled texts than
     of the positives times that share, so the least ratio over the top regions
-    (of a tenth of the positives at least) bounds it."""
+    (of a tenth of the positives at least) bounds it. ``above`` counts the unlabelled texts that
+    reach each of given scores, and all of them."""
     cuts = np.quantile(positive, np.linspace(0, 0.9, 91))
     kept = (len(positive) - np.searchsorted(np.sort(positive), cuts)) / len(positive)
-    free = (len(unlabelled) - np.searchsorted(np.sort(unlabelled), cuts)) / len(unlabelled)
-    slack = 0.3 * (np.sqrt(1 / len(positive)) + np.sqrt(1 / len(unlabelled)))
-    return float(np.clip(np.min((free + slack) / np.maximum(kept, 1e-9)), 0.05, 0.99))
+    reached, n = above(cuts)
+    slack = 0.3 * (np.sqrt(1 / len(positive)) + np.sqrt(1 / n))
+    return float(np.clip(np.min((reached / n + slack) / np.maximum(kept, 1e-9)), 0.05, 0.99))
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -96,14 +97,16 @@ def _descend(gradient, width: int, steps: int = 1500, rate: float = 0.05) -> np.
 
 
 class QualityModel:
-    """Centre and scale of the measures, weights, and the estimated share of good texts."""
+    """Centre and scale of the measures, weights, and the estimated share of good texts.
 
-    def __init__(self, positive: np.ndarray, unlabelled: np.ndarray):
+    ``above`` gets a function that ranks measures, and scores, and counts as in :func:`positive_share`."""
+
+    def __init__(self, positive: np.ndarray, unlabelled: np.ndarray, above: Callable[..., tuple[np.ndarray, int]]):
         both = np.concatenate([positive, unlabelled])
         self.centre, self.scale = both.mean(0), both.std(0) + 1e-6
         p, u = self._inputs(positive), self._inputs(unlabelled)
         told = _descend(lambda w: p.T @ (_sigmoid(p @ w) - 1) / len(p) + u.T @ _sigmoid(u @ w) / len(u), p.shape[1])
-        self.share = share = positive_share(p @ told, u @ told)
+        self.share = share = positive_share(p @ told, lambda cuts: above(lambda x: self._inputs(x) @ told, cuts))
 
         def gradient(w: np.ndarray) -> np.ndarray:
             at_p, at_u = _sigmoid(p @ w), _sigmoid(u @ w)
@@ -123,18 +126,38 @@ class QualityModel:
         return _sigmoid(self._inputs(values) @ self.weights)
 
 
+def _counts_above(docs: DataFrame, rank: Callable[[np.ndarray], np.ndarray], cuts: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many texts rank at each of the cuts or higher, and how many there are. Tasks send
+    one count for each cut."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(cuts) + 1, np.int64)
+        for rows, data, offsets in text_slices(batches):
+            ranks = np.sort(rank(measures(data, offsets)))
+            total += np.append(len(ranks) - np.searchsorted(ranks, cuts), len(ranks))
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["place", "n"])
+
+    sums = docs.select("text").mapInArrow(apply, "place int, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    counts = np.array([row["n"] for row in sums.orderBy("place").collect()])
+    return counts[:-1], int(counts[-1])
+
+
 def fit(docs: DataFrame, trusted: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> QualityModel | None:
-    """Fits on at most ``sample`` texts of the ``trusted`` doc_ids and as many
-    whose doc_id isn't in ``labelled``, both those with the least hashed ids.
-    None where either kind is missing."""
+    """Fits weights on at most ``sample`` texts of the ``trusted`` doc_ids and as many
+    whose doc_id isn't in ``labelled``, both those with the least hashed ids. The share of good
+    texts is taken from all of the latter. Where every text is labelled, those that aren't
+    trusted stand for the unlabelled ones. None where either kind is missing."""
     def least(ids: DataFrame) -> np.ndarray:
         ids = ids.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
         rows = with_measures(docs.join(F.broadcast(ids), "doc_id", "left_semi")).select("measures").toPandas()
         return np.stack(rows.measures) if len(rows) else np.zeros((0, 1))
 
     positive = least(trusted)
-    unlabelled = least(docs.select("doc_id").join(labelled.select("doc_id"), "doc_id", "left_anti"))
-    return QualityModel(positive, unlabelled) if len(positive) and len(unlabelled) else None
+    for known in (labelled, trusted):
+        others = docs.select("doc_id", "text").join(known.select("doc_id"), "doc_id", "left_anti")
+        unlabelled = least(others)
+        if len(positive) and len(unlabelled):
+            return QualityModel(positive, unlabelled, lambda rank, cuts, others=others: _counts_above(others, rank, cuts))
+    return None
 
 
 def score(docs: DataFrame, model: QualityModel | None) -> DataFrame:

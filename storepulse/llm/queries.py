@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import fingerprints as prints
 from storepulse.llm import language_model, quality, toxicity
 from storepulse.llm.centroids import clustered
 from storepulse.llm.mixing import mix
@@ -23,30 +21,6 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited version, whose last half
-    comes from the start of the next document, with the likeness of the
-    document to its edited version and to the next document."""
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    rows = prints.with_next_text(_documents(spark, folder)).withColumn("n_chars", F.char_length("text").cast("long"))
-    rows = rows.withColumn(
-        "edited", F.concat(F.expr("left(text, cast(n_chars - floor(n_chars / 2) as int))"), F.left("next_text", half))
-    )
-    found = prints.fingerprints(
-        rows, {"text": "fingerprint", "edited": "edited_fingerprint", "next_text": "next_fingerprint"}
-    )
-
-    @F.pandas_udf("double")
-    def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([prints.resemblance(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
-
-    return found.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        likeness("fingerprint", "next_fingerprint").alias("near_next"),
-    )
-
-
 def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors of 64 components around 40 centroids, which move five times."""
     return clustered(spark.read.parquet(f"{folder}/embeddings.parquet"), size=64, count=40, rounds=5, seed=2)

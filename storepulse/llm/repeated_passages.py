@@ -25,10 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from storepulse.llm.text_arrays import mix, prefix_hashes, span_hashes, text_slices
+from storepulse.llm.text_arrays import BYTE_CODES, mix, prefix_hashes, span_hashes, text_slices
 from storepulse.session import work_dir
 
 WINDOW, ANCHOR = 50, 20
+# Bytes of text for each range of hashes, whose entries one task holds.
+RANGE = 1 << 26
 _SEGMENT = 1 << 20
 _LAST = np.iinfo(np.int64).max
 
@@ -79,8 +81,9 @@ def single_windows(data: np.ndarray, offsets: np.ndarray, runs: list[np.ndarray]
     row = np.repeat(np.arange(len(runs)), [len(x) for x in runs])
     start, count = np.concatenate([np.zeros((0, 2), np.int64), *runs]).T
     row, start = np.repeat(row, count), np.repeat(start - (np.cumsum(count) - count), count) + np.arange(count.sum())
-    hashes = span_hashes(prefix_hashes(data), start + offsets[row], start + offsets[row] + WINDOW)
-    return hashes, hashes, row, start, np.ones(len(row), np.int64)
+    begin = start + offsets[row]
+    span, key = (span_hashes(prefix_hashes(data, codes), begin, begin + WINDOW) for codes in (BYTE_CODES, mix(BYTE_CODES)))
+    return span, key, row, start, np.ones(len(row), np.int64)
 
 
 _FIELDS = "bucket int, late boolean, span binary, key binary, docs binary, versions binary, place binary, start binary, count binary"
@@ -113,10 +116,11 @@ def batches_by_range(found: tuple[np.ndarray, ...], docs: np.ndarray, versions:
 
 
 def _late(entries: Entries) -> np.ndarray:
-    """Which of the entries, sorted by span, a smaller doc_id holds as well."""
+    """Which of the entries, sorted by span, a smaller doc_id holds as well. Entries are equal if
+    both of their hashes are, of which a merge holds 96 bits: no two texts will share them."""
     if not len(entries.span):
         return np.zeros(0, bool)
-    new = np.append(True, entries.span[1:] != entries.span[:-1])
+    new = np.append(True, (entries.span[1:] != entries.span[:-1]) | (entries.key[1:] != entries.key[:-1]))
     return entries.doc > np.minimum.reduceat(entries.doc, np.flatnonzero(new))[np.cumsum(new) - 1]
 
 
@@ -184,7 +188,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     a removed run can cut a character of several bytes.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE)
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     names = docs.columns
     keyed = docs.withColumns({"_doc": F.coalesce("doc_id", F.lit(int(_LAST))), "_version": F.xxhash64("text")})

@@ -5,7 +5,10 @@ other. Vectors are turned to their principal axes and sorted by the cells of a
 grid of that width on the leading ones, so that near vectors mostly stand near
 each other. The sequence is cut into blocks, blocks into intervals of intervals.
 Pairs of intervals are joined from the top down, and left as soon as their boxes
-are further apart than eps; the blocks that remain are compared whole.
+are further apart than eps; the blocks that remain are compared whole. Pairs of
+blocks go to tasks in square tiles, so a block is sent once for each tile and not for each pair.
+
+Vectors of different lengths are never near; each length is joined on its own.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from storepulse.llm.components import components
 from storepulse.session import checkpoint_root
 
 AXES, BLOCK, FAN = 8, 2048, 4
+# A tile is this power of two of blocks wide and high.
+TILE = 3
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -56,7 +61,11 @@ def blocks(nodes: DataFrame, size: int, eps: float) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _matrix(batch.column(2))
-            at = (x / np.linalg.norm(x, axis=1, keepdims=True) - mean) @ axes
+            centred = x / np.linalg.norm(x, axis=1, keepdims=True) - mean
+            at = centred @ axes
+            # What lies outside these axes can't differ by less than its lengths do.
+            outside = np.sqrt(np.maximum(0, (centred**2).sum(1) - (at**2).sum(1)))
+            at = np.concatenate([at, outside[:, None]], 1)
             key = np.concatenate([np.floor(at / eps), at], 1)
             lists = pa.ListArray.from_arrays(np.arange(len(key) + 1, dtype=np.int32) * key.shape[1], key.ravel())
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["node", "copies", "embedding", "key"])
@@ -67,7 +76,7 @@ def blocks(nodes: DataFrame, size: int, eps: float) -> DataFrame:
         def block(rows: pa.Table) -> pa.RecordBatch:
             rows = rows.combine_chunks()
             node, copies = (rows.column(i).to_numpy().astype("<i8") for i in (0, 1))
-            at = _matrix(rows.column(3).combine_chunks())[:, -axes.shape[1] :]
+            at = _matrix(rows.column(3).combine_chunks())[:, -axes.shape[1] - 1 :]
             content = _matrix(rows.column(2).combine_chunks()).astype("<f4")
             return pa.RecordBatch.from_arrays(
                 [pa.array([x]) for x in (number, at.min(0).tolist(), at.max(0).tolist(), node.tobytes(), copies.tobytes(), content.tobytes())],
@@ -98,7 +107,7 @@ def near_blocks(found: DataFrame, eps: float) -> DataFrame:
         levels += 1
     for _ in range(levels):
         below = boxes[-1]
-        axes = range(AXES)
+        axes = range(AXES + 1)
         boxes.append(
             below.groupBy(F.shiftright("block", FAN).alias("block")).agg(
                 F.array(*[F.min(F.get("low", F.lit(i))) for i in axes]).alias("low"),
@@ -134,64 +143,69 @@ def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             root = root[root]
 
 
+def pair_links(x: tuple[np.ndarray, ...], y: tuple[np.ndarray, ...], same: bool, cosine: float) -> tuple[np.ndarray, ...]:
+    """Nodes of two blocks (numbers, copies and vectors each) that have links between them, how
+    many rows these lead to, and a node that stands for all that they reach."""
+    (nodes_x, copies_x, x), (nodes_y, copies_y, y) = x, y
+    norm_x, norm_y = np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1)
+    shift = 0 if same else len(x)
+    root, links = np.arange(shift + len(y)), np.zeros(shift + len(y), np.int64)
+    for start in range(0, len(x), 256):
+        near = x[start : start + 256] @ y.T / norm_x[start : start + 256, None] / norm_y >= cosine
+        if same:
+            near[np.arange(len(near)), start + np.arange(len(near))] = False
+        a, b = np.nonzero(near)
+        if len(a):
+            links[start : start + len(near)] += near @ copies_y
+            if not same:
+                links[shift:] += copies_x[start : start + len(near)] @ near
+            root = _joined(root, a + start, b + shift)
+    names = nodes_x if same else np.concatenate([nodes_x, nodes_y])
+    keep = links > 0
+    return names[keep], links[keep], names[root[keep]]
+
+
 def block_links(pairs: DataFrame, found: DataFrame, cosine: float) -> DataFrame:
     """Per pair of blocks and node with links in it: ``node``, ``n_links`` (to rows, so copies
     count) and ``root``, a node that stands for all that links lead to within the pair."""
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def apply(pairs: pa.Table, blocks: pa.Table) -> pa.Table:
+        held = {}
+        for batch in blocks.to_batches():
             for row in range(batch.num_rows):
-                same = batch.column(0)[row] == batch.column(1)[row]
-                get = lambda i, kind, row=row, batch=batch: np.frombuffer(batch.column(i)[row].as_buffer(), kind)
-                nodes, copies = [get(2, "<i8"), get(5, "<i8")], [get(3, "<i8"), get(6, "<i8")]
-                x, y = (get(i, "<f4").astype(float).reshape(len(n), -1) for i, n in ((4, nodes[0]), (7, nodes[1])))
-                norm_x, norm_y = np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1)
-                shift = 0 if same else len(x)
-                root, links = np.arange(shift + len(y)), np.zeros(shift + len(y), np.int64)
-                for start in range(0, len(x), 256):
-                    near = x[start : start + 256] @ y.T / norm_x[start : start + 256, None] / norm_y >= cosine
-                    if same:
-                        near[np.arange(len(near)), start + np.arange(len(near))] = False
-                    a, b = np.nonzero(near)
-                    if len(a):
-                        links[start : start + len(near)] += near @ copies[1]
-                        if not same:
-                            links[shift:] += copies[0][start : start + len(near)] @ near
-                        root = _joined(root, a + start, b + shift)
-                names = nodes[0] if same else np.concatenate(nodes)
-                keep = links > 0
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[keep]), pa.array(links[keep]), pa.array(names[root[keep]])], ["node", "n_links", "root"]
-                )
-
-    side = lambda name: found.select(
-        F.col("block").alias(name), *[F.col(x).alias(f"{x}_{name}") for x in ("nodes", "copies", "vectors")]
-    )
-    met = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", *side("a").columns[1:], *side("b").columns[1:])
-    return met.mapInArrow(apply, "node long, n_links long, root long")
+                get = lambda name, kind, row=row, batch=batch: np.frombuffer(batch.column(name)[row].as_buffer(), kind)
+                nodes = get("nodes", "<i8")
+                held[batch.column("block")[row].as_py()] = nodes, get("copies", "<i8"), get("vectors", "<f4").astype(float).reshape(len(nodes), -1)
+        links = [pair_links(held[a], held[b], a == b, cosine) for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True)]
+        columns = [np.concatenate(x) for x in zip(*links, strict=True)]
+        return pa.table([pa.array(x, pa.int64()) for x in columns], ["node", "n_links", "root"])
+
+    tiled = pairs.withColumns({"row": F.shiftright("a", TILE), "column": F.shiftright("b", TILE)})
+    asked = tiled.select(F.col("row").alias("of_row"), F.col("column").alias("of_column"), F.explode(F.array("a", "b")).alias("block")).distinct()
+    blocks = asked.join(found.select("block", "nodes", "copies", "vectors"), "block")
+    return tiled.groupBy("row", "column").cogroup(blocks.groupBy("of_row", "of_column")).applyInArrow(apply, "node long, n_links long, root long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """Per row: vec_id, ``n_links`` (other rows within the cosine), ``component_id`` (the least vec_id that
     links lead to) and ``kept``.
 
-    Null and zero vectors, those with null or non-finite components, and those of another
-    length than most, link with nothing. Equal vectors are compared once.
+    Null and zero vectors and those with null or non-finite components link with nothing.
+    Equal vectors are compared once.
     """
     checkpoint_root(vectors.sparkSession)
     rows = vectors.select("vec_id", "embedding")
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(F.coalesce(x, F.lit(0.0))))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     fit = rows.where(usable)
-    common = fit.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if common is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    fit = fit.where(F.size("embedding") == common["size"])
     nodes = fit.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
     nodes = nodes.withColumn("node", F.monotonically_increasing_id()).checkpoint()
 
     eps = math.sqrt(2 - 2 * cosine)
-    found = blocks(nodes, common["size"], eps).checkpoint()
-    links = block_links(near_blocks(found, eps), found, cosine).checkpoint()
+    links = vectors.sparkSession.createDataFrame([], "node long, n_links long, root long")
+    sizes = nodes.groupBy(F.size("embedding").alias("size")).count().where("count > 1")
+    for size in sorted(row["size"] for row in sizes.collect()):
+        found = blocks(nodes.where(F.size("embedding") == size), size, eps).checkpoint()
+        links = links.unionByName(block_links(near_blocks(found, eps), found, cosine).checkpoint())
     roots = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     named = nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left").join(roots, "node", "left")
     named = named.withColumn("root", F.coalesce("root", "node")).checkpoint()

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from storepulse.llm import fingerprints, language_model, quality, toxicity
+from storepulse.llm import fingerprints, language_model, quality, toxicity, vector_duplicates
 from storepulse.llm.components import components
 from storepulse.llm.mixing import mix
 from storepulse.llm.near_duplicates import near_duplicates, one_of_each
@@ -195,17 +195,23 @@ def test_mix_comes_near_its_targets(spark, none):
     assert mix(none, [1.0]).count() == 0
 
 
-def test_vectors_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [7, 2048])
+def test_vectors_match_all_pairs(spark, monkeypatch, block):
+    """Vectors of two lengths, with copies, in one block and in many."""
+    monkeypatch.setattr(vector_duplicates, "BLOCK", block)
     dice = np.random.default_rng(3)
-    base = dice.normal(size=(60, 8)).astype(np.float32)
-    near = base[:20] + dice.normal(size=(20, 8)).astype(np.float32) * 0.25
-    rows = [(i, x.tolist()) for i, x in enumerate(np.concatenate([base, near, base[:5]]))]
-    rows += [(200, None), (201, [0.0] * 8), (202, [None, *[1.0] * 7]), (203, [math.nan, *[1.0] * 7]), (204, [math.inf] * 8), (205, [])]
-    x = np.array([v for i, v in rows[:85]])
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
-    links = np.argwhere(x @ x.T >= 0.9).tolist()
-    root = roots(85, links)
-    expected = {i: (sum(a == i != b for a, b in links), root[i]) for i in range(85)} | {i: (0, i) for i in range(200, 206)}
+    rows, expected = [], {}
+    for low, size, spread in ((0, 8, 0.25), (100, 3, 0.2)):
+        base = dice.normal(size=(60, size)).astype(np.float32)
+        near = base[:20] + dice.normal(size=(20, size)).astype(np.float32) * spread
+        x = np.concatenate([base, near, base[:5]])
+        rows += [(low + i, v.tolist()) for i, v in enumerate(x)]
+        x = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+        links = np.argwhere(x @ x.T >= 0.9).tolist()
+        root = roots(85, links)
+        expected |= {low + i: (sum(a == i != b for a, b in links), low + root[i]) for i in range(85)}
+    rows += [(200, None), (201, [0.0] * 8), (202, [None, *[1.0] * 7]), (203, [math.nan, *[1.0] * 7]), (204, [math.inf] * 8), (205, []), (206, [1.0] * 5)]
+    expected |= {i: (0, i) for i in range(200, 207)}
     found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == expected
 
