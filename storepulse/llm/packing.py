@@ -45,10 +45,10 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
         self.chars = _ByteChars()
 
-    def _ids(self, word: bytes) -> np.ndarray:
+    def _ids(self, word: bytes) -> bytes:
         found = self.known.get(word)
         if found is None:
             text = word.decode()
@@ -59,7 +59,7 @@ class Encoder:
                 ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            found = self.known[word] = np.array(ids, "<u4")
+            found = self.known[word] = np.array(ids, "<u4").tobytes()
         return found
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,11 +80,11 @@ class Encoder:
         _, first, which = np.unique(span_hashes(prefix_hashes(data), starts, ends), return_index=True, return_inverse=True)
         raw = data.tobytes()
         found = [self._ids(raw[a:b]) for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-        sizes = np.fromiter(map(len, found), int, len(found))
+        sizes = np.fromiter(map(len, found), int, len(found)) // 4
         begin = np.cumsum(sizes) - sizes
         upto = np.concatenate([[0], np.cumsum(sizes[which])])
         places = np.repeat(begin[which] - upto[:-1], sizes[which]) + np.arange(upto[-1])
-        return np.concatenate(found)[places], upto[np.searchsorted(starts, offsets)]
+        return np.frombuffer(b"".join(found), "<u4")[places], upto[np.searchsorted(starts, offsets)]
 
 
 def tokenized(docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 0) -> DataFrame:
@@ -93,7 +93,7 @@ def tokenized(docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 0)
     empty and have only the end id. ``tokenizer`` is a file that all executors can open."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
-        for rows, data, offsets in text_slices(batches, limit=1 << 21):
+        for rows, data, offsets in text_slices(batches):
             ids, upto = encoder.encode(data, offsets)
             of, piece, start, size, content = [], [], [], [], []
             for row, (a, b) in enumerate(zip(upto[:-1].tolist(), upto[1:].tolist(), strict=True)):

@@ -19,11 +19,9 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from storepulse.llm.text_arrays import BYTE_CODES, mix, prefix_hashes, span_hashes, text_slices
 from storepulse.session import work_dir
@@ -173,10 +171,10 @@ def _late_entries(batches: DataFrame) -> DataFrame:
 
 def whole_characters(kept: Column) -> Column:
     """Text of the bytes that are left, without the rests of characters that a cut went through."""
-    def decoded(values: pd.Series) -> pd.Series:
-        return values.map(lambda x: x if x is None else bytes(x).decode("utf-8", "ignore"))
-
-    return F.pandas_udf(decoded, StringType())(kept)
+    # One character stands for each byte, so that whole sequences can be told from single bytes.
+    sequences = r"((?:[\u00C2-\u00DF][\u0080-\u00BF]|[\u00E0-\u00EF][\u0080-\u00BF]{2}|[\u00F0-\u00F4][\u0080-\u00BF]{3})+)"
+    whole = F.regexp_replace(F.decode(kept, "ISO-8859-1"), sequences + r"|[\u0080-\u00FF]", "$1")
+    return F.encode(whole, "ISO-8859-1").cast("string")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

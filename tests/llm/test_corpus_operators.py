@@ -18,7 +18,7 @@ from storepulse.llm.components import components
 from storepulse.llm.mixing import mix
 from storepulse.llm.near_duplicates import near_duplicates, one_of_each
 from storepulse.llm.packing import Encoder, best_fit, packed, tokenized
-from storepulse.llm.repeated_passages import without_repeats
+from storepulse.llm.repeated_passages import whole_characters, without_repeats
 from storepulse.llm.urls import filter_urls
 from storepulse.llm.vector_duplicates import near_duplicate_vectors
 from storepulse.session import checkpoint_root
@@ -131,6 +131,14 @@ def test_packing_keeps_all_tokens_in_order(docs):
     assert max(at.values()) <= 64 and len(at) <= sum(at.values()) / 64 * 1.1 + 1
 
 
+def test_rests_of_cut_characters_go(spark):
+    text = "aé€\ufffd😀 zß".encode()
+    cuts = [text[:i] + text[j:] for i in range(len(text)) for j in range(i, len(text) + 1)]
+    found = spark.createDataFrame([(i, bytearray(x)) for i, x in enumerate(cuts)], "i int, kept binary")
+    got = {r.i: r.text for r in found.select("i", whole_characters(F.col("kept")).alias("text")).collect()}
+    assert got == {i: x.decode("utf-8", "ignore") for i, x in enumerate(cuts)}
+
+
 def test_pipeline_with_clashing_columns(spark, tmp_out):
     """All stages over documents whose further columns are named like those of the stages."""
     extra = {x: F.lit("own") for x in ("quality", "size", "_source", "_id", "_version", "_kept", "_doc", "_runs", "copies", "length", "ids", "row")}
