@@ -68,7 +68,12 @@ def upsert_review_versions(spark: SparkSession, table_path: str, increment: Data
     tables = PartedTables(spark, table_path)
     with tables.changing() as change:
         merge_versions(change, increment)
-    return tables.read(CURRENT_REVIEWS, CURRENT_SCHEMA).select(*VERSION_COLUMNS)
+    return stored_versions(spark, table_path)
+
+
+def stored_versions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The keyed table at ``table_path`` as the last finished upsert left it."""
+    return PartedTables(spark, table_path).read(CURRENT_REVIEWS, CURRENT_SCHEMA).select(*VERSION_COLUMNS)
 
 
 # DuckDB statement over the landed tables, for checking the jobs above.

@@ -69,7 +69,7 @@ def test_review_versions_upsert_is_idempotent_and_incremental(spark, tmp_out):
     table2 = f"{tmp_out}/versions_in_parts"
     for part in (df.where("src_seq in (3, 4)"), df.where("src_seq in (1, 5, 6)"), df.where("src_seq = 2")):
         versions.upsert_review_versions(spark, table2, part)
-    assert sorted(as_rows(spark.read.parquet(last_run(spark, table2))), key=str) == sorted(once, key=str)
+    assert sorted(as_rows(versions.stored_versions(spark, table2)), key=str) == sorted(once, key=str)
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_out):
