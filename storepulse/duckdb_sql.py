@@ -8,7 +8,8 @@ them in DuckDB and compares the results with the Spark jobs.
 
 from __future__ import annotations
 
-from storepulse.operators import audit, boards, cleaning, complaints, enrich, history, kpis, prepare, selection, store_scores, trends, versions
+from storepulse.operators import audit, boards, cleaning, competitors, complaints, coverage, directory, enrich, history, kpis
+from storepulse.operators import prepare, selection, store_scores, trends, versions
 from storepulse.plans import refresh, serve
 from storepulse.sources import review_lines
 from storepulse.streaming import landing, refresh as stream_refresh
@@ -65,6 +66,9 @@ def duckdb_statements() -> dict[str, str]:
         "score_at_fetch": store_scores.SCORE_AT_FETCH_SQL,
         "complaint_words": complaints.COMPLAINT_WORDS_SQL,
         "rating_turning_points": complaints.RATING_TURNING_POINTS_SQL,
+        "app_directory": directory.APP_DIRECTORY_SQL,
+        "app_competitors": competitors.APP_COMPETITORS_SQL,
+        "review_coverage": coverage.REVIEW_COVERAGE_SQL,
         "monthly_app_kpis": trends.MONTHLY_APP_KPIS_SQL,
         "reply_activity": trends.REPLY_ACTIVITY_SQL,
         "version_ratings": trends.VERSION_RATINGS_SQL,

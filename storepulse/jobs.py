@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storepulse.constants import HITS_PER_SEARCH, PINNED_APP, REVIEWS_PER_APP_CAP
-from storepulse.operators import audit, boards, cleaning, complaints, enrich, history, kpis, prepare, selection, store_scores, trends, versions
+from storepulse.operators import audit, boards, cleaning, competitors, complaints, contradictions, coverage, directory, enrich, history
+from storepulse.operators import kpis, prepare, selection, store_scores, trends, versions
 from storepulse.plans import dashboard, ingest, refresh, serve, transform
 from storepulse.session import work_dir
 from storepulse.sources import landing, raw_layer, review_lines
@@ -246,6 +247,28 @@ def rating_turning_points(spark: SparkSession, landing_dir: str) -> DataFrame:
     return complaints.rating_turning_points(_current_reviews(spark, landing_dir))
 
 
+def stars_against_text(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How far each review's stars contradict its text."""
+    return contradictions.stars_against_text(_current_reviews(spark, landing_dir))
+
+
+def app_directory(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One row per app that searches, listings or reviews name."""
+    return directory.app_directory(*_landed(spark, landing_dir))
+
+
+def app_competitors(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """For each app the apps that the same searches find, with the ratings of both."""
+    return competitors.app_competitors(landing.search_hits(spark, landing_dir), kpis.app_kpis(_unnamed_reviews(spark, landing_dir)))
+
+
+def review_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stretches of time for which each app's reviews were fetched without a hole."""
+    rows = cleaning.typed_reviews(_parsed_reviews(spark, landing_dir), passthrough=("appId", "crawl_id"))
+    prepared = prepare.prepare_reviews(rows, passthrough=("appId", "crawl_id"))
+    return coverage.review_coverage(landing.review_lines(spark, landing_dir), prepared)
+
+
 def score_at_fetch(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every review beside the store score that its app's listing showed when it was fetched."""
     rows = cleaning.typed_reviews(_parsed_reviews(spark, landing_dir), passthrough=("fetched_at",))
