@@ -18,13 +18,13 @@ from storepulse.session import checkpoint_root
 WORD_HASHES = 2**18
 
 
-def noise_penalty(share: float, reviews: int) -> float:
+def noise_penalty(share: float, reviews: int, words: int) -> float:
     """The lasso penalty that words without any link to the stars rarely exceed, however many
     there are (the universal threshold). It falls as reviews grow, and fainter words count."""
-    return math.sqrt(share * (1 - share) * 2 * math.log(WORD_HASHES) / reviews)
+    return math.sqrt(share * (1 - share) * 2 * math.log(words) / reviews)
 
 
-def stars_against_text(prepared: DataFrame, parts: int = 3, low_max: int = LOW_RATING_MAX) -> DataFrame:
+def stars_against_text(prepared: DataFrame, parts: int = 3, low_max: int = LOW_RATING_MAX, hashes: int = WORD_HASHES) -> DataFrame:
     """For every review with stars and text, how likely its text alone makes it a low-rated one
     (``low_probability``), and how far that contradicts its stars (``contradiction``).
 
@@ -38,14 +38,14 @@ def stars_against_text(prepared: DataFrame, parts: int = 3, low_max: int = LOW_R
     rated = prepared.where("score is not null and content_length > 0").select(
         "src_seq", "app_id", "score", low.alias("low"), F.pmod(F.xxhash64("content"), F.lit(parts)).alias("part"), words.alias("words")
     )
-    rated = HashingTF(numFeatures=WORD_HASHES, binary=True, inputCol="words", outputCol="features").transform(rated).drop("words").checkpoint()
+    rated = HashingTF(numFeatures=hashes, binary=True, inputCol="words", outputCol="features").transform(rated).drop("words").checkpoint()
     sizes = {r.part: (r.n, r.lows) for r in rated.groupBy("part").agg(F.count("low").alias("n"), F.sum("low").alias("lows")).collect()}
     judged = rated.withColumn("low_probability", F.lit(None).cast("double")).limit(0)
     for part in sizes:
         n, lows = (sum(size[i] for p, size in sizes.items() if p != part) for i in (0, 1))
         own = rated.where(F.col("part") == part)
         if 0 < lows < n:
-            lasso = LogisticRegression(labelCol="low", elasticNetParam=1.0, tol=1e-4, regParam=noise_penalty(lows / n, n))
+            lasso = LogisticRegression(labelCol="low", elasticNetParam=1.0, tol=1e-4, regParam=noise_penalty(lows / n, n, hashes))
             model = lasso.fit(rated.where(F.col("part") != part))
             own = model.transform(own).withColumn("low_probability", vector_to_array("probability")[1])
         else:

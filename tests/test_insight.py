@@ -13,7 +13,7 @@ from storepulse.operators.coverage import review_coverage
 
 def _estimates(spark, reviews):
     rows = [(i, "a", float(score), text, len(text)) for i, (score, text) in enumerate(reviews)]
-    found = stars_against_text(spark.createDataFrame(rows, "src_seq long, app_id string, score double, content string, content_length int"))
+    found = stars_against_text(spark.createDataFrame(rows, "src_seq long, app_id string, score double, content string, content_length int"), hashes=2**14)
     return {r.src_seq: r for r in found.collect()}
 
 
