@@ -126,19 +126,16 @@ class QualityModel:
         return _sigmoid(self._inputs(values) @ self.weights)
 
 
-def _counts_above(docs: DataFrame, rank: Callable[[np.ndarray], np.ndarray], cuts: np.ndarray) -> tuple[np.ndarray, int]:
-    """How many texts rank at each of the cuts or higher, and how many there are. Tasks send
-    one count for each cut."""
+def _counts_above(docs: DataFrame, known: DataFrame, rank: Callable[[np.ndarray], np.ndarray], cuts: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many texts rank at each of the cuts or higher, and how many there are, those of ``known``
+    doc_ids left out. Texts are ranked where they are read, so that only ids and ranks are joined."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(cuts) + 1, np.int64)
         for rows, data, offsets in text_slices(batches):
-            ranks = np.sort(rank(measures(data, offsets)))
-            total += np.append(len(ranks) - np.searchsorted(ranks, cuts), len(ranks))
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["place", "n"])
+            yield pa.RecordBatch.from_arrays([rows.column(1), pa.array(rank(measures(data, offsets)), pa.float64())], ["doc_id", "rank"])
 
-    sums = docs.select("text").mapInArrow(apply, "place int, n long").groupBy("place").agg(F.sum("n").alias("n"))
-    counts = np.array([row["n"] for row in sums.orderBy("place").collect()])
-    return counts[:-1], int(counts[-1])
+    ranks = docs.select("text", F.col("doc_id").cast("long")).mapInArrow(apply, "doc_id long, rank double").join(known, "doc_id", "left_anti")
+    counts = ranks.agg(F.count(F.lit(1)), *[F.count_if(F.col("rank") >= float(cut)) for cut in cuts]).first()
+    return np.array(counts[1:]), counts[0]
 
 
 def fit(docs: DataFrame, trusted: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> QualityModel | None:
@@ -153,10 +150,10 @@ def fit(docs: DataFrame, trusted: DataFrame, labelled: DataFrame, sample: int =
 
     positive = least(trusted)
     for known in (labelled, trusted):
-        others = docs.select("doc_id", "text").join(known.select("doc_id"), "doc_id", "left_anti")
-        unlabelled = least(others)
+        known = known.select("doc_id")
+        unlabelled = least(docs.select("doc_id").join(known, "doc_id", "left_anti"))
         if len(positive) and len(unlabelled):
-            return QualityModel(positive, unlabelled, lambda rank, cuts, others=others: _counts_above(others, rank, cuts))
+            return QualityModel(positive, unlabelled, lambda rank, cuts, known=known: _counts_above(docs, known, rank, cuts))
     return None
 
 
