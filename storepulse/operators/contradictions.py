@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storepulse.constants import LOW_RATING_MAX
 from storepulse.operators.complaints import WORD
-from storepulse.session import checkpoint_root
+from storepulse.session import checkpoint_root, work_dir
 
 # Words are told apart by their hash, so the model's size doesn't depend on the vocabulary.
 WORD_HASHES = 2**18
@@ -46,8 +46,11 @@ def stars_against_text(prepared: DataFrame, parts: int = 3, low_max: int = LOW_R
         own = rated.where(F.col("part") == part)
         if 0 < lows < n:
             lasso = LogisticRegression(labelCol="low", elasticNetParam=1.0, tol=1e-4, regParam=noise_penalty(lows / n, n, hashes))
-            model = lasso.fit(rated.where(F.col("part") != part))
-            own = model.transform(own).withColumn("low_probability", vector_to_array("probability")[1])
+            # A fitted model holds on to the session, which can't be sent to tasks once a query has
+            # observed metrics in it. A stored model holds only what it learned.
+            path = work_dir(prepared.sparkSession, "star-model")
+            lasso.fit(rated.where(F.col("part") != part)).save(path)
+            own = LogisticRegressionModel.load(path).transform(own).withColumn("low_probability", vector_to_array("probability")[1])
         else:
             own = own.withColumn("low_probability", F.lit((lows + 0.5) / (n + 1)))
         judged = judged.unionByName(own.select(judged.columns))

@@ -6,6 +6,9 @@ import datetime as dt
 import math
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from storepulse.operators.competitors import app_competitors
 from storepulse.operators.contradictions import stars_against_text
 from storepulse.operators.coverage import review_coverage
@@ -49,6 +52,15 @@ def test_reviews_without_low_ones_or_text(spark):
     assert _estimates(spark, []) == {}
 
 
+def test_stars_after_observed_metrics(spark):
+    """Estimates also work in a session in which a query has observed metrics before."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    found = _estimates(spark, [(1, f"bad thing {i}") if i % 2 else (5, f"good thing {i}") for i in range(60)])
+    assert seen.get == {"n": 3} and len(found) == 60
+    assert all(r.contradiction < 0.5 for r in found.values())
+
+
 def test_fetched_stretches_join_where_they_touch(spark):
     day = lambda d: dt.datetime(2026, 5, d)
     # App, crawl, fetch and review time; crawl 5 has only a review dated after it, crawl 6 none.
