@@ -5,17 +5,17 @@ document with a smaller doc_id.
 
 The suffixes are indexed sparsely. Of the windows that begin at each byte, runs of
 neighbours share one anchor, the place of the least hash among the short strings in
-them; equal windows have equal anchors, so a run is one entry of the index. Tasks sort
-their batches of entries. For each range of hashes, batches enter a family of sorted
-levels: a new one is merged with every level not much larger than itself, and a merge
-finds the entries that both sides hold. Where a run matches an earlier one only in
-part, which happens at the ends of a shared passage, its windows are compared one
-by one in the same way.
+them; equal windows have equal anchors, so a run is one entry of the index. For each
+range of hashes, batches of entries enter a family of sorted levels: a new one is merged
+with every level not much larger than itself, and a merge finds the entries that both
+sides hold. Where a run matches an earlier one only in part, which happens at the ends
+of a shared passage, its text is sent to its anchor's range, and its windows are
+compared one by one in the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +29,10 @@ from storepulse.session import work_dir
 WINDOW, ANCHOR = 50, 20
 # Bytes of text for each range of hashes, whose entries one task holds.
 RANGE = 1 << 26
+# Bytes of text whose entries are sent as one batch, and windows that are compared at once.
+SLICE, WINDOWS = 1 << 22, 1 << 22
 _SEGMENT = 1 << 20
+_HASH = (1 << 28) - 1
 _LAST = np.iinfo(np.int64).max
 
 
@@ -74,43 +77,73 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
 
 
-def single_windows(data: np.ndarray, offsets: np.ndarray, runs: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """As :func:`window_runs`, one window each, for the given (start, count) runs of each text."""
-    row = np.repeat(np.arange(len(runs)), [len(x) for x in runs])
-    start, count = np.concatenate([np.zeros((0, 2), np.int64), *runs]).T
-    row, start = np.repeat(row, count), np.repeat(start - (np.cumsum(count) - count), count) + np.arange(count.sum())
-    begin = start + offsets[row]
-    span, key = (span_hashes(prefix_hashes(data, codes), begin, begin + WINDOW) for codes in (BYTE_CODES, mix(BYTE_CODES)))
-    return span, key, row, start, np.ones(len(row), np.int64)
+def window_hashes(data: np.ndarray, begin: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Two hashes of every window of the runs that begin at ``begin``, its run's number and its place there."""
+    run = np.repeat(np.arange(len(begin)), count)
+    step = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+    at = begin[run] + step
+    span, key = (span_hashes(prefix_hashes(data, codes), at, at + WINDOW) for codes in (BYTE_CODES, mix(BYTE_CODES)))
+    return span, key, run, step
 
 
-_FIELDS = "bucket int, late boolean, span binary, key binary, docs binary, versions binary, place binary, start binary, count binary"
+def _packed(*columns: np.ndarray) -> bytes:
+    """Numbers of equal length, compressed: first the lowest bytes of all, then the next ones, so
+    that high bytes, which are mostly equal, take next to no room."""
+    return pa.compress(b"".join(np.ascontiguousarray(x).view(np.uint8).reshape(len(x), -1).T.tobytes() for x in columns), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, size: int, *kinds: str) -> list[np.ndarray]:
+    widths = [np.dtype(kind).itemsize for kind in kinds]
+    data = np.frombuffer(pa.decompress(packed, size * sum(widths), "zstd"), np.uint8).reshape(-1, size)
+    parts = np.split(data, np.cumsum(widths)[:-1])
+    return [np.ascontiguousarray(x.T).view(kind)[:, 0] for x, kind in zip(parts, kinds, strict=True)]
+
+
+def _places(doc: np.ndarray, version: np.ndarray, start: np.ndarray, count: np.ndarray) -> bytes:
+    """Where runs stand. Documents mostly come in the order of their ids, so steps between ids are small."""
+    return _packed(np.diff(doc, prepend=0), version, start.astype("<u4"), count.astype("u1"))
+
+
+def _placed(packed: bytes, size: int) -> tuple[np.ndarray, ...]:
+    steps, version, start, count = _unpacked(packed, size, "<i8", "<i8", "<u4", "u1")
+    return np.cumsum(steps), version, start.astype(np.int64), count.astype(np.int64)
+
+
+def _by_bucket(bucket: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """The order by bucket, and each bucket's range in it."""
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(bucket)).tolist()
+    return order, list(zip(cuts[:-1], cuts[1:], strict=True))
+
+
+_ENTRIES = "bucket int, late boolean, size int, hashes binary, places binary"
+_TEXTS = "bucket int, size int, windows int, texts binary, places binary"
+
+
+def _record_batch(rows: list[tuple], fields: str) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "boolean": pa.bool_(), "binary": pa.binary()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in fields.split(", "))])
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], x.type) for i, x in enumerate(schema)], schema=schema)
 
 
 def batches_by_range(found: tuple[np.ndarray, ...], docs: np.ndarray, versions: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Sorted batches of entries for each range of keys. Entries that an earlier document of the
+    """Batches of entries for each range of keys. Entries that an earlier document of the
     same batch holds are known to be late and go to any range, so that a passage that
     very many documents share is one entry for each batch."""
     span, key, row, start, count = found
+    entries = Entries(span, key, docs[row], versions[row], start, count)
     order = np.argsort(span, kind="stable")
-    entries = Entries(span[order], key[order], docs[row[order]], row[order], start[order], count[order])
-    late = _late(entries)
-    bucket = np.where(late, (mix(entries.version.astype(np.uint64) ^ entries.span) % np.uint64(parts)), mix(entries.key) % np.uint64(parts)).astype(np.int64) * 2 + late
-    order = np.argsort(bucket, kind="stable")
+    late = np.zeros(len(span), bool)
+    late[order] = _late(entries.take(order))
+    bucket = (mix(np.where(late, span ^ entries.doc.astype(np.uint64), key)) % np.uint64(parts)).astype(np.int64) * 2 + late
+    order, ranges = _by_bucket(bucket)
     entries, bucket = entries.take(order), bucket[order]
-    cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.zeros(0, int)
-    columns: list[list] = [[] for _ in range(9)]
-    for a, b in zip(cuts, np.append(cuts[1:], len(bucket)), strict=True):
-        rows, place = np.unique(entries.version[a:b], return_inverse=True)
-        values = (
-            int(bucket[a] >> 1), bool(bucket[a] & 1), entries.span[a:b].tobytes(), (entries.key[a:b] >> np.uint64(32)).astype("<u4").tobytes(),
-            docs[rows].tobytes(), versions[rows].tobytes(), place.astype("<u2").tobytes(), entries.start[a:b].astype("<u4").tobytes(), entries.count[a:b].astype("u1").tobytes(),
-        )
-        for column, value in zip(columns, values, strict=True):
-            column.append(value)
-    kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 7]
-    names = [x.split()[0] for x in _FIELDS.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], names)
+    rows = []
+    for a, b in ranges:
+        x = Entries(*[column[a:b] for column in entries])
+        hashes = x.span.tobytes() + (x.key >> np.uint64(32)).astype("<u4").tobytes()
+        rows.append((int(bucket[a] >> 1), bool(bucket[a] & 1), b - a, hashes, _places(*x[2:])))
+    return _record_batch(rows, _ENTRIES)
 
 
 def _late(entries: Entries) -> np.ndarray:
@@ -122,51 +155,112 @@ def _late(entries: Entries) -> np.ndarray:
     return entries.doc > np.minimum.reduceat(entries.doc, np.flatnonzero(new))[np.cumsum(new) - 1]
 
 
-def _merged(a: Entries, b: Entries, out: list[Entries]) -> Entries:
-    both = Entries(*[np.concatenate(x) for x in zip(a, b, strict=True)])
-    both = both.take(np.argsort(both.span, kind="stable"))
-    late = _late(both)
-    out.append(both.take(late))
-    return both.take(~late)
+def _first_ones(entries: Entries, out: list[np.ndarray]) -> Entries:
+    """The entries, sorted, that no smaller doc_id holds. The others are added to ``out``."""
+    entries = entries.take(np.argsort(entries.span, kind="stable"))
+    late = _late(entries)
+    out.append(_rows(entries.take(late)))
+    return entries.take(~late)
+
+
+def _joined(a: Entries, b: Entries) -> Entries:
+    return Entries(*[np.concatenate(x) for x in zip(a, b, strict=True)])
+
+
+def _merged(batches: Iterable[Entries], out: list[np.ndarray]) -> Entries | None:
+    """As :func:`_first_ones`, of all batches, which have no late entries of their own."""
+    levels: list[Entries] = []
+    for new in batches:
+        while levels and len(levels[-1].span) <= 2 * len(new.span):
+            new = _first_ones(_joined(levels.pop(), new), out)
+        levels.append(new)
+    while len(levels) > 1:
+        levels.append(_first_ones(_joined(levels.pop(), levels.pop()), out))
+    return levels[0] if levels else None
+
+
+def _rows(entries: Entries, of_key: bool = False) -> np.ndarray:
+    """Doc, version and run of each entry. A run is one number: start, count and 28 bits of a hash."""
+    hashes = (entries.key if of_key else entries.span).astype(np.uint64) & np.uint64(_HASH)
+    run = entries.start.astype(np.uint64) << np.uint64(33) | entries.count.astype(np.uint64) << np.uint64(28) | hashes
+    return np.stack([entries.doc, entries.version, run.view(np.int64)])
+
+
+def _runs(column: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, begin among all texts, count and hash of the runs listed for each text, if they fit it."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    run = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    row = np.repeat(np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    begin, count = (run >> np.uint64(33)).astype(np.int64) + offsets[row], (run >> np.uint64(28) & np.uint64(31)).astype(np.int64)
+    fits = begin + count + WINDOW - 1 <= offsets[row + 1]
+    return row[fits], begin[fits], count[fits], run[fits] & np.uint64(_HASH)
+
+
+def _table(rows: list[np.ndarray], **more: pa.Array) -> pa.Table:
+    doc, version, run = np.concatenate([np.zeros((3, 0), np.int64), *rows], 1)
+    return pa.table({"_doc": doc, "_version": version, "run": run, **more})
 
 
 def compared(rows: pa.Table) -> pa.Table:
     """All batches of one range: the late entries, and as ``part`` those whose anchor
     stands in another document with other bytes around it."""
-    late: list[Entries] = []
-    levels: list[Entries] = []
-    for batch in rows.to_batches():
-        for i in range(batch.num_rows):
-            is_late = batch.column(1)[i].as_py()
-            span, key, docs, versions, place, start, count = (
-                np.frombuffer(batch.column(j)[i].as_buffer(), kind) for j, kind in enumerate(("<u8", "<u4", "<i8", "<i8", "<u2", "<u4", "u1"), 2)
-            )
-            new = Entries(span, key, docs[place], versions[place], start, count)
+    late: list[np.ndarray] = []
+
+    def entries() -> Iterator[Entries]:
+        for _, is_late, size, hashes, places in _values(rows):
+            new = Entries(np.frombuffer(hashes, "<u8", size), np.frombuffer(hashes, "<u4", size, 8 * size), *_placed(places, size))
             if is_late:
-                late.append(new)
-                continue
-            while levels and len(levels[-1].span) <= 2 * len(new.span):
-                new = _merged(levels.pop(), new, late)
-            levels.append(new)
-    while len(levels) > 1:
-        levels.append(_merged(levels.pop(), levels.pop(), late))
-    part = levels[0].take(np.argsort(levels[0].key, kind="stable")) if levels else None
+                late.append(_rows(new))
+            else:
+                yield new
+
+    part = _merged(entries(), late)
+    n_late = sum(x.shape[1] for x in late)
     if part and len(part.key):
+        part = part.take(np.argsort(part.key, kind="stable"))
         new = np.flatnonzero(np.append(True, part.key[1:] != part.key[:-1]))
         several = np.minimum.reduceat(part.doc, new) < np.maximum.reduceat(part.doc, new)
-        late.append(part.take(np.repeat(several, np.diff(np.append(new, len(part.key))))))
-    else:
-        late.append(Entries(*[np.zeros(0, np.int64)] * 6))
-    whole = Entries(*[np.concatenate(x) for x in zip(*late, strict=True)])
-    is_part = np.arange(len(whole.doc)) >= len(whole.doc) - len(late[-1].doc)
-    return pa.table(
-        [pa.array(whole.doc, pa.int64()), pa.array(whole.version, pa.int64()), pa.array(whole.start.astype(np.int32)), pa.array(whole.count.astype(np.int32)), pa.array(is_part)],
-        ["_doc", "_version", "start", "count", "part"],
-    )
-
-
-def _late_entries(batches: DataFrame) -> DataFrame:
-    return batches.groupBy("bucket").applyInArrow(compared, "_doc long, _version long, start int, count int, part boolean")
+        late.append(_rows(part.take(np.repeat(several, np.diff(np.append(new, len(part.key))))), of_key=True))
+    return _table(late, part=pa.array(np.arange(sum(x.shape[1] for x in late)) >= n_late))
+
+
+def texts_by_range(data: np.ndarray, runs: tuple[np.ndarray, ...], offsets: np.ndarray, docs: np.ndarray, versions: np.ndarray, parts: int) -> pa.RecordBatch:
+    """The bytes of runs for each range of keys, from which all their windows can be told."""
+    row, begin, count, key = runs
+    order, ranges = _by_bucket((mix(key) % np.uint64(parts)).astype(np.int64))
+    row, begin, count, key = (x[order] for x in (row, begin, count, key))
+    rows = []
+    for a, b in ranges:
+        size = count[a:b] + WINDOW - 1
+        at = np.repeat(begin[a:b] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        places = _places(docs[row[a:b]], versions[row[a:b]], begin[a:b] - offsets[row[a:b]], count[a:b])
+        rows.append((int(mix(key[a : a + 1])[0] % np.uint64(parts)), b - a, int(count[a:b].sum()), _packed(data[at]), places))
+    return _record_batch(rows, _TEXTS)
+
+
+def compared_windows(rows: pa.Table) -> pa.Table:
+    """The late windows among those of all runs of one range, looked at in shares of about ``WINDOWS``."""
+    late: list[np.ndarray] = []
+    shares = 1 + sum(rows.column("windows").to_pylist()) // WINDOWS
+
+    def entries(share: int) -> Iterator[Entries]:
+        for _, size, windows, texts, places in _values(rows):
+            doc, version, start, count = _placed(places, size)
+            length = count + WINDOW - 1
+            (data,) = _unpacked(texts, int(length.sum()), "u1")
+            span, key, run, step = window_hashes(data, np.cumsum(length) - length, count)
+            new = Entries(span, key, doc[run], version[run], start[run] + step, np.ones(windows, np.int64))
+            yield _first_ones(new.take(span % np.uint64(shares) == share) if shares > 1 else new, late)
+
+    for share in range(shares):
+        _merged(entries(share), late)
+    return _table(late)
+
+
+def _values(rows: pa.Table) -> Iterator[tuple]:
+    for batch in rows.to_batches():
+        for i in range(batch.num_rows):
+            yield tuple(column[i].as_py() for column in batch.columns)
 
 
 def whole_characters(kept: Column) -> Column:
@@ -190,50 +284,47 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE)
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     names = docs.columns
-    keyed = docs.withColumns({"_doc": F.coalesce("doc_id", F.lit(int(_LAST))), "_version": F.xxhash64("text")})
+    # Rows are told apart by doc_id and version. A version is short, as it goes with every entry: texts that share
+    # both are told apart by the hashes of their runs. Only without a doc_id it has to do alone.
+    text_hash = F.xxhash64("text")
+    version = F.when(F.col("doc_id").isNull(), text_hash).otherwise(text_hash.bitwiseAND(255))
+    keyed = docs.withColumns({"_doc": F.coalesce("doc_id", F.lit(int(_LAST))), "_version": version})
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches, limit=1 << 21):
+        for rows, data, offsets in text_slices(batches, limit=SLICE):
             yield batches_by_range(window_runs(data, offsets), rows.column(1).to_numpy(), rows.column(2).to_numpy(), parts)
 
     path = work_dir(spark, "repeated-passages")
-    _late_entries(keyed.select("text", "_doc", "_version").mapInArrow(first, _FIELDS)).write.parquet(path)
+    entries = keyed.select("text", "_doc", "_version").mapInArrow(first, _ENTRIES)
+    entries.groupBy("bucket").applyInArrow(compared, "_doc long, _version long, run long, part boolean").write.parquet(path, compression="zstd")
     found = spark.read.parquet(path)
 
     def runs(entries: DataFrame) -> DataFrame:
-        return entries.groupBy("_doc", "_version").agg(F.collect_list(F.struct("start", "count")).alias("_runs"))
-
-    def lists(column: pa.Array) -> list[np.ndarray]:
-        """Distinct (start, count) pairs of each row."""
-        column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-        flat = column.flatten()
-        both = np.stack([flat.field(i).to_numpy(zero_copy_only=False) for i in (0, 1)], 1).astype(np.int64).reshape(-1, 2)
-        sizes = np.array([0 if x is None else x for x in column.value_lengths().to_pylist()], int)
-        return [np.unique(x, axis=0) if len(x) else x for x in np.split(both, np.cumsum(sizes)[:-1])] if len(sizes) else []
+        return entries.groupBy("_doc", "_version").agg(F.collect_list("run").alias("_runs"))
 
     def second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches):
+        for rows, data, offsets in text_slices(batches, limit=SLICE):
             get = lambda name, rows=rows: rows.column(rows.schema.get_field_index(name))
-            yield batches_by_range(single_windows(data, offsets, lists(get("_runs"))), get("_doc").to_numpy(), get("_version").to_numpy(), parts)
+            yield texts_by_range(data, _runs(get("_runs"), offsets), offsets, get("_doc").to_numpy(), get("_version").to_numpy(), parts)
 
-    partly = keyed.join(runs(found.where("part")), ["_doc", "_version"]).mapInArrow(second, _FIELDS)
-    late = found.where("not part").unionByName(_late_entries(partly).where("not part"))
+    partly = keyed.join(runs(found.where("part")), ["_doc", "_version"]).mapInArrow(second, _TEXTS)
+    windows = partly.groupBy("bucket").applyInArrow(compared_windows, "_doc long, _version long, run long")
+    late = found.where("not part").drop("part").unionByName(windows)
     schema = keyed.select(*names, *[F.lit(0).cast("long").alias(x) for x in ("n_bytes", "n_removed", "n_spans")], F.lit(b"").alias("kept")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
-            own = lists(rows.column(rows.schema.get_field_index("_runs")))
-            removed, spans, kept = [], [], []
-            for a, b, found in zip(offsets[:-1], offsets[1:], own, strict=True):
-                depth = np.zeros(b - a + 1, np.int64)
-                np.add.at(depth, found[:, 0], 1)
-                np.add.at(depth, found[:, 0] + found[:, 1] + WINDOW - 1, -1)
-                gone = np.cumsum(depth[:-1]) > 0
-                removed.append(int(gone.sum()))
-                spans.append(int(np.count_nonzero(gone & ~np.append(False, gone[:-1]))) if len(gone) else 0)
-                kept.append(data[a:b][~gone].tobytes())
+            _, begin, count, hashes = _runs(rows.column(rows.schema.get_field_index("_runs")), offsets)
+            end = begin + count + WINDOW - 1
+            own = span_hashes(prefix_hashes(data), begin, end) & np.uint64(_HASH) == hashes
+            depth = np.bincount(begin[own], minlength=len(data) + 1) - np.bincount(end[own], minlength=len(data) + 1)
+            gone = np.cumsum(depth[:-1]) > 0
+            opens = gone & ~np.append(False, gone[:-1])[: len(gone)]
+            heads = offsets[:-1][offsets[:-1] < len(data)]
+            opens[heads] = gone[heads]
+            removed, spans = (np.append(0, np.cumsum(x))[offsets] for x in (gone, opens))
+            kept = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer((offsets - removed).astype(np.int32)), pa.py_buffer(data[~gone])])
             columns = [rows.column(rows.schema.get_field_index(x)) for x in names]
-            added = [pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays([*columns, *added], schema.names)
+            yield pa.RecordBatch.from_arrays([*columns, *[pa.array(np.diff(x)) for x in (offsets, removed, spans)], kept], schema.names)
 
     return keyed.join(runs(late), ["_doc", "_version"], "left").mapInArrow(cut, schema)

@@ -18,7 +18,7 @@ from storepulse.llm.components import components
 from storepulse.llm.mixing import mix
 from storepulse.llm.near_duplicates import near_duplicates, one_of_each
 from storepulse.llm.packing import Encoder, best_fit, packed, tokenized
-from storepulse.llm.repeated_passages import whole_characters, without_repeats
+from storepulse.llm.repeated_passages import batches_by_range, whole_characters, window_runs, without_repeats
 from storepulse.llm.urls import filter_urls
 from storepulse.llm.vector_duplicates import near_duplicate_vectors
 from storepulse.session import checkpoint_root
@@ -96,7 +96,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {**dict.fromkeys(range(31), 0), **dict.fromkeys(range(100, 140), 100)}
 
 
-def test_repeated_passages_match_all_windows(docs):
+def check_repeats(docs):
     rows = [(math.inf if r.doc_id is None else r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     first: dict[bytes, float] = {}
     for doc, text in sorted(rows):
@@ -110,6 +110,27 @@ def test_repeated_passages_match_all_windows(docs):
     assert Counter((math.inf if r.doc_id is None else r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == expected
 
 
+def test_repeated_passages_match_all_windows(docs):
+    check_repeats(docs)
+
+
+def test_repeated_passages_where_many_texts_share_an_id(spark):
+    """Each text has the passage, cut short at random, at another place."""
+    dice = random.Random(8)
+    passage = " ".join(dice.choices(WORDS, k=30))
+    texts = [" ".join(dice.choices(WORDS, k=dice.randint(0, 9))) + passage[dice.randint(0, 60) : dice.randint(90, 150)] for _ in range(700)]
+    check_repeats(spark.createDataFrame([(dice.choice([1, 7, 7, 7, None]), x) for x in texts], "doc_id long, text string"))
+
+
+def test_size_of_repeated_passages_index_over_many_ranges():
+    """Entries take no more room where few of a document's go to the same range."""
+    texts = np.random.default_rng(3).integers(97, 123, 2_000_000).astype(np.uint8)
+    offsets = np.arange(0, len(texts) + 1, 4000)
+    ids = np.arange(len(offsets) - 1) * 3 + 10**6
+    few, many = (batches_by_range(window_runs(texts, offsets), ids, ids % 256, parts).nbytes for parts in (8, 200))
+    assert many < 1.2 * few and many < 1.3 * len(texts)
+
+
 def test_packing_keeps_all_tokens_in_order(docs):
     from tokenizers import Tokenizer
 
