@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
         self.chars = _ByteChars()
 
@@ -52,14 +54,15 @@ class Encoder:
         found = self.known.get(word)
         if found is None:
             text = word.decode()
-            text = text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
-            if text.isalpha():
-                ids = [x.id for x in self.tokenizer.model.tokenize(text.translate(self.chars))]
+            if word.isalpha():  # ASCII letters, which the byte-level step leaves as they are
+                ids = [x.id for x in self.model.tokenize(text.lower())]
+            elif not text.isascii() and (text := self.tokenizer.normalizer.normalize_str(text)).isalpha():
+                ids = [x.id for x in self.model.tokenize(text.translate(self.chars))]
             else:
                 ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            found = self.known[word] = np.array(ids, "<u4").tobytes()
+            found = self.known[word] = pack(f"<{len(ids)}I", *ids)
         return found
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
