@@ -15,7 +15,7 @@ from storepulse.llm.mixing import mix
 from storepulse.llm.near_duplicates import one_of_each
 from storepulse.llm.packing import default_tokenizer, packed, tokenized
 from storepulse.llm.repeated_passages import whole_characters, without_repeats
-from storepulse.session import checkpoint_root, work_dir
+from storepulse.session import checkpoint_root, stored, work_dir
 
 
 def _slim(docs: DataFrame, *names: str) -> DataFrame:
@@ -81,6 +81,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        docs = stored(stage(spark, docs, sf_dir), f"{folder}/{number}")
     return docs

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.text_arrays import BYTE_CODES, mix, prefix_hashes, span_hashes, text_slices
-from storepulse.session import work_dir
+from storepulse.session import stored, work_dir
 
 WINDOW, ANCHOR = 50, 20
 # Bytes of text for each range of hashes, whose entries one task holds.
@@ -294,10 +294,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         for rows, data, offsets in text_slices(batches, limit=SLICE):
             yield batches_by_range(window_runs(data, offsets), rows.column(1).to_numpy(), rows.column(2).to_numpy(), parts)
 
-    path = work_dir(spark, "repeated-passages")
     entries = keyed.select("text", "_doc", "_version").mapInArrow(first, _ENTRIES)
-    entries.groupBy("bucket").applyInArrow(compared, "_doc long, _version long, run long, part boolean").write.parquet(path, compression="zstd")
-    found = spark.read.parquet(path)
+    found = entries.groupBy("bucket").applyInArrow(compared, "_doc long, _version long, run long, part boolean")
+    # The entries take about as much room as the texts, and are gone before those are shuffled.
+    found = stored(found, work_dir(spark, "repeated-passages"), compression="zstd")
 
     def runs(entries: DataFrame) -> DataFrame:
         return entries.groupBy("_doc", "_version").agg(F.collect_list("run").alias("_runs"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. AQE re-plans joins and coalesces
 # partitions from runtime sizes and splits skewed join partitions; the
@@ -65,3 +65,20 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` inside the checkpoint
     folder, for tables that the run writes and reads back."""
     return f"{checkpoint_root(spark).rstrip('/')}/storepulse/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """``df``, written as a new table and read back.
+
+    Spark keeps the shuffle files of a finished write until the driver next collects its
+    garbage. Over large tables they would take up the disk beside the files of later steps,
+    so that they are dropped here as soon as the table is there (from Spark 4.1 on)."""
+    spark = df.sparkSession
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(path, compression=compression)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.parquet(path)

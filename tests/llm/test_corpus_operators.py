@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
 import math
 import os
 import random
 import re
+import tempfile
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -131,6 +135,26 @@ def test_size_of_repeated_passages_index_over_many_ranges():
     assert many < 1.2 * few and many < 1.3 * len(texts)
 
 
+def test_index_of_repeated_passages_is_gone_before_texts_are_read_again(spark):
+    """The entries of the index don't stay on disk once they are compared."""
+    def held():
+        found = {}
+        for x in Path(tempfile.gettempdir()).glob("blockmgr-*/*/shuffle_*.data"):
+            with contextlib.suppress(FileNotFoundError):
+                found[x] = x.stat().st_size
+        return found
+
+    letters = np.random.default_rng(4).integers(97, 123, (300, 4000)).astype(np.uint8)
+    texts = spark.createDataFrame([(i, x.tobytes().decode()) for i, x in enumerate(letters)], "doc_id long, text string")
+    before = held()
+    found = without_repeats(texts)
+    until = time.monotonic() + 20
+    while (left := sum(size for x, size in held().items() if x not in before)) > 100_000 and time.monotonic() < until:
+        time.sleep(0.2)
+    assert left < 100_000
+    assert found.where("n_bytes = 4000 and n_removed = 0").count() == 300
+
+
 def test_packing_keeps_all_tokens_in_order(docs):
     from tokenizers import Tokenizer
 
