@@ -114,14 +114,13 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros, 0) + _log_gamma(ones, 0) - _log_gamma(zeros + ones, 1) - math.log(math.pi)
 
 
-def _decisions(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The binary decisions of bytes in their contexts: ``node`` (the context, and in the last byte the bits so
-    far after a 1), counts of 0 and 1, and for each bit and byte its decision and value."""
-    node = np.stack([(grams & ~255) | (1 << j) | ((grams & 255) >> (8 - j)) for j in range(8)])
-    bit = np.stack([(grams >> (7 - j)) & 1 for j in range(8)])
-    node, at = np.unique(node.ravel(), return_inverse=True)
-    ones = np.bincount(at, (bit * n).ravel(), len(node))
-    return node, np.bincount(at, np.tile(n, 8), len(node)) - ones, ones, at.reshape(8, -1), bit
+def _decisions(grams: np.ndarray, n: np.ndarray, place: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The binary decisions on the bit at ``place`` of bytes in their contexts: ``node`` (the context, and in the last
+    byte the bits so far after a 1), counts of 0 and 1, and for each byte its decision and value."""
+    node, at = np.unique((grams & ~255) | (1 << place) | ((grams & 255) >> (8 - place)), return_inverse=True)
+    bit = (grams >> (7 - place)) & 1
+    ones = np.bincount(at, bit * n, len(node))
+    return node, np.bincount(at, n, len(node)) - ones, ones, at, bit
 
 
 def _climbed(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, split: np.ndarray | None, depth: int, to: int) -> tuple[list, tuple]:
@@ -175,6 +174,24 @@ def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, n
         yield merged(*(np.concatenate(x) for x in zip(*held, strict=True)))
 
 
+def branch_sums(grams: np.ndarray, n: np.ndarray) -> Iterator[tuple]:
+    """Node, counts of 0 and 1 and log probability by longer contexts of the decisions in contexts of ``NEAR`` bytes.
+    Decisions on different bits share no context tree, so one bit is weighed at a time: all eight take eight times the memory."""
+    for place in range(8):
+        yield _climbed(*_decisions(grams, n, place)[:3], None, DEPTH, NEAR + 1)[1]
+
+
+def branch_gains(grams: np.ndarray, n: np.ndarray, nodes: np.ndarray, above: tuple) -> np.ndarray:
+    """Log10 probability of each byte in its context. ``above``: what :func:`_descended` gives for ``nodes``."""
+    gain = np.zeros(len(grams))
+    for place in range(8):
+        node, zeros, ones, at, bit = _decisions(grams, n, place)
+        levels, (upper, *_) = _climbed(node, zeros, ones, None, DEPTH, NEAR + 1)
+        chance = _descended(levels, *(x[np.searchsorted(nodes, upper)] for x in above))[0][at]
+        gain += np.log10(np.where(bit == 1, chance, 1 - chance))
+    return gain
+
+
 def gram_scores(trained: DataFrame, asked: DataFrame) -> DataFrame:
     """Log10 probability (``gain``) of each byte in its context (``value``) that is in ``trained``, which counts them (``n``), or in ``asked``."""
     branch = F.expr(f"value & {(1 << (8 * (NEAR + 2))) - 256}L")
@@ -183,8 +200,8 @@ def gram_scores(trained: DataFrame, asked: DataFrame) -> DataFrame:
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for grams, n in _branches(batches):
-            _, sums = _climbed(*_decisions(grams, n)[:3], None, DEPTH, NEAR + 1)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in sums], ["node", "zeros", "ones", "split"])
+            for sums in branch_sums(grams, n):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in sums], ["node", "zeros", "ones", "split"])
 
     sums = every.mapInArrow(near, "node long, zeros double, ones double, split double").groupBy("node")
     top = sums.agg(*[F.sum(x).alias(x) for x in ("zeros", "ones", "split")]).toArrow().sort_by("node")
@@ -193,11 +210,8 @@ def gram_scores(trained: DataFrame, asked: DataFrame) -> DataFrame:
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for grams, n in _branches(batches):
-            node, zeros, ones, at, bit = _decisions(grams, n)
-            levels, (upper, *_) = _climbed(node, zeros, ones, None, DEPTH, NEAR + 1)
-            chance = _descended(levels, *(x[np.searchsorted(nodes, upper)] for x in above))[0][at]
             # Single precision is enough, and its zero bytes compress well.
-            gain = np.log10(np.where(bit == 1, chance, 1 - chance)).sum(0).astype(np.float32).astype(float)
+            gain = branch_gains(grams, n, nodes, above).astype(np.float32).astype(float)
             yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(gain)], ["value", "gain"])
 
     return every.mapInArrow(apply, "value long, gain double")

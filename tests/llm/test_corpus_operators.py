@@ -9,6 +9,7 @@ import random
 import re
 import tempfile
 import time
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -296,6 +297,20 @@ def test_word_scores_and_context_tree(docs, none):
     assert language_model.score(none, none).count() == 0
 
 
+def test_memory_of_context_trees():
+    """Weighing the contexts of a byte takes less than 300 bytes at once, though it has eight decisions."""
+    letters = np.random.default_rng(6).integers(97, 123, (100_000, 6))
+    grams = np.unique(letters @ (1 << np.arange(0, 48, 8)))
+    n = np.ones(len(grams), np.int64)
+    nodes = np.unique(np.concatenate([sums[0] for sums in language_model.branch_sums(grams, n)]))
+    above = (np.full(len(nodes), 0.5), np.zeros(len(nodes)), np.ones(len(nodes)))
+    tracemalloc.start()
+    gains = language_model.branch_gains(grams, n, nodes, above)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 * len(grams) and (gains < 0).all()
+
+
 def test_rare_contexts_count_in_a_large_training_text(spark):
     # Made-up texts: five million bytes of common words, and a sentence that stands there three times.
     common = spark.range(2500).select(F.col("id").alias("doc_id"), F.expr("repeat('lorem ipsum dolor sit ', 90)").alias("text"))
