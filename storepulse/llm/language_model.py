@@ -34,6 +34,8 @@ DEPTH, NEAR = 5, 2
 CHUNK = 1 << 26
 _END = 0x0A
 _HELD = 1 << 21
+# Bytes of text that are scored at once, in some 40 times the memory.
+_SLICE = 1 << 19
 
 
 def coded_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -246,6 +248,12 @@ def chunks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(apply, "chunk long, kind int, value long, doc_id long, text string")
 
 
+def _by_value(held: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    values, gain = (np.concatenate(x) for x in zip(*held, strict=True)) if held else (np.zeros(0, np.int64), np.zeros(0))
+    order = np.argsort(values)
+    return values[order], gain[order]
+
+
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, ``n_tokens`` (its words and an end), ``n_known`` (those in the training
     texts), ``train_tokens``, ``base_score`` (log10 probability by word counts plus one), ``score`` (that of the
@@ -283,15 +291,12 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
                     chunk, held, known = of[a], [[], []], []
                 part = batch.slice(a, b - a)
                 if kinds[a] < 2:
-                    held[kinds[a]].append([part.column(i).to_numpy() for i in (2, 3)])
+                    # Copies, as views would keep whole batches in memory.
+                    held[kinds[a]].append([part.column(i).to_numpy().copy() for i in (2, 3)])
                     continue
                 if not known:
-                    for own in held:
-                        values, gain = (np.concatenate(x) for x in zip(*own, strict=True)) if own else (np.zeros(0, np.int64), np.zeros(0))
-                        order = np.argsort(values)
-                        known.append((values[order], gain[order]))
-                    held = [[], []]
-                for texts_of, data, offsets in text_slices([part], limit=1 << 21):
+                    known, held = [_by_value(own) for own in held], [[], []]
+                for texts_of, data, offsets in text_slices([part], limit=_SLICE):
                     n = texts_of.num_rows
                     grams, coded = coded_bytes(data, offsets)
                     total = np.add.reduceat(known[1][1][np.searchsorted(known[1][0], grams.view(np.int64))], np.cumsum(coded) - coded)
