@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.text_arrays import LOWER, hashed_words, text_slices, word_spans
+from storepulse.llm.text_arrays import BYTE_CODES, LOWER, SPACE, hashed_words, text_slices
 from storepulse.session import work_dir
 
 DEPTH, NEAR = 5, 2
@@ -41,27 +41,33 @@ _SLICE = 1 << 19
 def coded_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each coded byte with the ``DEPTH`` bytes before it as one number, and how
     many bytes each text codes. A text starts after end bytes."""
-    starts, ends = word_spans(data, offsets)
-    size = ends - starts + 1
-    row = np.searchsorted(offsets, starts, "right") - 1
-    begin = np.cumsum(size) - size + row * (DEPTH + 1) + DEPTH
-    stream = np.full(int(size.sum()) + (len(offsets) - 1) * (DEPTH + 1), _END, np.uint8)
-    to = np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())
-    from_ = np.repeat(starts - (np.cumsum(size) - size), size) + np.arange(size.sum())
-    stream[to] = LOWER[data[np.minimum(from_, len(data) - 1)]] if len(data) else 0
-    stream[begin + size - 1] = 0x20
-    coded = np.bincount(row, size, len(offsets) - 1).astype(np.int64) + 1
-    grams = np.zeros(len(stream) - DEPTH, np.uint64)
-    for i in range(DEPTH + 1):
-        grams = (grams << np.uint64(8)) | stream[i : len(stream) - DEPTH + i]
+    # Behind each text, room for the space that closes its last word, its end and the bytes before the next one.
+    stream = np.insert(LOWER[data], np.repeat(np.append(0, offsets[1:]), [DEPTH, *[DEPTH + 2] * (len(offsets) - 1)]), _END)
+    first = offsets + np.arange(len(offsets)) * (DEPTH + 2) + DEPTH
+    inside = ~SPACE[stream]
+    closing = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
+    stream[closing] = 0x20
+    inside[closing] = True
+    coded = np.add.reduceat(inside, first[:-1], dtype=np.int64) + 1
+    inside[:DEPTH] = True
+    inside[(first[1:, None] - np.arange(1, DEPTH + 2)).ravel()] = True
+    stream = np.append(stream[inside], np.zeros(7 - DEPTH, np.uint8))
+    # Eight bytes from each place on, less those behind the coded one.
+    grams = np.ndarray(len(stream) - 7, ">u8", stream, strides=(1,)).astype(np.uint64) >> np.uint64(8 * (7 - DEPTH))
     # Places in the stream that are padding before the next text aren't coded.
     last = np.cumsum(coded + DEPTH) - DEPTH
     keep = np.ones(len(grams), bool)
     for i in range(DEPTH):
-        keep[last[:-1] + i] = False
+        keep[last + i] = False
     return grams[keep], coded
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in order. Sorting takes a tenth of the time of ``np.unique``, which hashes."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def _counted(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     values, counts = (np.concatenate(x) for x in zip(*held, strict=True))
     order = np.argsort(values, kind="stable")
@@ -230,14 +236,14 @@ def chunks(docs: DataFrame) -> DataFrame:
 
         def lookups() -> Iterator[pa.RecordBatch]:
             for kind in (0, 1):
-                values = np.unique(np.concatenate(held[kind])).view(np.int64)
+                values = _distinct(np.concatenate(held[kind])).view(np.int64)
                 yield rows(kind, len(values), pa.array(values), pa.nulls(len(values), pa.int64()), pa.nulls(len(values), pa.string()))
 
         for part, data, offsets in text_slices(batches, limit=1 << 21):
             n = part.num_rows
             yield rows(2, n, pa.nulls(n, pa.int64()), pc.cast(part.column(0), pa.int64()), pc.cast(part.column(1), pa.string()))
-            held[0].append(np.unique(hashed_words(data, offsets)[0]))
-            held[1].append(np.unique(coded_bytes(data, offsets)[0]))
+            held[0].append(_distinct(hashed_words(data, offsets)[0]))
+            held[1].append(_distinct(coded_bytes(data, offsets)[0]))
             size += len(data)
             if size >= CHUNK:
                 yield from lookups()
@@ -248,10 +254,33 @@ def chunks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(apply, "chunk long, kind int, value long, doc_id long, text string")
 
 
-def _by_value(held: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    values, gain = (np.concatenate(x) for x in zip(*held, strict=True)) if held else (np.zeros(0, np.int64), np.zeros(0))
-    order = np.argsort(values)
-    return values[order], gain[order]
+class Lookup:
+    """Numbers by distinct 64-bit keys, and 0 for other keys. Each hash table holds the keys
+    that found their place taken in the tables before."""
+
+    def __init__(self, keys: np.ndarray, numbers: np.ndarray) -> None:
+        # Place 0 stands for no key.
+        self.keys, self.numbers = np.append(np.uint64(0), keys.view(np.uint64)), np.append(0.0, numbers)
+        self.tables: list[np.ndarray] = []
+        left = np.arange(1, len(self.keys), dtype=np.int32)
+        while len(left) or not self.tables:
+            table = np.zeros(2 << len(left).bit_length(), np.int32)
+            self.tables.append(table)
+            slots = self._slots(self.keys[left], len(self.tables) - 1)
+            table[slots] = left
+            left = left[table[slots] != left]
+
+    def _slots(self, keys: np.ndarray, i: int) -> np.ndarray:
+        return ((keys * (BYTE_CODES[i % 256] | np.uint64(1))) >> np.uint64(65 - len(self.tables[i]).bit_length())).view(np.int64)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        at = self.tables[0][self._slots(keys, 0)]
+        missed = np.flatnonzero(self.keys[at] != keys)
+        for i, table in enumerate(self.tables[1:], 1):
+            at[missed] = table[self._slots(keys[missed], i)]
+            missed = missed[self.keys[at[missed]] != keys[missed]]
+        at[missed] = 0
+        return self.numbers[at]
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -295,18 +324,16 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
                     held[kinds[a]].append([part.column(i).to_numpy().copy() for i in (2, 3)])
                     continue
                 if not known:
-                    known, held = [_by_value(own) for own in held], [[], []]
+                    none = [np.zeros(0, np.int64), np.zeros(0)]
+                    known, held = [Lookup(*map(np.concatenate, zip(none, *own, strict=True))) for own in held], [[], []]
                 for texts_of, data, offsets in text_slices([part], limit=_SLICE):
                     n = texts_of.num_rows
                     grams, coded = coded_bytes(data, offsets)
-                    total = np.add.reduceat(known[1][1][np.searchsorted(known[1][0], grams.view(np.int64))], np.cumsum(coded) - coded)
+                    total = np.add.reduceat(known[1](grams), np.cumsum(coded) - coded)
                     hashes, first = hashed_words(data, offsets)
-                    hashes, row, size = hashes.view(np.int64), np.repeat(np.arange(n), np.diff(first)), np.diff(first) + 1
-                    values, gain = known[0]
-                    at = np.minimum(np.searchsorted(values, hashes), max(len(values) - 1, 0))
-                    met = values[at] == hashes if len(values) else np.zeros(len(hashes), bool)
-                    base = size * unseen + end + np.bincount(row[met], np.log10(gain[at[met]] + 1), n)
-                    columns = [size, np.bincount(row[met], minlength=n) + (texts > 0), np.full(n, tokens), base, total, -total / math.log10(2) / coded]
+                    row, size, met = np.repeat(np.arange(n), np.diff(first)), np.diff(first) + 1, known[0](hashes)
+                    base = size * unseen + end + np.bincount(row, np.log10(met + 1), n)
+                    columns = [size, np.bincount(row[met > 0], minlength=n) + (texts > 0), np.full(n, tokens), base, total, -total / math.log10(2) / coded]
                     yield pa.RecordBatch.from_arrays([texts_of.column(4), *map(pa.array, columns)], names)
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"

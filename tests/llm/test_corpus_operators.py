@@ -14,6 +14,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from storepulse.llm.mixing import mix
 from storepulse.llm.near_duplicates import near_duplicates, one_of_each
 from storepulse.llm.packing import Encoder, best_fit, packed, tokenized
 from storepulse.llm.repeated_passages import batches_by_range, whole_characters, window_runs, without_repeats
+from storepulse.llm.text_arrays import hashed_words, text_slices
 from storepulse.llm.urls import filter_urls
 from storepulse.llm.vector_duplicates import near_duplicate_vectors
 from storepulse.session import checkpoint_root
@@ -297,6 +299,47 @@ def test_word_scores_and_context_tree(docs, none):
     assert language_model.score(none, none).count() == 0
 
 
+def test_coded_bytes_and_lookups():
+    # Made-up texts of letters, white space, a zero byte and a letter of two bytes.
+    dice = random.Random(8)
+    texts = ["".join(dice.choices("aB \n\tzÄ\0", k=dice.choice([0, 0, 1, 2, 5, 30]))) for _ in range(500)]
+    expected, sizes = [], []
+    for text in texts:
+        words = [w for w in re.split(rb"[\x20\x09-\x0D]+", text.encode().lower()) if w]
+        coded = b"\n" * language_model.DEPTH + b"".join(w + b" " for w in words) + b"\n"
+        expected += [int.from_bytes(coded[i : i + language_model.DEPTH + 1]) for i in range(len(coded) - language_model.DEPTH)]
+        sizes.append(len(coded) - language_model.DEPTH)
+    [(_, data, offsets)] = text_slices([pa.record_batch({"text": pa.array(texts)})])
+    grams, coded = language_model.coded_bytes(data, offsets)
+    assert grams.tolist() == expected and coded.tolist() == sizes
+
+    keys = sorted(set(expected))
+    known = language_model.Lookup(np.array(keys[::2]), np.arange(1.0, len(keys[::2]) + 1))
+    assert known(np.array(keys, np.uint64)).tolist() == [0.0 if i % 2 else i / 2 + 1 for i in range(len(keys))]
+    assert language_model.Lookup(np.zeros(0, np.int64), np.zeros(0))(grams).sum() == 0
+
+
+def test_time_of_coding_and_looking_up_bytes():
+    """Both are done for each byte of every text, so they may take little more time than hashing its words, or
+    than half of a binary search."""
+    def seconds(job):
+        took = []
+        for _ in range(5):
+            start = time.process_time()
+            job()
+            took.append(time.process_time() - start)
+        return min(took)
+
+    dice = np.random.default_rng(8)
+    data = dice.choice(np.frombuffer(b"etaoin shrdlu cmfwyp", np.uint8), 1 << 21)
+    offsets = np.arange(0, len(data) + 1, 2048)
+    assert seconds(lambda: language_model.coded_bytes(data, offsets)) < 1.6 * seconds(lambda: hashed_words(data, offsets))
+    grams = language_model.coded_bytes(data, offsets)[0]
+    keys = np.sort(np.unique(grams))
+    known = language_model.Lookup(keys, np.ones(len(keys)))
+    assert seconds(lambda: known(grams)) < 0.5 * seconds(lambda: np.searchsorted(keys, grams))
+
+
 def test_memory_of_context_trees():
     """Weighing the contexts of a byte takes less than 300 bytes at once, though it has eight decisions."""
     letters = np.random.default_rng(6).integers(97, 123, (100_000, 6))
