@@ -254,6 +254,43 @@ def chunks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(apply, "chunk long, kind int, value long, doc_id long, text string")
 
 
+def packed(found: DataFrame) -> DataFrame:
+    """The looked-up values of each ``chunk`` and ``kind`` (``value`` and its ``gain``) in a few rows, as the bytes of ``keys``
+    and ``numbers``: a row for each value would take several times the memory where a chunk's rows are sorted."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def sent() -> pa.RecordBatch:
+            chunk, kind, *columns = (np.concatenate(x) for x in zip(*held, strict=True))
+            order = np.argsort(2 * chunk + kind, kind="stable")
+            chunk, kind = chunk[order], kind[order]
+            first = np.flatnonzero(np.append(True, (chunk[1:] != chunk[:-1]) | (kind[1:] != kind[:-1])))
+            ends = pa.py_buffer((8 * np.append(first, len(order))).astype(np.int32))
+            own = [pa.Array.from_buffers(pa.binary(), len(first), [None, ends, pa.py_buffer(x[order])]) for x in columns]
+            return pa.RecordBatch.from_arrays([pa.array(chunk[first]), pa.array(kind[first]), *own], ["chunk", "kind", "keys", "numbers"])
+
+        for batch in batches:
+            if batch.num_rows:
+                held.append([x.to_numpy().copy() for x in batch.columns])
+                size += batch.num_rows
+            if size >= _HELD // 2:
+                yield sent()
+                held, size = [], 0
+        if held:
+            yield sent()
+
+    return found.select("chunk", "kind", "value", "gain").mapInArrow(apply, "chunk long, kind int, keys binary, numbers binary")
+
+
+def unpacked(column: pa.Array, kind: type) -> np.ndarray:
+    """The numbers of all rows of a column that :func:`packed` made, one row after the other."""
+    column = column.cast(pa.large_binary())
+    _, ends, content = column.buffers()
+    start, stop = np.frombuffer(ends, np.int64)[[column.offset, column.offset + len(column)]].tolist()
+    # A copy, as a view would keep the whole batch in memory.
+    return np.frombuffer(content, np.uint8)[start:stop].copy().view(kind)
+
+
 class Lookup:
     """Numbers by distinct 64-bit keys, and 0 for other keys. Each hash table holds the keys
     that found their place taken in the tables before."""
@@ -307,8 +344,8 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     asked = cut.where("kind < 2").select("chunk", "kind", "value")
     gains = gram_scores(found.where("kind = 1"), asked.where("kind = 1")).select(F.lit(1).alias("kind"), "value", "gain")
     gains = gains.union(found.where("kind = 0").select("kind", "value", F.col("n").cast("double")))
-    looked_up = asked.join(gains, ["kind", "value"]).select("chunk", "kind", "value", "gain", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"))
-    rows = looked_up.union(cut.where("kind = 2").select("chunk", "kind", "value", F.lit(None).cast("double"), "doc_id", "text"))
+    looked_up = packed(asked.join(gains, ["kind", "value"]))
+    rows = looked_up.unionByName(cut.where("kind = 2").select("chunk", "kind", "doc_id", "text"), allowMissingColumns=True)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, held, known = None, [[], []], []
@@ -320,8 +357,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
                     chunk, held, known = of[a], [[], []], []
                 part = batch.slice(a, b - a)
                 if kinds[a] < 2:
-                    # Copies, as views would keep whole batches in memory.
-                    held[kinds[a]].append([part.column(i).to_numpy().copy() for i in (2, 3)])
+                    held[kinds[a]].append([unpacked(part.column(2), np.int64), unpacked(part.column(3), np.float64)])
                     continue
                 if not known:
                     none = [np.zeros(0, np.int64), np.zeros(0)]

@@ -319,6 +319,19 @@ def test_coded_bytes_and_lookups():
     assert language_model.Lookup(np.zeros(0, np.int64), np.zeros(0))(grams).sum() == 0
 
 
+def test_looked_up_values_return_in_few_rows(spark):
+    """Texts are sorted together with the values looked up for them, so a row for each value would take most of the memory."""
+    found = spark.range(0, 60_000, 1, 2).selectExpr("shiftleft(id % 3, 32) AS chunk", "CAST(id % 2 AS int) AS kind", "id * 123456789012 AS value", "id / 7 AS gain")
+    rows = language_model.packed(found).toArrow().combine_chunks()
+    assert rows.num_rows == 2 * 6
+    keys, numbers = (rows[name].chunk(0) for name in ("keys", "numbers"))
+    got = []
+    for i, (chunk, kind) in enumerate(zip(rows["chunk"].to_pylist(), rows["kind"].to_pylist(), strict=True)):
+        own = language_model.unpacked(keys.slice(i, 1), np.int64), language_model.unpacked(numbers.slice(i, 1), np.float64)
+        got += [(chunk, kind, *x) for x in zip(*(x.tolist() for x in own), strict=True)]
+    assert sorted(got) == sorted(map(tuple, found.collect()))
+
+
 def test_time_of_coding_and_looking_up_bytes():
     """Both are done for each byte of every text, so they may take little more time than hashing its words, or
     than half of a binary search."""
